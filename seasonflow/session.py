@@ -73,3 +73,17 @@ def publish_target(spark: SparkSession, name: str) -> str | None:
     """Where a job publishes its result table, or None when publishing is off."""
     base = _conf(spark, PUBLISH_DIR_CONF)
     return os.path.join(base, name) if base else None
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once to shared storage and return a DataFrame that reads it.
+
+    Unlike ``persist``, the result no longer depends on its inputs, so a job may
+    overwrite the files it read from, and lost executors cannot force a recompute.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is not None:
+        return df.checkpoint(eager=True)
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
