@@ -33,9 +33,19 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
     out.write.mode(mode).options(**LOSSLESS_CSV).option("sep", sep).csv(path)
 
 
+# Value the reader gives unquoted empty fields, mapped to null (never a real value).
+NULL_MARK = "\u0000null\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ",") -> DataFrame:
     """Read CSV with a header line; all columns are strings unless ``schema`` is given."""
-    reader = spark.read.options(**LOSSLESS_CSV).option("sep", sep).option("emptyValue", "")
+    # An unquoted empty field is a null; a quoted empty field is an empty string.
+    reader = (
+        spark.read.options(**LOSSLESS_CSV)
+        .option("sep", sep)
+        .option("nullValue", NULL_MARK)
+        .option("emptyValue", "")
+    )
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
