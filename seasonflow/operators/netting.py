@@ -5,15 +5,17 @@ The feed holds every version of every report: replays (identical rows), restatem
 one region/product/week).  Netting keeps the latest version of each report, drops
 reports whose latest version has no quantity, and adds up the rest per week.
 
-Both steps are hash aggregates with map-side partial aggregation, so a hot report
-id or a hot region/product/week is combined before it is shuffled.
+Both steps reduce before they shuffle: the latest-version pick keeps one row per
+report within each map task (a partial group limit), and the weekly sum is a hash
+aggregate with map-side partial aggregation, so a hot report id or a hot
+region/product/week is combined before it moves.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonflow.functions.weeks import is_six_digits
@@ -25,16 +27,14 @@ WEEK_KEYS = ["regionid", "product", "yearweek"]
 def latest_versions(feed: DataFrame, key: str = "report_id", order: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
 
-    Rows equal in (key, order) are copies, so which copy wins does not matter;
-    the struct max compares ``order`` first and then the remaining columns.
+    Rows equal in (key, order) are copies, so which copy wins does not matter.
+    The ``row_number() = 1`` filter lets Spark keep only the latest row of each key
+    within every map task before the shuffle (a partial group limit), so replays
+    and a key with very many versions are reduced before they move.
     """
-    others = [c for c in feed.columns if c not in (key, order)]
-    return (
-        feed.groupBy(key)
-        .agg(F.max(F.struct(order, *others)).alias("_latest"))
-        .select(key, *[F.col(f"_latest.{c}").alias(c) for c in [order, *others]])
-        .select(*feed.columns)
-    )
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    ranked = feed.withColumn("_version_rank", F.row_number().over(w))
+    return ranked.filter(F.col("_version_rank") == 1).drop("_version_rank")
 
 
 def as_of_filter(feed: DataFrame, as_of: dt.datetime | Column | None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seasonflow.functions.weeks import is_six_digits, post_week
 from seasonflow.operators import stats
 from seasonflow.plans.common import table
-from seasonflow.session import publish_target
+from seasonflow.session import publish_target, stage
 from seasonflow.sources.sinks import publish_and_read
 
 KEYS = ["salesid", "item"]
@@ -160,9 +160,10 @@ def capped_forecast_input(rows: DataFrame, minimum: int = MIN_ROWS, k: float = 1
     per_group = per_group.withColumn(
         "upper", F.col("_q")[1] + F.lit(k) * (F.col("_q")[1] - F.col("_q")[0])
     ).drop("_q")
-    latest = stats.latest_k_mean(rows.select(*KEYS, "yearweek", "qty"), KEYS, "qty", "yearweek", 4)
-    # one scalar over the (small) per-group table
+    # the per-group table is written once: the planning week and the join both read it
+    per_group = stage(per_group, "iqr-groups")
     last_week = per_group.agg(F.max("last_week")).first()[0]
+    latest = stats.latest_k_mean(rows.select(*KEYS, "yearweek", "qty"), KEYS, "qty", "yearweek", 4)
     groups = per_group.join(latest, KEYS)
     out = rows.select(*KEYS, "yearweek", "qty").join(groups, KEYS)
     return out.select(
