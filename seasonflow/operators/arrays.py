@@ -42,3 +42,14 @@ def drop_minimum(values: str = "volumes"):
 
 def sorted_both(values: str = "volumes"):
     return F.sort_array(F.col(values), asc=True), F.sort_array(F.col(values), asc=False)
+
+
+def set_element(values: str, position: int, value: float):
+    """The array with the element at 0-based ``position`` replaced by ``value``
+    (unchanged when the array is shorter)."""
+    return F.transform(F.col(values), lambda x, i: F.when(i == F.lit(position), F.lit(float(value))).otherwise(x))
+
+
+def cap_elements(values: str, maximum: float):
+    """The array with every element greater than ``maximum`` replaced by it."""
+    return F.transform(F.col(values), lambda x: F.least(x, F.lit(float(maximum))))

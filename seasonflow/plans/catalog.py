@@ -14,7 +14,7 @@ from seasonflow.functions.weeks import build_yearweek
 from seasonflow.operators.params import param_lists, scalar_params
 from seasonflow.plans.common import table
 from seasonflow.session import publish_target, work_dir
-from seasonflow.sources.delimited import parse_legacy_lines, read_csv, write_csv, year_week_fields
+from seasonflow.sources.delimited import parse_legacy_lines, read_csv, read_lines, write_csv, year_week_fields
 from seasonflow.sources.tables import SCHEMAS
 
 CASE_FOLD_SQL = (
@@ -67,6 +67,30 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = None)
     return read_csv(spark, target, schema=SCHEMAS["product_master"])
 
 
+CSV_SEMICOLON_SQL = "SELECT param_category, param_name, param_value, use_yn FROM batch_params"
+
+
+def csv_semicolon(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the parameter table as the ';'-separated parameter file with a header,
+    and load that file back with the declared column types."""
+    target = folder or publish_target(spark, "csv_semicolon") or os.path.join(
+        work_dir(spark, "csv"), "batch_params"
+    )
+    write_csv(table(spark, data_dir, "batch_params"), target, sep=";")
+    return read_csv(spark, target, schema=SCHEMAS["batch_params"], sep=";")
+
+
+TEXT_LINES_SQL = "SELECT line AS value FROM legacy_lines"
+
+
+def text_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the legacy export lines as a plain text file and load it back, one row
+    (value) per line, blank lines included."""
+    target = folder or publish_target(spark, "text_lines") or os.path.join(work_dir(spark, "text"), "legacy")
+    table(spark, data_dir, "legacy_lines").select("line").write.mode("overwrite").text(target)
+    return read_lines(spark, target)
+
+
 PARAM_MAP_SQL = (
     "SELECT param_category, param_name, list_sort(list(DISTINCT param_value)) AS param_values"
     " FROM batch_params WHERE use_yn = 'Y' GROUP BY ALL"
