@@ -9,11 +9,19 @@ Both steps reduce before they shuffle: the latest-version pick keeps one row per
 report within each map task (a partial group limit), and the weekly sum is a hash
 aggregate with map-side partial aggregation, so a hot report id or a hot
 region/product/week is combined before it moves.
+
+Jobs that need only some rows (a product list, one region, one week) pass a row
+condition.  A report's versions may differ in any column, so the condition cannot
+simply run before the latest-version pick; instead the latest load time of every
+report is found from two narrow columns (a partially aggregated max), and only the
+rows that meet the condition, which the scan can skip to, are joined to it.  The
+wide columns of the rest of the feed are never shuffled.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,24 +53,51 @@ def as_of_filter(feed: DataFrame, as_of: dt.datetime | Column | None) -> DataFra
     return feed.filter(F.col("loaded_at") <= bound)
 
 
-def current_reports(feed: DataFrame, as_of: dt.datetime | Column | None = None) -> DataFrame:
-    """Latest version of each report with a six-digit week code and a quantity."""
+RowSelection = Column | Callable[[DataFrame], DataFrame]
+
+
+def _select_rows(rows: DataFrame, where: RowSelection) -> DataFrame:
+    return rows.filter(where) if isinstance(where, Column) else where(rows)
+
+
+def latest_load_times(feed: DataFrame, key: str = "report_id", order: str = "loaded_at") -> DataFrame:
+    """(key, _latest): the greatest ``order`` per key, from the two columns alone."""
+    return feed.select(key, order).groupBy(key).agg(F.max(order).alias("_latest"))
+
+
+def current_reports(feed: DataFrame, as_of: dt.datetime | Column | None = None,
+                    where: RowSelection | None = None) -> DataFrame:
+    """Latest version of each report with a six-digit week code and a quantity.
+
+    ``where`` keeps only the latest versions that meet a row condition: a Column, or
+    a function narrowing a DataFrame row by row (for example a semi join with a
+    list).  It decides on the latest version's own columns, exactly as a filter
+    after netting would.
+    """
     rows = as_of_filter(feed, as_of).select("report_id", "loaded_at", *WEEK_KEYS, "qty")
     rows = rows.filter(is_six_digits("yearweek"))
-    return latest_versions(rows).filter(F.col("qty").isNotNull())
+    if where is None:
+        return latest_versions(rows).filter(F.col("qty").isNotNull())
+    latest = latest_load_times(rows)
+    chosen = _select_rows(rows, where)
+    # joined on report_id alone, so the aggregate's partitioning serves the join
+    at_latest = chosen.join(latest, "report_id").filter(F.col("loaded_at") == F.col("_latest")).drop("_latest")
+    return latest_versions(at_latest).filter(F.col("qty").isNotNull())
 
 
-def net_weekly(feed: DataFrame, as_of: dt.datetime | Column | None = None) -> DataFrame:
+def net_weekly(feed: DataFrame, as_of: dt.datetime | Column | None = None,
+               where: RowSelection | None = None) -> DataFrame:
     """Net weekly volume: (regionid, product, yearweek, volume, n_reports).
 
     Restatements replace, split deliveries add.  ``n_reports`` counts the distinct
-    reports summed into the week (each report appears once after netting).
+    reports summed into the week (each report appears once after netting).  With
+    ``where``, only weeks of the selected latest versions are built.
     """
-    return current_reports(feed, as_of).groupBy(*WEEK_KEYS).agg(
+    return current_reports(feed, as_of, where).groupBy(*WEEK_KEYS).agg(
         F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("n_reports")
     )
 
 
-def weekly_volumes(feed: DataFrame) -> DataFrame:
+def weekly_volumes(feed: DataFrame, where: RowSelection | None = None) -> DataFrame:
     """Net weekly rows without the report count: (regionid, product, yearweek, volume)."""
-    return net_weekly(feed).select(*WEEK_KEYS, "volume")
+    return net_weekly(feed, where=where).select(*WEEK_KEYS, "volume")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonflow.operators.netting import net_weekly
+from seasonflow.operators.netting import RowSelection, net_weekly
 from seasonflow.sources.tables import read_table
 
 # Net weekly volume in SQL: latest version per report among six-digit week codes,
@@ -30,8 +30,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def net_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(regionid, product, yearweek, volume) of the sell-out feed."""
-    return net_weekly(table(spark, data_dir, "weekly_sellout")).select(
+def net_volumes(spark: SparkSession, data_dir: str, where: RowSelection | None = None) -> DataFrame:
+    """(regionid, product, yearweek, volume) of the sell-out feed; with ``where``,
+    only the weeks whose latest report versions meet that row condition."""
+    return net_weekly(table(spark, data_dir, "weekly_sellout"), where=where).select(
         "regionid", "product", "yearweek", "volume"
     )

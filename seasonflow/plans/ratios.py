@@ -43,9 +43,8 @@ def week_avg_ratio(spark: SparkSession, data_dir: str, first_year: int = 2015,
                    products: Sequence[str] = PRODUCTS, target: str | None = None) -> DataFrame:
     """Week-of-year mean of each week's capped volume over the whole-number series
     mean (ratio to cents, halves up); published when a target is set."""
-    rows = net_volumes(spark, data_dir).filter(
-        (year_part("yearweek") >= first_year) & (week_part("yearweek") <= 52) & F.col("product").isin(list(products))
-    ).withColumn("volume", cap("volume", RATIO_CAP))
+    keep = (year_part("yearweek") >= first_year) & (week_part("yearweek") <= 52) & F.col("product").isin(list(products))
+    rows = net_volumes(spark, data_dir, where=keep).withColumn("volume", cap("volume", RATIO_CAP))
     w = Window.partitionBy(*SERIES_KEYS)
     rows = rows.withColumn("avg_qty", round_half_up(F.avg("volume").over(w)))
     ratio = F.when(F.col("avg_qty") == 0, F.lit(1.0)).otherwise(round_half_up(F.col("volume") / F.col("avg_qty"), 2))
@@ -71,9 +70,8 @@ def week_ratio_sql(spark: SparkSession, data_dir: str, first_year: int = 2015,
                    products: Sequence[str] = PRODUCTS, target: str | None = None) -> DataFrame:
     """Week-of-year mean of the two-decimal ratio of weekly volume to the two-decimal
     series mean, rounded to two decimals; published when a target is set."""
-    rows = net_volumes(spark, data_dir).filter(
-        (year_part("yearweek") >= first_year) & (week_part("yearweek") != 53) & F.col("product").isin(list(products))
-    )
+    keep = (year_part("yearweek") >= first_year) & (week_part("yearweek") != 53) & F.col("product").isin(list(products))
+    rows = net_volumes(spark, data_dir, where=keep)
     w = Window.partitionBy(*SERIES_KEYS)
     rows = rows.withColumn("avg_qty", round_half_away(F.avg("volume").over(w), 2))
     ratio = F.when(F.col("avg_qty") == 0, F.lit(1.0)).otherwise(round_half_away(F.col("volume") / F.col("avg_qty"), 2))
@@ -105,10 +103,11 @@ def filtered_scaled(spark: SparkSession, data_dir: str, first_year: int = 2016,
                     products: Sequence[str] = PRODUCTS, target: str | None = None) -> DataFrame:
     """Recent weeks of selected products with quantities scaled by 1.2, for a
     planning scenario; published when a target is set."""
-    rows = net_volumes(spark, data_dir).filter(
+    keep = (
         (year_part("yearweek") >= first_year) & (week_part("yearweek") != skip_week)
         & F.col("product").isin(list(products))
     )
+    rows = net_volumes(spark, data_dir, where=keep)
     return publish_and_read(scaled_extract(rows), target or publish_target(spark, "filtered_scaled"))
 
 
@@ -129,10 +128,15 @@ def parameter_filtered_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     from VALID_YEAR, product in VALID_PRODUCT), with the 1.2-scaled quantity."""
     params = table(spark, data_dir, "batch_params")
     scalars = resolve_filter_params(params)
-    rows = net_volumes(spark, data_dir).filter(
-        (week_part("yearweek") < scalars.valid_week) & (year_part("yearweek") >= scalars.valid_year)
-    )
-    rows = semi_join_values(rows, param_values(params, "VALID_PRODUCT"), "product", "param_value")
+    products = param_values(params, "VALID_PRODUCT")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        in_window = rows.filter(
+            (week_part("yearweek") < scalars.valid_week) & (year_part("yearweek") >= scalars.valid_year)
+        )
+        return semi_join_values(in_window, products, "product", "param_value")
+
+    rows = net_volumes(spark, data_dir, where=keep)
     return scaled_extract(rows)
 
 

@@ -266,8 +266,9 @@ PRODUCT_IN_LIST_SQL = _week_filter_sql("product IN ('PRODUCT1', 'PRODUCT2')")
 
 
 def product_in_list(spark: SparkSession, data_dir: str, products: Sequence[str] = DEFAULT_PRODUCTS) -> DataFrame:
-    """Weekly volumes of a product list (exact codes)."""
-    return filters.products_in(net_volumes(spark, data_dir), products)
+    """Weekly volumes of a product list (exact codes); only the listed products'
+    reports are shuffled in full."""
+    return net_volumes(spark, data_dir, where=lambda rows: filters.products_in(rows, products))
 
 
 REGION_PRODUCT_FILTER_SQL = _week_filter_sql("regionid = 'HQ0001' AND product IN ('PRODUCT1', 'PRODUCT2')")
@@ -276,7 +277,7 @@ REGION_PRODUCT_FILTER_SQL = _week_filter_sql("regionid = 'HQ0001' AND product IN
 def region_product_filter(spark: SparkSession, data_dir: str, region: str = "HQ0001",
                           products: Sequence[str] = DEFAULT_PRODUCTS) -> DataFrame:
     """Weekly volumes of one region and a product list."""
-    return filters.region_and_products(net_volumes(spark, data_dir), region, products)
+    return net_volumes(spark, data_dir, where=lambda rows: filters.region_and_products(rows, region, products))
 
 
 COMBINED_VALIDITY_SQL = _week_filter_sql(
@@ -287,7 +288,7 @@ COMBINED_VALIDITY_SQL = _week_filter_sql(
 def combined_validity(spark: SparkSession, data_dir: str, max_week: int = 52, first_year: int = 2015,
                       products: Sequence[str] = DEFAULT_PRODUCTS) -> DataFrame:
     """Weekly volumes passing the week, year and product rules together."""
-    return net_volumes(spark, data_dir).filter(filters.validity(max_week, first_year, products))
+    return net_volumes(spark, data_dir, where=filters.validity(max_week, first_year, products))
 
 
 POINT_LOOKUP_SQL = _week_filter_sql("regionid = 'HQ0001' AND product = 'PRODUCT1' AND yearweek = '201945'")
@@ -296,7 +297,7 @@ POINT_LOOKUP_SQL = _week_filter_sql("regionid = 'HQ0001' AND product = 'PRODUCT1
 def point_lookup(spark: SparkSession, data_dir: str, region: str = "HQ0001", product: str = "PRODUCT1",
                  yearweek: str = "201945") -> DataFrame:
     """The net row of one region, product and week (or none)."""
-    return filters.point(net_volumes(spark, data_dir), region, product, yearweek)
+    return net_volumes(spark, data_dir, where=lambda rows: filters.point(rows, region, product, yearweek))
 
 
 QTY_THRESHOLD_SQL = _week_filter_sql("volume > 700000")
@@ -455,4 +456,4 @@ SEMI_JOIN_PARAMS_SQL = with_net(
 def semi_join_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net weekly volume of the products in the active valid-product parameter list."""
     values = param_values(table(spark, data_dir, "batch_params"), "VALID_PRODUCT")
-    return semi_join_values(net_volumes(spark, data_dir), values, "product", "param_value")
+    return net_volumes(spark, data_dir, where=lambda rows: semi_join_values(rows, values, "product", "param_value"))

@@ -65,6 +65,50 @@ def test_net_weekly_small(spark, feed_df):
     }
 
 
+# reports whose versions change product, region or week (made up for the test)
+MOVING = [
+    (20, "R1", "P1", "201610", 4.0, t(1)),
+    (20, "R1", "P3", "201610", 6.0, t(2)),      # restated to another product
+    (21, "R1", "P3", "201610", 2.0, t(1)),
+    (21, "R1", "P1", "201610", 8.0, t(3)),      # restated into the product
+    (21, "R1", "P1", "201610", 8.0, t(3)),      # replay of the latest version
+    (22, "R2", "P1", "201611", 1.0, t(1)),
+    (22, "R2", "P1", "201612", 9.0, t(4)),      # restated to another week
+    (23, "R2", "P1", "201611", 5.0, t(1)),
+    (23, "R2", "P1", "201611", None, t(2)),     # latest version has no quantity
+]
+
+
+@pytest.mark.parametrize(
+    "condition",
+    [
+        "product = 'P1'",
+        "product IN ('P1', 'P3') AND regionid = 'R2'",
+        "yearweek = '201611'",
+        "yearweek >= '201611'",
+    ],
+)
+def test_selected_netting_equals_filter_after_netting(spark, feed_df, condition):
+    rows = feed_df.unionByName(spark.createDataFrame(MOVING, SCHEMAS["weekly_sellout"]))
+    condition = F.expr(condition)
+    expected = net_weekly(rows).filter(condition).toPandas()
+    actual = net_weekly(rows, where=condition).toPandas()
+    assert_same_rows(actual, expected)
+
+
+def test_selected_netting_with_a_semi_join(spark, feed_df):
+    from seasonflow.operators.joins import semi_join_values
+
+    rows = feed_df.unionByName(spark.createDataFrame(MOVING, SCHEMAS["weekly_sellout"]))
+    listed = spark.createDataFrame([("P1",), ("P1",), ("P9",)], "v string")
+    expected = net_weekly(rows).filter(F.col("product") == "P1").toPandas()
+    actual = net_weekly(rows, where=lambda r: semi_join_values(r, listed, "product", "v")).toPandas()
+    assert_same_rows(actual, expected)
+    got = {(r.regionid, r.yearweek): r.volume for r in net_weekly(rows, where=F.col("product") == "P1").collect()}
+    assert got[("R1", "201610")] == 15.5 + 8.0
+    assert ("R2", "201611") not in got and got[("R2", "201612")] == 9.0
+
+
 def test_merge_is_idempotent_and_order_free(spark, feed_df, scratch):
     early = feed_df.filter(F.col("loaded_at") < t(4))
     late = feed_df.filter(F.col("loaded_at") >= t(4))
