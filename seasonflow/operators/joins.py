@@ -1,8 +1,8 @@
 """Joins of weekly facts with master and parameter tables.
 
 Masters are catalogs that grow with the business, not with the fact volume.  A side
-is broadcast only after a bounded check proves it small (reading at most
-``max_rows + 1`` rows); otherwise Spark plans a shuffle join, and adaptive execution
+is broadcast only after a bounded check proves it small in rows and in bytes
+(reading at most ``max_rows + 1`` rows); otherwise Spark plans a shuffle join, and adaptive execution
 may still switch to a broadcast once it measures the real size.
 """
 
@@ -12,18 +12,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _row_bytes(df: DataFrame) -> Column:
+    """Size of a row in Spark's binary row format: 8 bytes per field, plus strings
+    and binaries rounded up to 8 bytes (flat rows)."""
+    size = F.lit(8 * len(df.schema.fields)).cast("bigint")
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            n = F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
+            size = size + F.ceil(n / F.lit(8)) * F.lit(8)
+    return size
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes``.
+
+    Reads at most max_rows + 1 rows, so the check itself is bounded.
+    """
+    sample = df.limit(max_rows + 1)
+    rows, size = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``df`` with a broadcast hint when proven small, else unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def with_master(facts: DataFrame, master: DataFrame, on: Sequence[tuple[str, str]] | Column,

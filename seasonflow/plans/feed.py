@@ -219,9 +219,10 @@ def sellout_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality counts of the raw feed per region.
 
     Rows equal in (report_id, loaded_at) are copies, so distinct rows are distinct
-    versions: the feed is first reduced to one row per version with its copy count
-    (partial aggregation combines replays before the shuffle), then per report,
-    then per region.
+    versions: the feed is reduced to one row per version with its copy count, then
+    per report, then per region.  One shuffle by (region, report) serves both the
+    version and the report step (a report has few versions, so no partition is
+    hot); only the per-report rows move again, partially aggregated per region.
     """
     feed = _feed(spark, data_dir)
     monday = F.when(is_existing_week("yearweek"), monday_of("yearweek"))
@@ -235,7 +236,7 @@ def sellout_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce((F.unix_micros("loaded_at") > late_bound).cast("int"), F.lit(0)).alias("late"),
     )
     measures = ["bad_week", "null_qty", "nonpositive", "over_cap", "late"]
-    versions = flags.groupBy("regionid", "report_id", "loaded_at").agg(
+    versions = flags.repartition("regionid", "report_id").groupBy("regionid", "report_id", "loaded_at").agg(
         F.count(F.lit(1)).alias("copies"), *[F.max(m).alias(m) for m in measures]
     )
     reports = versions.groupBy("regionid", "report_id").agg(

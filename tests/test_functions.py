@@ -171,3 +171,15 @@ def test_valid_moving_average(spark, m):
                    for i in range(k, n - k)]
         assert len(got) == len(exp) == max(0, n - m + (m % 2))
         assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got, exp))
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from seasonflow.operators.joins import is_small
+
+    # a made-up catalog: 100 rows of 3 fields with 20-byte names
+    df = spark.createDataFrame([(i, "x" * 20, None) for i in range(100)], "id long, name string, grp string")
+    # 100 rows * (3 * 8 + 24) bytes = 4800 bytes
+    assert is_small(df, max_rows=100, max_bytes=4800)
+    assert not is_small(df, max_rows=99, max_bytes=10**9)
+    assert not is_small(df, max_rows=1000, max_bytes=4799)
+    assert is_small(df.limit(0), max_rows=0, max_bytes=0)
