@@ -79,10 +79,15 @@ def current_reports(feed: DataFrame, as_of: dt.datetime | Column | None = None,
     if where is None:
         return latest_versions(rows).filter(F.col("qty").isNotNull())
     latest = latest_load_times(rows)
-    chosen = _select_rows(rows, where)
-    # joined on report_id alone, so the aggregate's partitioning serves the join
-    at_latest = chosen.join(latest, "report_id").filter(F.col("loaded_at") == F.col("_latest")).drop("_latest")
-    return latest_versions(at_latest).filter(F.col("qty").isNotNull())
+    # The latest selected version of a report is its latest version overall exactly
+    # when the report's latest version meets the condition.  Picking it first keeps
+    # copies of a hot report out of the join (a partial group limit before the
+    # shuffle), and both join sides arrive partitioned by report_id.
+    chosen = latest_versions(_select_rows(rows, where))
+    # _latest is the greatest load time of the report, so ">=" means "equal"; an
+    # equality would become a second join key and force both sides to re-shuffle
+    at_latest = chosen.join(latest, "report_id").filter(F.col("loaded_at") >= F.col("_latest")).drop("_latest")
+    return at_latest.filter(F.col("qty").isNotNull())
 
 
 def net_weekly(feed: DataFrame, as_of: dt.datetime | Column | None = None,
