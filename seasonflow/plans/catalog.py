@@ -13,8 +13,15 @@ from seasonflow.functions.scalars import name_key, words
 from seasonflow.functions.weeks import build_yearweek
 from seasonflow.operators.params import param_lists, scalar_params
 from seasonflow.plans.common import table
-from seasonflow.session import publish_target, work_dir
-from seasonflow.sources.delimited import parse_legacy_lines, read_csv, read_lines, write_csv, year_week_fields
+from seasonflow.session import publish_target, published_table, work_dir
+from seasonflow.sources.delimited import (
+    classify_legacy_lines,
+    parse_legacy_lines,
+    read_csv,
+    read_lines,
+    write_csv,
+    year_week_fields,
+)
 from seasonflow.sources.tables import SCHEMAS
 
 CASE_FOLD_SQL = (
@@ -160,19 +167,32 @@ def format_yearweek(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("agrees", F.col("built") == F.col("yearweek"))
 
 
-def legacy_lines_load(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Typed weekly rows parsed from the legacy ';' export; unreadable lines go to
-    quarantine with a reason (written when a folder is given or publishing is on)."""
-    lines = table(spark, data_dir, "legacy_lines")
-    rows, bad = parse_legacy_lines(lines)
-    target = publish_target(spark, "legacy_lines_load")
-    bad_target = quarantine or (target + "_quarantine" if target else None)
-    if bad_target is not None:
-        bad.write.mode("overwrite").parquet(bad_target)
-    if target is not None:
-        rows.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-    return rows
+def legacy_lines_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Typed weekly rows parsed from the legacy ';' export, published.
+
+    Every line is classified once and written in one pass to ``target`` split by
+    kind: ``kind=data`` holds the typed rows and ``kind=bad`` the quarantined lines
+    with their reason; blank, comment and header lines are skipped.  Returns the
+    typed rows as written.
+    """
+    target = target or published_table(spark, "legacy_lines_load")
+    tagged = classify_legacy_lines(table(spark, data_dir, "legacy_lines")).filter(F.col("kind") != "skip")
+    is_data = F.col("kind") == "data"
+    out = tagged.select(
+        "line_no", "kind",
+        *[F.when(is_data, F.col(c)).alias(c) for c in ("regionid", "product", "yearweek", "qty")],
+        F.when(~is_data, F.col("line")).alias("line"), "reason",
+    )
+    out.write.mode("overwrite").partitionBy("kind").parquet(target)
+    return read_legacy_rows(spark, target)
+
+
+def read_legacy_rows(spark: SparkSession, target: str, kind: str = "data") -> DataFrame:
+    """Typed rows (``kind='data'``) or quarantined lines (``kind='bad'``) of a load."""
+    written = spark.read.parquet(target).filter(F.col("kind") == kind)
+    if kind == "data":
+        return written.select("line_no", "regionid", "product", "yearweek", "qty")
+    return written.select("line_no", "line", "reason")
 
 
 PARSE_YEAR_WEEK_SQL = (

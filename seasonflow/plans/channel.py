@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seasonflow.functions.weeks import is_six_digits, post_week
 from seasonflow.operators import stats
 from seasonflow.plans.common import table
-from seasonflow.session import publish_target, stage
+from seasonflow.session import published_table, stage
 from seasonflow.sources.sinks import publish_and_read
 
 KEYS = ["salesid", "item"]
@@ -177,8 +177,8 @@ def capped_forecast_input(rows: DataFrame, minimum: int = MIN_ROWS, k: float = 1
 def iqr_cap(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Outlier quantities capped at the upper quartile fence per channel and item,
     with the last-four-week mean and the planning week, as forecast input;
-    published when a target is set."""
+    published, replacing the previous table."""
     rows = table(spark, data_dir, "channel_sellout").filter(
         F.col("qty").isNotNull() & is_six_digits("yearweek")
     )
-    return publish_and_read(capped_forecast_input(rows), target or publish_target(spark, "iqr_cap"))
+    return publish_and_read(capped_forecast_input(rows), target or published_table(spark, "iqr_cap"))

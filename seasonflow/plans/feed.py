@@ -3,6 +3,7 @@ projections, data-quality counts, validated ingest and the current-state merge."
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,11 @@ from seasonflow.functions.weeks import (
 )
 from seasonflow.operators.merge import merge_latest, read_merged
 from seasonflow.plans.common import table
-from seasonflow.session import publish_target, work_dir
+from seasonflow.session import publish_target, published_table, work_dir
 from seasonflow.sources.tables import SCHEMAS, table_path
 
+log = logging.getLogger(__name__)
+
 SHIFT_GAPS = (0, 1, 4, 13, 26, 52, 53, 104)
 MAX_QTY = 700000.0
 LATE_DAYS = 14
@@ -286,7 +289,8 @@ def ingest_sellout(spark: SparkSession, source: str, target: str) -> dict:
     """Load a raw feed with its declared schema, validate every row, and write
     ``target/status=clean`` and ``target/status=quarantine`` in one pass.
 
-    Returns the input, clean and quarantined row counts.
+    Returns the input, clean and quarantined row counts, also logged and written as
+    a one-row table beside the target (``<target>_counts``).
     """
     feed = spark.read.schema(SCHEMAS["weekly_sellout"]).parquet(source)
     tagged = validate_feed(feed).withColumn(
@@ -296,7 +300,12 @@ def ingest_sellout(spark: SparkSession, source: str, target: str) -> dict:
     written = spark.read.parquet(target)
     counts = {r["status"]: r["n"] for r in written.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     clean, bad = counts.get("clean", 0), counts.get("quarantine", 0)
-    return {"input": clean + bad, "clean": clean, "quarantined": bad}
+    report = {"input": clean + bad, "clean": clean, "quarantined": bad}
+    spark.createDataFrame([report], "input long, clean long, quarantined long").write.mode("overwrite").parquet(
+        f"{target}_counts"
+    )
+    log.info("ingested %s: %d rows, %d clean, %d quarantined", source, report["input"], clean, bad)
+    return report
 
 
 def read_ingested(spark: SparkSession, target: str, status: str = "clean") -> DataFrame:
@@ -305,12 +314,10 @@ def read_ingested(spark: SparkSession, target: str, status: str = "clean") -> Da
     return rows.select(*cols)
 
 
-def sellout_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean typed feed: valid rows with year and week; invalid rows are
-    quarantined with a reason.  Written to the published folder when one is set."""
-    target = publish_target(spark, "sellout_ingest")
-    if target is None:
-        return validate_feed(_feed(spark, data_dir)).filter(F.col("reason").isNull()).select(*INGEST_COLUMNS)
+def sellout_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The clean typed feed as published: valid rows with year and week; invalid
+    rows are quarantined with a reason and the counts are reported."""
+    target = target or published_table(spark, "sellout_ingest")
     ingest_sellout(spark, table_path(data_dir, "weekly_sellout"), target)
     return read_ingested(spark, target)
 

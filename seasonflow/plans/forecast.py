@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seasonflow.functions.scalars import flag_code
 from seasonflow.plans.common import table
-from seasonflow.session import publish_target
+from seasonflow.session import published_table
 from seasonflow.sources.sinks import publish_and_read
 
 WINDOW = ("201501", "201652")
@@ -169,10 +169,10 @@ def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actual_vs_prediction_long(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Test weeks forecast by the regression tree, as one long table of actual
-    ('REAL-QTY') and predicted ('PREDICTION-QTY') sales; published when a target is set."""
+    ('REAL-QTY') and predicted ('PREDICTION-QTY') sales; published, replacing the previous table."""
     test = predict("tree", model_rows(spark, data_dir)).filter(F.col("split") == "test")
     long = test.select(
         "productgroup", "product", "item", "yearweek",
         F.expr("stack(2, 'REAL-QTY', qty, 'PREDICTION-QTY', prediction) AS (measure, sales)"),
     ).select("measure", "productgroup", "product", "item", "yearweek", F.col("sales").cast("double"))
-    return publish_and_read(long, target or publish_target(spark, "actual_vs_prediction_long"))
+    return publish_and_read(long, target or published_table(spark, "actual_vs_prediction_long"))

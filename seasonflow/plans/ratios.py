@@ -20,7 +20,7 @@ from seasonflow.operators.joins import semi_join_values
 from seasonflow.operators.params import param_values, resolve_filter_params
 from seasonflow.operators.series import SERIES_KEYS
 from seasonflow.plans.common import net_volumes, table, with_net
-from seasonflow.session import publish_target
+from seasonflow.session import published_table
 from seasonflow.sources.sinks import Target, publish_and_read, publish_to_all
 
 PRODUCTS = ("PRODUCT1", "PRODUCT2")
@@ -42,14 +42,14 @@ FROM a GROUP BY regionid, product, week
 def week_avg_ratio(spark: SparkSession, data_dir: str, first_year: int = 2015,
                    products: Sequence[str] = PRODUCTS, target: str | None = None) -> DataFrame:
     """Week-of-year mean of each week's capped volume over the whole-number series
-    mean (ratio to cents, halves up); published when a target is set."""
+    mean (ratio to cents, halves up); published, replacing the previous table."""
     keep = (year_part("yearweek") >= first_year) & (week_part("yearweek") <= 52) & F.col("product").isin(list(products))
     rows = net_volumes(spark, data_dir, where=keep).withColumn("volume", cap("volume", RATIO_CAP))
     w = Window.partitionBy(*SERIES_KEYS)
     rows = rows.withColumn("avg_qty", round_half_up(F.avg("volume").over(w)))
     ratio = F.when(F.col("avg_qty") == 0, F.lit(1.0)).otherwise(round_half_up(F.col("volume") / F.col("avg_qty"), 2))
     profile = rows.groupBy(*SERIES_KEYS, week_string("yearweek").alias("week")).agg(F.avg(ratio).alias("avg_ratio"))
-    return publish_and_read(profile, target or publish_target(spark, "week_avg_ratio"))
+    return publish_and_read(profile, target or published_table(spark, "week_avg_ratio"))
 
 
 WEEK_RATIO_SQL = with_net("""
@@ -69,7 +69,7 @@ FROM c GROUP BY regionid, product, week
 def week_ratio_sql(spark: SparkSession, data_dir: str, first_year: int = 2015,
                    products: Sequence[str] = PRODUCTS, target: str | None = None) -> DataFrame:
     """Week-of-year mean of the two-decimal ratio of weekly volume to the two-decimal
-    series mean, rounded to two decimals; published when a target is set."""
+    series mean, rounded to two decimals; published, replacing the previous table."""
     keep = (year_part("yearweek") >= first_year) & (week_part("yearweek") != 53) & F.col("product").isin(list(products))
     rows = net_volumes(spark, data_dir, where=keep)
     w = Window.partitionBy(*SERIES_KEYS)
@@ -82,7 +82,7 @@ def week_ratio_sql(spark: SparkSession, data_dir: str, first_year: int = 2015,
     profile = grouped.select(
         *SERIES_KEYS, "week", (half_away_integer_mean("_cents", "_n") / 100.0).alias("avg_ratio")
     )
-    return publish_and_read(profile, target or publish_target(spark, "week_ratio_sql"))
+    return publish_and_read(profile, target or published_table(spark, "week_ratio_sql"))
 
 
 FILTERED_SCALED_SQL = with_net(
@@ -102,13 +102,13 @@ def scaled_extract(rows: DataFrame, factor: float = SCALE) -> DataFrame:
 def filtered_scaled(spark: SparkSession, data_dir: str, first_year: int = 2016, skip_week: int = 52,
                     products: Sequence[str] = PRODUCTS, target: str | None = None) -> DataFrame:
     """Recent weeks of selected products with quantities scaled by 1.2, for a
-    planning scenario; published when a target is set."""
+    planning scenario; published, replacing the previous table."""
     keep = (
         (year_part("yearweek") >= first_year) & (week_part("yearweek") != skip_week)
         & F.col("product").isin(list(products))
     )
     rows = net_volumes(spark, data_dir, where=keep)
-    return publish_and_read(scaled_extract(rows), target or publish_target(spark, "filtered_scaled"))
+    return publish_and_read(scaled_extract(rows), target or published_table(spark, "filtered_scaled"))
 
 
 PARAM_FILTER_SQL = with_net("""
@@ -142,12 +142,10 @@ def parameter_filtered_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def param_filter(spark: SparkSession, data_dir: str, targets: Sequence[Target] | None = None) -> DataFrame:
     """The parameter-filtered extract, computed once and written to every target
-    (three database tables in production; three folders under the publish folder
-    when only that is set)."""
+    (three database tables in production; by default three tables under the
+    publish folder)."""
     extract = parameter_filtered_extract(spark, data_dir)
     if targets is None:
-        base = publish_target(spark, "param_filter")
-        targets = [f"{base}_{i}" for i in (1, 2, 3)] if base else []
-    if not targets:
-        return extract
+        base = published_table(spark, "param_filter")
+        targets = [f"{base}_{i}" for i in (1, 2, 3)]
     return publish_to_all(extract, targets)

@@ -5,6 +5,8 @@ Jobs never hard-code folders.  Folders come from the session:
 * ``spark.checkpoint.dir``          shared folder for checkpoints (cluster setting)
 * ``spark.seasonflow.workDir``      shared folder for intermediate tables
 * ``spark.seasonflow.publishDir``   folder where published job results are written
+                                    (default: ``published`` under the work or
+                                    checkpoint folder)
 
 On a local master, and only there, a private temporary folder stands in for an
 unset shared folder, because every task then runs on the same machine.
@@ -70,11 +72,46 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def publish_target(spark: SparkSession, name: str) -> str | None:
-    """Where a job publishes its result table, or None when publishing is off."""
+    """The table ``name`` under the publish folder, or None when none is set."""
     base = _conf(spark, PUBLISH_DIR_CONF)
     return os.path.join(base, name) if base else None
 
 
+_local_publish_root: str | None = None
+
+
+def publish_root(spark: SparkSession) -> str:
+    """Folder that holds published tables.
+
+    ``spark.seasonflow.publishDir`` when set; else ``published`` under the shared
+    work folder or the checkpoint folder; on a local master with neither, one
+    private folder per process, so a job run twice replaces its own table.
+    """
+    global _local_publish_root
+    base = _conf(spark, PUBLISH_DIR_CONF)
+    if base:
+        return base
+    shared = (
+        _conf(spark, WORK_DIR_CONF)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or checkpoint_dir(spark)
+    )
+    if shared:
+        return os.path.join(shared, "published")
+    if not is_local(spark):
+        raise RuntimeError(
+            f"set {PUBLISH_DIR_CONF}, {WORK_DIR_CONF} or spark.checkpoint.dir to a folder shared by the cluster"
+        )
+    if _local_publish_root is None:
+        _local_publish_root = tempfile.mkdtemp(prefix="seasonflow-published-")
+    return _local_publish_root
+
+
+def published_table(spark: SparkSession, name: str) -> str:
+    """Where a job publishes its result table ``name`` (replacing the previous one)."""
+    return os.path.join(publish_root(spark), name)
+
+
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once to shared storage and return a DataFrame that reads it.
 

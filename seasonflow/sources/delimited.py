@@ -63,7 +63,8 @@ LEGACY_FIELDS = 5
 
 
 def _field(i: int):
-    return F.regexp_replace(F.col("_f")[i], _TRIM, "")
+    """Field ``i`` (0-based) trimmed of blanks and tabs; null when the line is shorter."""
+    return F.regexp_replace(F.get(F.col("_f"), F.lit(i)), _TRIM, "")
 
 
 def classify_legacy_lines(lines: DataFrame) -> DataFrame:

@@ -60,3 +60,39 @@ def test_jdbc_options():
     target = JdbcTarget("mysql", "db:3306/s", "sellout", user="u", password="p")
     conn = target.connection_options()
     assert conn["dbtable"] == "sellout" and conn["url"].startswith("jdbc:mysql://")
+
+
+def test_jobs_publish_by_default(spark):
+    from seasonflow.session import published_table
+
+    out = ratios.week_avg_ratio(spark, data_dir("odd")).toPandas()
+    assert_same_rows(spark.read.parquet(published_table(spark, "week_avg_ratio")).toPandas(), out)
+    extract = ratios.param_filter(spark, data_dir("odd")).toPandas()
+    for i in (1, 2, 3):
+        written = spark.read.parquet(f"{published_table(spark, 'param_filter')}_{i}").toPandas()
+        assert_same_rows(written, extract)
+
+
+def test_legacy_load_quarantines_the_rest(spark, scratch):
+    from seasonflow.plans import catalog
+
+    target = _folder(scratch, "legacy")
+    rows = catalog.legacy_lines_load(spark, data_dir("odd"), target=target).toPandas()
+    bad = catalog.read_legacy_rows(spark, target, "bad").toPandas()
+    lines = spark.read.parquet(os.path.join(data_dir("odd"), "legacy_lines.parquet")).toPandas()
+    assert set(rows.line_no).isdisjoint(set(bad.line_no))
+    assert bad.reason.notna().all() and len(bad) > 0
+    skipped = set(lines.line_no) - set(rows.line_no) - set(bad.line_no)
+    for text in lines.set_index("line_no").loc[sorted(skipped), "line"]:
+        s = text.strip(" \t")
+        assert s == "" or s.startswith("#") or s.split(";")[0].strip(" \t").lower() == "regionid", text
+
+
+def test_ingest_reports_counts(spark, scratch):
+    from seasonflow.plans import feed
+
+    target = _folder(scratch, "ingest")
+    clean = feed.sellout_ingest(spark, data_dir("odd"), target=target).count()
+    counts = spark.read.parquet(f"{target}_counts").first()
+    total = spark.read.parquet(os.path.join(data_dir("odd"), "weekly_sellout.parquet")).count()
+    assert counts.input == total and counts.clean == clean and counts.quarantined == total - clean
