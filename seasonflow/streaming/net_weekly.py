@@ -19,9 +19,11 @@ At scale the state holds one small row per report id; a RocksDB state store
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +32,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from seasonflow.functions.weeks import is_six_digits
 from seasonflow.sources.tables import SCHEMAS
 
+# The fold runs in Python workers.  Shipping this module's functions by value means
+# workers need pandas, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATE_SCHEMA = "loaded_us long, regionid string, product string, yearweek string, qty double"
 CHANGE_SCHEMA = "regionid string, product string, yearweek string, dq double, dn long"
 CHANGE_COLUMNS = ["regionid", "product", "yearweek", "dq", "dn"]
