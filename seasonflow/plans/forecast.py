@@ -113,6 +113,11 @@ def fit(kind: str, train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[assembler, estimator(kind)]).fit(train)
 
 
+def tree_description(model: PipelineModel) -> str:
+    """The learned splits of a fitted tree or forest pipeline, as text."""
+    return model.stages[-1].toDebugString
+
+
 def predict(kind: str, rows: DataFrame) -> DataFrame:
     """Fit ``kind`` on the train rows and predict every row."""
     train = rows.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)

@@ -74,3 +74,13 @@ def test_long_table(spark):
     assert len(real) == len(pred) > 0
     assert pred.sales.nunique() <= 32
     assert list(out.columns) == ["measure", "productgroup", "product", "item", "yearweek", "sales"]
+
+
+def test_tree_description_lists_its_splits(spark):
+    import pyspark.sql.functions as F
+
+    rows = forecast.model_rows(spark, data_dir(FOLDER))
+    model = forecast.fit("tree", rows.filter(F.col("split") == "train"))
+    text = forecast.tree_description(model)
+    assert text.startswith("DecisionTreeRegressionModel")
+    assert "If (feature" in text and "Predict:" in text
