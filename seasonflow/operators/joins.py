@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
@@ -20,12 +20,16 @@ BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 def _row_bytes(df: DataFrame) -> Column:
     """Size of a row in Spark's binary row format: 8 bytes per field, plus strings
-    and binaries rounded up to 8 bytes (flat rows)."""
+    and binaries rounded up to 8 bytes, plus 8 bytes per element and a header for
+    arrays of fixed-width values."""
     size = F.lit(8 * len(df.schema.fields)).cast("bigint")
     for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, (StringType, BinaryType)):
-            n = F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
+            n = F.coalesce(F.octet_length(c), F.lit(0))
             size = size + F.ceil(n / F.lit(8)) * F.lit(8)
+        elif isinstance(field.dataType, ArrayType):
+            size = size + F.lit(16) + F.greatest(F.coalesce(F.size(c), F.lit(0)), F.lit(0)) * F.lit(8)
     return size
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonflow.functions.scalars import round_half_up
+from seasonflow.operators.quantiles import group_percentiles
 
 
 def _cols(keys: Sequence[str]) -> list[Column]:
@@ -72,12 +73,12 @@ def exact_quartiles(df: DataFrame, keys: Sequence[str], value: str,
                     probabilities: Sequence[float] = (0.25, 0.75)) -> DataFrame:
     """n and exact linear-interpolation percentiles (position (n-1)p over sorted values).
 
-    Spark's exact ``percentile`` keeps one count per distinct value of a group, with
-    partial aggregation, so memory follows the number of distinct quantities.
+    Ordinary groups use Spark's exact ``percentile`` aggregate (one count per
+    distinct value, partially aggregated); groups too large for one task are
+    split across tasks by bucketed selection (``operators.quantiles``).
     """
     names = [f"q{int(round(p * 4))}" if p in (0.25, 0.5, 0.75) else f"p{int(p * 100)}" for p in probabilities]
-    pct = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probabilities]))
-    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), pct.alias("_q"))
+    out = group_percentiles(df, keys, value, probabilities)
     return out.select(*keys, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
