@@ -22,7 +22,6 @@ from seasonflow.operators.series import SERIES_KEYS
 from seasonflow.plans.common import net_volumes, table, with_net
 
 MAX_QTY = 700000.0
-FEED_COLS = ["report_id", "regionid", "product", "yearweek", "qty", "loaded_at"]
 
 # ------------------------------------------------------------ week-code range
 
@@ -107,14 +106,24 @@ def arith_ops(spark: SparkSession, data_dir: str, pack: int = 12, growth: float
 
 
 MULTIPLE_OF_TEN_SQL = with_net(
-    "SELECT regionid, product, yearweek, volume FROM net WHERE volume % 10 = 0"
+    "SELECT regionid, product, yearweek, volume, volume % 10 = 0 AS multiple_of_ten, "
+    "volume = floor(volume) AND right(CAST(CAST(abs(volume) AS BIGINT) AS VARCHAR), 1) = '0' AS ends_in_zero "
+    "FROM net"
 )
 
 
 def multiple_of_ten(spark: SparkSession, data_dir: str, base: int = 10) -> DataFrame:
-    """Net weekly volumes that are whole multiples of ``base``: round numbers that
-    often mark an estimated rather than a counted report."""
-    return net_volumes(spark, data_dir).filter(F.col("volume") % F.lit(float(base)) == 0)
+    """Every net weekly volume flagged when it is a whole multiple of ``base`` (by
+    remainder, and for ten also by its last digit): round numbers often mark an
+    estimated rather than a counted report.  Every row is kept."""
+    v = F.col("volume")
+    whole = v == F.floor(v)
+    last_digit = F.right(F.abs(v).cast("bigint").cast("string"), F.lit(1))
+    return net_volumes(spark, data_dir).select(
+        "regionid", "product", "yearweek", "volume",
+        (v % F.lit(float(base)) == 0).alias("multiple_of_ten"),
+        (whole & (last_digit == F.lit("0"))).alias("ends_in_zero"),
+    )
 
 
 # ---------------------------------------------------------------- window years
