@@ -193,7 +193,8 @@ def group_avg_per_row(spark: SparkSession, data_dir: str, maximum: float = MAX_Q
 ARRAY_UPDATE_SQL = with_net(
     "SELECT regionid, product, volumes, "
     "list_transform(volumes, lambda x, i: CASE WHEN i = 1 THEN 100000.0 ELSE x END) AS updated, "
-    "list_transform(volumes, lambda x: least(x, 700000.0)) AS capped "
+    "list_transform(volumes, lambda x: least(x, 700000.0)) AS capped, "
+    "list_append(volumes, 100000.0) AS appended "
     "FROM (SELECT regionid, product, list(volume ORDER BY yearweek) AS volumes FROM net GROUP BY ALL) t"
 )
 
@@ -201,11 +202,12 @@ ARRAY_UPDATE_SQL = with_net(
 def array_update(spark: SparkSession, data_dir: str, position: int = 0, value: float = 100000.0,
                  maximum: float = MAX_QTY) -> DataFrame:
     """Each series' weekly volumes as a list, with the element at 0-based
-    ``position`` overwritten by ``value``, and with every element capped at
-    ``maximum`` (an element-wise map)."""
+    ``position`` overwritten by ``value``, with every element capped at
+    ``maximum`` (an element-wise map), and with ``value`` appended at the end."""
     vals = arrays.series_values(net_volumes(spark, data_dir), SERIES_KEYS, "yearweek", "volume")
     return vals.select(
         *SERIES_KEYS, "volumes",
         arrays.set_element("volumes", position, value).alias("updated"),
         arrays.cap_elements("volumes", maximum).alias("capped"),
+        F.array_append("volumes", F.lit(float(value))).alias("appended"),
     )
