@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonflow.functions.scalars import round_half_away
+from seasonflow.functions.scalars import cap, round_half_away
 from seasonflow.functions.weeks import week_string
 from seasonflow.operators.joins import with_master
 from seasonflow.operators.series import SERIES_KEYS, moving_average_valid, seasonal_series
@@ -166,6 +166,48 @@ def profile_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+GROUP_KEYS = ("regionid", "productgroup")
+
+SEASONALITY17_BY_GROUP_SQL = with_net("""
+, g_in AS (
+  SELECT n.regionid, m.productgroup, n.yearweek,
+    sum(CASE WHEN n.volume > 700000 THEN 700000.0 ELSE n.volume END) AS volume
+  FROM net n JOIN product_master m ON n.product = m.product_id
+  WHERE CAST(substr(n.yearweek, 5, 2) AS INT) BETWEEN 1 AND 52
+  GROUP BY n.regionid, m.productgroup, n.yearweek),
+g_s AS (
+  SELECT *, count(*) OVER (PARTITION BY regionid, productgroup) AS n,
+    avg(volume) OVER (PARTITION BY regionid, productgroup ORDER BY yearweek
+                      ROWS BETWEEN 8 PRECEDING AND 8 FOLLOWING) AS ma
+  FROM g_in),
+g17 AS (SELECT *, CASE WHEN ma = 0 THEN 1.0 ELSE volume / ma END AS ratio FROM g_s WHERE n >= 17)
+SELECT regionid, productgroup, substr(yearweek, 5, 2) AS week, avg(volume) AS avg_volume,
+  avg(ma) AS avg_ma, avg(ratio) AS avg_ratio
+FROM g17 GROUP BY regionid, productgroup, week
+""")
+
+
+def seasonality17_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 17-week seasonality profile per region and product group.
+
+    Each product's weekly volume is capped (an outlier rule per product and week),
+    products are mapped to their catalog group at weekly grain, and the group's
+    weekly total forms the series; products without a catalog row have no group
+    and are left out.  Groups pool sparse products, so more of them reach the 17
+    weeks a centred average needs.
+    """
+    weekly = net_volumes(spark, data_dir).filter(week_string("yearweek").between("01", "52"))
+    weekly = weekly.withColumn("volume", cap("volume", MAX_QTY))
+    groups = table(spark, data_dir, "product_master").select(F.col("product_id").alias("p_id"), "productgroup")
+    grouped = with_master(weekly, groups, [("product", "p_id")], "inner").groupBy(
+        "regionid", "productgroup", "yearweek"
+    ).agg(F.sum("volume").alias("volume"))
+    series = seasonal_series(grouped, keys=GROUP_KEYS, scope=SCOPE, max_qty=None, refine=False)
+    return series.groupBy(*GROUP_KEYS, week_string("yearweek").alias("week")).agg(
+        F.avg("volume").alias("avg_volume"), F.avg("ma").alias("avg_ma"), F.avg("ratio").alias("avg_ratio")
+    )
+
+
 def rolling_stdev(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling five-week deviation of the moving average, rounded from position 2 on."""
     return refined_series(spark, data_dir).select(*SERIES_KEYS, "yearweek", "volume", "ma", "sd")

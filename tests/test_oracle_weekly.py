@@ -55,6 +55,7 @@ CASES = [
     (seasonality.seasonality_refined, seasonality.REFINED_PROFILE_SQL, False),
     (seasonality.ma_valid_only, seasonality.MA_VALID_ONLY_SQL, False),
     (seasonality.ma_even_centered, seasonality.MA_EVEN_CENTERED_SQL, False),
+    (seasonality.seasonality17_by_group, seasonality.SEASONALITY17_BY_GROUP_SQL, False),
 ]
 
 
