@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from seasonflow.operators.netting import RowSelection, net_weekly
 from seasonflow.sources.tables import read_table
@@ -30,9 +30,39 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+NET_TABLE_CONF = "spark.seasonflow.netWeeklyTable"
+NET_SCHEMA = "regionid string, product string, yearweek string, volume double, n_reports bigint"
+
+
+def publish_net_weekly(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Net the feed of ``data_dir`` once and write it to ``target``, replacing the
+    previous table; returns the written table.
+
+    Rows are clustered by series and sorted by week, so each file holds whole
+    series and the scan can skip row groups by region and product.  Point
+    ``spark.seasonflow.netWeeklyTable`` at ``target`` and the series jobs read it
+    instead of netting the raw feed again.
+    """
+    net = net_weekly(table(spark, data_dir, "weekly_sellout"))
+    clustered = net.repartition("regionid", "product").sortWithinPartitions("regionid", "product", "yearweek")
+    clustered.write.mode("overwrite").parquet(target)
+    return spark.read.schema(NET_SCHEMA).parquet(target)
+
+
 def net_volumes(spark: SparkSession, data_dir: str, where: RowSelection | None = None) -> DataFrame:
     """(regionid, product, yearweek, volume) of the sell-out feed; with ``where``,
-    only the weeks whose latest report versions meet that row condition."""
+    only the weeks whose latest report versions meet that row condition.
+
+    When ``spark.seasonflow.netWeeklyTable`` names a table written by
+    ``publish_net_weekly``, it is read instead of netting the feed of ``data_dir``,
+    and ``where`` becomes a filter on it.
+    """
+    published = spark.conf.get(NET_TABLE_CONF, None)
+    if published:
+        rows = spark.read.schema(NET_SCHEMA).parquet(published)
+        if where is not None:
+            rows = rows.filter(where) if isinstance(where, Column) else where(rows)
+        return rows.select("regionid", "product", "yearweek", "volume")
     return net_weekly(table(spark, data_dir, "weekly_sellout"), where=where).select(
         "regionid", "product", "yearweek", "volume"
     )

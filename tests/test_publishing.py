@@ -96,3 +96,27 @@ def test_ingest_reports_counts(spark, scratch):
     counts = spark.read.parquet(f"{target}_counts").first()
     total = spark.read.parquet(os.path.join(data_dir("odd"), "weekly_sellout.parquet")).count()
     assert counts.input == total and counts.clean == clean and counts.quarantined == total - clean
+
+
+def test_jobs_read_a_published_net_table(spark, scratch):
+    from seasonflow.plans import weekly
+    from seasonflow.plans.common import NET_TABLE_CONF, publish_net_weekly
+
+    folder = data_dir("odd")
+    direct = {
+        "profile": seasonality.seasonality_profile(seasonality.ma17_series(spark, folder)).toPandas(),
+        "products": weekly.product_in_list(spark, folder).toPandas(),
+        "semi": weekly.semi_join_params(spark, folder).toPandas(),
+    }
+    target = _folder(scratch, "net")
+    publish_net_weekly(spark, folder, target)
+    spark.conf.set(NET_TABLE_CONF, target)
+    try:
+        assert_same_rows(seasonality.seasonality_profile(seasonality.ma17_series(spark, folder)).toPandas(),
+                         direct["profile"])
+        assert_same_rows(weekly.product_in_list(spark, folder).toPandas(), direct["products"])
+        assert_same_rows(weekly.semi_join_params(spark, folder).toPandas(), direct["semi"])
+        plan = weekly.product_in_list(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "In(product, [PRODUCT1,PRODUCT2])" in plan
+    finally:
+        spark.conf.unset(NET_TABLE_CONF)
