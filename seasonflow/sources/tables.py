@@ -59,3 +59,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register the tables of ``data_dir`` as temporary views under their names
+    (replacing views of the same name), for SQL text run with ``spark.sql``."""
+    names = list(SCHEMAS) if names is None else names
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return names
