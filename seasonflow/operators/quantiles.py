@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonflow.operators.joins import small_side
+from seasonflow.session import stage
 
 HOT_GROUP_ROWS = 5_000_000
 BUCKETS = 256
@@ -101,7 +102,9 @@ def group_percentiles(df: DataFrame, keys: Sequence[str], value: str, probabilit
     if df.limit(hot_rows + 1).count() <= hot_rows:
         return _plain(df, keys, value, probabilities)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    hot = sizes.filter(F.col("n") > hot_rows)
+    # written once: the check, the size proof of the broadcast and the wanted ranks
+    # all read it (at most rows / hot_rows groups)
+    hot = stage(sizes.filter(F.col("n") > hot_rows), "hot-groups")
     if hot.limit(1).count() == 0:
         return _plain(df, keys, value, probabilities)
     # at most (rows / hot_rows) groups are hot, so their keys form a small side
