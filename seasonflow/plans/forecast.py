@@ -165,7 +165,9 @@ def rmse_mae(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-week RMSE and MAE of the tree, linear and forest forecasts."""
     rows = model_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    scores = [errors(predict(kind, rows)).select(F.lit(kind).alias("model"), "*") for kind in ("tree", "linear", "forest")]
+    scores = [
+        errors(predict(kind, rows)).select(F.lit(kind).alias("model"), "*") for kind in ("tree", "linear", "forest")
+    ]
     out = scores[0]
     for s in scores[1:]:
         out = out.unionByName(s)

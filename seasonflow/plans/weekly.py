@@ -377,7 +377,8 @@ ARRAY_STATS_SQL = with_net(
 
 def array_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series as a list of weekly volumes with size, minimum and maximum."""
-    return arrays.with_array_stats(arrays.series_values(net_volumes(spark, data_dir), SERIES_KEYS, "yearweek", "volume"))
+    values = arrays.series_values(net_volumes(spark, data_dir), SERIES_KEYS, "yearweek", "volume")
+    return arrays.with_array_stats(values)
 
 
 ARRAY_DROP_MIN_SQL = with_net(
