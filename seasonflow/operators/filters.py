@@ -19,9 +19,15 @@ def exclude_week(df: DataFrame, week: int = 52) -> DataFrame:
     return df.filter(week_part("yearweek") != week)
 
 
+def year_from(year: int) -> Column:
+    """Week codes of ``year`` or later.  For six-digit codes the string bound says the
+    same as the year comparison, and the scan can skip row groups with it."""
+    return (year_part("yearweek") >= year) & (F.col("yearweek") >= F.lit(f"{year:04d}"))
+
+
 def from_year(df: DataFrame, year: int = 2016) -> DataFrame:
-    """Rows from ``year`` on.  The redundant string bound lets the scan skip row groups."""
-    return df.filter((year_part("yearweek") >= year) & (F.col("yearweek") >= F.lit(f"{year:04d}")))
+    """Rows from ``year`` on."""
+    return df.filter(year_from(year))
 
 
 def products_in(df: DataFrame, products: Sequence[str], column: str = "product") -> DataFrame:
@@ -39,7 +45,7 @@ def validity(max_week: int = 52, min_year: int = 2015, products: Sequence[str] =
     """Combined rule: not (week > max_week or year < min_year or product not listed)."""
     listed = F.col("product").isin(list(products)) if products else F.lit(False)
     bad = (week_part("yearweek") > max_week) | (year_part("yearweek") < min_year) | ~listed
-    return ~bad
+    return ~bad & (F.col("yearweek") >= F.lit(f"{min_year:04d}"))
 
 
 def above(df: DataFrame, threshold: float, column: str = "volume") -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonflow.functions.scalars import cap, half_away_integer_mean, round_half_away, round_half_up
-from seasonflow.functions.weeks import week_part, week_string, year_part
+from seasonflow.functions.weeks import week_part, week_string
+from seasonflow.operators import filters
 from seasonflow.operators.joins import semi_join_values
 from seasonflow.operators.params import param_values, resolve_filter_params
 from seasonflow.operators.series import SERIES_KEYS
@@ -43,7 +44,7 @@ def week_avg_ratio(spark: SparkSession, data_dir: str, first_year: int = 2015,
                    products: Sequence[str] = PRODUCTS, target: str | None = None) -> DataFrame:
     """Week-of-year mean of each week's capped volume over the whole-number series
     mean (ratio to cents, halves up); published, replacing the previous table."""
-    keep = (year_part("yearweek") >= first_year) & (week_part("yearweek") <= 52) & F.col("product").isin(list(products))
+    keep = filters.year_from(first_year) & (week_part("yearweek") <= 52) & F.col("product").isin(list(products))
     rows = net_volumes(spark, data_dir, where=keep).withColumn("volume", cap("volume", RATIO_CAP))
     w = Window.partitionBy(*SERIES_KEYS)
     rows = rows.withColumn("avg_qty", round_half_up(F.avg("volume").over(w)))
@@ -70,7 +71,7 @@ def week_ratio_sql(spark: SparkSession, data_dir: str, first_year: int = 2015,
                    products: Sequence[str] = PRODUCTS, target: str | None = None) -> DataFrame:
     """Week-of-year mean of the two-decimal ratio of weekly volume to the two-decimal
     series mean, rounded to two decimals; published, replacing the previous table."""
-    keep = (year_part("yearweek") >= first_year) & (week_part("yearweek") != 53) & F.col("product").isin(list(products))
+    keep = filters.year_from(first_year) & (week_part("yearweek") != 53) & F.col("product").isin(list(products))
     rows = net_volumes(spark, data_dir, where=keep)
     w = Window.partitionBy(*SERIES_KEYS)
     rows = rows.withColumn("avg_qty", round_half_away(F.avg("volume").over(w), 2))
@@ -104,7 +105,7 @@ def filtered_scaled(spark: SparkSession, data_dir: str, first_year: int = 2016,
     """Recent weeks of selected products with quantities scaled by 1.2, for a
     planning scenario; published, replacing the previous table."""
     keep = (
-        (year_part("yearweek") >= first_year) & (week_part("yearweek") != skip_week)
+        filters.year_from(first_year) & (week_part("yearweek") != skip_week)
         & F.col("product").isin(list(products))
     )
     rows = net_volumes(spark, data_dir, where=keep)
@@ -132,7 +133,7 @@ def parameter_filtered_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def keep(rows: DataFrame) -> DataFrame:
         in_window = rows.filter(
-            (week_part("yearweek") < scalars.valid_week) & (year_part("yearweek") >= scalars.valid_year)
+            (week_part("yearweek") < scalars.valid_week) & filters.year_from(scalars.valid_year)
         )
         return semi_join_values(in_window, products, "product", "param_value")
 
