@@ -83,19 +83,17 @@ _local_publish_root: str | None = None
 def publish_root(spark: SparkSession) -> str:
     """Folder that holds published tables.
 
-    ``spark.seasonflow.publishDir`` when set; else ``published`` under the shared
-    work folder or the checkpoint folder; on a local master with neither, one
-    private folder per process, so a job run twice replaces its own table.
+    ``spark.seasonflow.publishDir`` when set (the place to look for published
+    tables across applications); else ``published`` under the shared work folder
+    or the application's checkpoint folder; on a local master with neither, one
+    private folder per process.  Either way a job run twice replaces its table.
     """
     global _local_publish_root
     base = _conf(spark, PUBLISH_DIR_CONF)
     if base:
         return base
-    shared = (
-        _conf(spark, WORK_DIR_CONF)
-        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        or checkpoint_dir(spark)
-    )
+    # the application's own checkpoint folder: concurrent applications never share it
+    shared = _conf(spark, WORK_DIR_CONF) or checkpoint_dir(spark)
     if shared:
         return os.path.join(shared, "published")
     if not is_local(spark):
