@@ -8,6 +8,8 @@ training rows, and scoring is a plain projection over the feature rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -118,13 +120,20 @@ def tree_description(model: PipelineModel) -> str:
     return model.stages[-1].toDebugString
 
 
+def apply_model(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Predictions of a fitted model for every row."""
+    return model.transform(rows).select(
+        "regionid", "productgroup", "product", "item", "yearweek", "split", "qty", "prediction"
+    )
+
+
+def train_rows(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def predict(kind: str, rows: DataFrame) -> DataFrame:
     """Fit ``kind`` on the train rows and predict every row."""
-    train = rows.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit(kind, train)
-    out = model.transform(rows).select("regionid", "productgroup", "product", "item", "yearweek", "split", "qty",
-                                       "prediction")
-    return out
+    return apply_model(fit(kind, train_rows(rows)), rows)
 
 
 def _forecast(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -165,8 +174,14 @@ def rmse_mae(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-week RMSE and MAE of the tree, linear and forest forecasts."""
     rows = model_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    train = train_rows(rows)
+    kinds = ("tree", "linear", "forest")
+    # the fits are independent Spark jobs over the same cached rows: submitted
+    # together, they share the executors instead of waiting for one another
+    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+        models = list(pool.map(lambda kind: fit(kind, train), kinds))
     scores = [
-        errors(predict(kind, rows)).select(F.lit(kind).alias("model"), "*") for kind in ("tree", "linear", "forest")
+        errors(apply_model(model, rows)).select(F.lit(kind).alias("model"), "*") for kind, model in zip(kinds, models)
     ]
     out = scores[0]
     for s in scores[1:]:
