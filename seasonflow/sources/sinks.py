@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -21,10 +22,13 @@ def publish(df: DataFrame, target: Target, mode: str = "overwrite") -> None:
 
 
 def publish_to_all(df: DataFrame, targets: Sequence[Target], mode: str = "overwrite") -> DataFrame:
-    """Compute ``df`` once and write the same rows to every target."""
+    """Compute ``df`` once and write the same rows to every target.
+
+    The writes only read the computed rows, so they run as concurrent Spark jobs.
+    """
     once = materialize(df)
-    for target in targets:
-        publish(once, target, mode)
+    with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
+        list(pool.map(lambda target: publish(once, target, mode), targets))
     return once
 
 
