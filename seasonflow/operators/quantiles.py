@@ -40,9 +40,10 @@ def _interpolate(pos: Column, lo_value: Column, hi_value: Column) -> Column:
     )
 
 
-def _plain(df: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float]) -> DataFrame:
+def _plain(df: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float],
+           extra: Sequence[Column] = ()) -> DataFrame:
     pct = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probabilities]))
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), pct.alias("_q"))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), pct.alias("_q"), *extra)
 
 
 def _hot(df: DataFrame, sizes: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float],
@@ -93,22 +94,26 @@ def _hot(df: DataFrame, sizes: DataFrame, keys: Sequence[str], value: str, proba
 
 def group_percentiles(df: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float],
                       hot_rows: int = HOT_GROUP_ROWS, buckets: int = BUCKETS,
-                      accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """(keys, n, _q): row count and exact percentiles (array, in the order of
-    ``probabilities``) of ``value`` per group; rows with a null value are the
-    caller's to drop.  Groups above ``hot_rows`` rows are split across tasks."""
+                      accuracy: int = SKETCH_ACCURACY, extra: Sequence[Column] = ()) -> DataFrame:
+    """(keys, n, _q, extra...): row count and exact percentiles (array, in the order
+    of ``probabilities``) of ``value`` per group, plus the ``extra`` aggregate
+    columns computed in the same pass; rows with a null value are the caller's to
+    drop.  Groups above ``hot_rows`` rows are split across tasks."""
     keys = list(keys)
     # no group can be hot when the whole input is not (reads at most hot_rows + 1 rows)
     if df.limit(hot_rows + 1).count() <= hot_rows:
-        return _plain(df, keys, value, probabilities)
+        return _plain(df, keys, value, probabilities, extra)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     # written once: the check, the size proof of the broadcast and the wanted ranks
     # all read it (at most rows / hot_rows groups)
     hot = stage(sizes.filter(F.col("n") > hot_rows), "hot-groups")
     if hot.limit(1).count() == 0:
-        return _plain(df, keys, value, probabilities)
+        return _plain(df, keys, value, probabilities, extra)
     # at most (rows / hot_rows) groups are hot, so their keys form a small side
     hot_keys = small_side(hot.select(*keys))
-    ordinary = _plain(df.join(hot_keys, keys, "left_anti"), keys, value, probabilities)
-    huge = _hot(df.join(hot_keys, keys, "left_semi"), hot, keys, value, probabilities, buckets, accuracy)
+    ordinary = _plain(df.join(hot_keys, keys, "left_anti"), keys, value, probabilities, extra)
+    hot_rows_df = df.join(hot_keys, keys, "left_semi")
+    huge = _hot(hot_rows_df, hot, keys, value, probabilities, buckets, accuracy)
+    if extra:
+        huge = huge.join(hot_rows_df.groupBy(*keys).agg(*extra), keys)
     return ordinary.unionByName(huge)

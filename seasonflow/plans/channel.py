@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from seasonflow.functions.weeks import is_six_digits, post_week
 from seasonflow.operators import stats
+from seasonflow.operators.quantiles import group_percentiles
 from seasonflow.plans.common import table
 from seasonflow.session import published_table, stage
 from seasonflow.sources.sinks import publish_and_read
@@ -148,19 +149,20 @@ def capped_forecast_input(rows: DataFrame, minimum: int = MIN_ROWS, k: float = 1
     """Rows of series with at least ``minimum`` rows, quantity capped at the upper
     fence q3 + k (q3 - q1), with the latest-4-week mean, the first-row attributes and
     the planning week (the ISO week after the latest week of all kept rows)."""
-    attributes = rows.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("n"),
+    # one aggregate per group: size, quartiles, latest week and first-row attributes
+    attributes = [
         F.max("yearweek").alias("last_week"),
         *[
             F.min(F.struct(F.col("yearweek"), F.col(a))).getField(a).alias(alias)
             for a, alias in [("regionid", "ap2id"), ("productgroup", "productgroup"), ("product", "product")]
         ],
-    ).filter(F.col("n") >= minimum)
-    quartiles = stats.exact_quartiles(rows, KEYS, "qty")
-    # both sides hold one row per group and arrive partitioned by the group keys
-    per_group = attributes.join(quartiles.select(*KEYS, "q1", "q3"), KEYS).withColumn(
-        "upper", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))
-    ).drop("q1", "q3")
+    ]
+    per_group = group_percentiles(rows, KEYS, "qty", (0.25, 0.75), extra=attributes).filter(
+        F.col("n") >= minimum
+    )
+    per_group = per_group.withColumn(
+        "upper", F.col("_q")[1] + F.lit(k) * (F.col("_q")[1] - F.col("_q")[0])
+    ).drop("_q")
     # the per-group table is written once: the planning week and the join both read it
     per_group = stage(per_group, "iqr-groups")
     last_week = per_group.agg(F.max("last_week")).first()[0]

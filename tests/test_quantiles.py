@@ -66,3 +66,16 @@ def test_no_hot_group_keeps_the_aggregate(spark):
     df = spark.createDataFrame(_rows(), "salesid string, item string, qty double")
     out = group_percentiles(df, ["salesid", "item"], "qty", (0.25, 0.75))
     assert out.count() == 6
+
+
+def test_extra_aggregates_ride_along(spark):
+    df = spark.createDataFrame(_rows(), "salesid string, item string, qty double")
+    extra = [F.max("qty").alias("top"), F.min("qty").alias("low")]
+    split = group_percentiles(df, ["salesid", "item"], "qty", (0.5,), hot_rows=100, buckets=5, accuracy=50,
+                              extra=extra)
+    plain = group_percentiles(df, ["salesid", "item"], "qty", (0.5,), extra=extra)
+    def rows_of(d):
+        return sorted((r.salesid, r.item, r.n, tuple(r._q), r.top, r.low) for r in d.collect())
+
+    assert rows_of(split) == rows_of(plain)
+    assert split.columns == plain.columns == ["salesid", "item", "n", "_q", "top", "low"]
