@@ -3,9 +3,11 @@ weeks, first-row attributes, group-size filters and the IQR-capped forecast inpu
 
 Groups here are raw rows and may be very large (one item of one channel can hold a
 large share of all rows).  Statistics are therefore hash aggregates with partial
-aggregation, latest-row selection uses a ``row_number() <= k`` filter that Spark
-turns into a partial per-group limit before the shuffle, and per-group results go
-back onto rows through a join, which adaptive execution can split when skewed.
+aggregation; exact quartiles of a group too large for one task are computed by
+bucketed selection across tasks (``operators.quantiles``); latest-row selection
+uses a ``row_number() <= k`` filter that Spark turns into a partial per-group
+limit before the shuffle; and per-group results go back onto rows through a
+join, which adaptive execution can split when skewed.
 """
 
 from __future__ import annotations
