@@ -3,9 +3,10 @@ ranges, quantities as text, constant and scaled columns, case packing, growth
 outlooks, round-number reviews, the effective first year of a window, per-row
 series means, week-of-year profiles by code suffix and array edits of series.
 
-Every extract is a projection or filter over the feed or over net weekly rows;
-filters on feed columns are written so that Spark pushes them into the parquet
-scan, and per-series work runs on weekly grain (at most one row per week).
+Every extract is a projection, a filter or a grouping over the feed or over net
+weekly rows; filters on feed columns are written so that Spark pushes them into
+the parquet scan, and per-series work runs on weekly grain (at most one row per
+week).
 """
 
 from __future__ import annotations
