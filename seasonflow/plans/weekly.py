@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonflow.functions.scalars import cap, composite_key, floor_nonpositive, round_half_away, round_half_up
-from seasonflow.functions.weeks import week_part, weeks_between, year_part
+from seasonflow.functions.weeks import is_six_digits, week_part, weeks_between, year_part
 from seasonflow.operators import arrays, filters, stats
 from seasonflow.operators.joins import semi_join_values, with_master
 from seasonflow.operators.netting import net_weekly
@@ -45,6 +45,60 @@ def net_weekly_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS
     return net_weekly(table(spark, data_dir, "weekly_sellout"), as_of=as_of)
 
 
+RESTATEMENT_DRIFT_SQL = """
+WITH s AS (
+  SELECT *, min(loaded_at) OVER (PARTITION BY report_id) AS first_at
+  FROM weekly_sellout WHERE regexp_full_match(yearweek, '[0-9]{6}')),
+f AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY loaded_at) = 1),
+l AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY loaded_at DESC) = 1),
+c AS (
+  SELECT regionid, product, yearweek, qty AS first_qty, CAST(NULL AS DOUBLE) AS latest_qty, 0 AS restated
+  FROM f WHERE qty IS NOT NULL
+  UNION ALL
+  SELECT regionid, product, yearweek, NULL, qty, CASE WHEN loaded_at > first_at THEN 1 ELSE 0 END
+  FROM l WHERE qty IS NOT NULL)
+SELECT regionid, product, yearweek, sum(first_qty) AS first_volume, sum(latest_qty) AS latest_volume,
+  coalesce(sum(latest_qty), 0) - coalesce(sum(first_qty), 0) AS drift, sum(restated) AS restated_reports
+FROM c GROUP BY regionid, product, yearweek
+"""
+
+
+def restatement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far restatements moved each week's volume.
+
+    Per region, product and week: ``first_volume`` sums every report's first
+    version, ``latest_volume`` its latest version (the net volume), ``drift`` is
+    their difference and ``restated_reports`` counts the latest versions loaded
+    after their report's first.  Split deliveries are reports of their own, so they
+    add to both sides; a report restated into another week moves its volume there.
+    One aggregate per report picks both versions (partially aggregated before the
+    shuffle); the two contributions are summed per week without a join.
+    """
+    rows = table(spark, data_dir, "weekly_sellout").filter(is_six_digits("yearweek"))
+    version = F.struct("regionid", "product", "yearweek", "qty")
+    per_report = rows.groupBy("report_id").agg(
+        F.min_by(version, "loaded_at").alias("first"), F.max_by(version, "loaded_at").alias("latest"),
+        F.min("loaded_at").alias("first_at"), F.max("loaded_at").alias("latest_at"),
+    )
+    none = F.lit(None).cast("double")
+    sides = F.array(
+        F.struct(*[F.col(f"first.{c}").alias(c) for c in WEEK_COLS[:3]], F.col("first.qty").alias("first_qty"),
+                 none.alias("latest_qty"), F.lit(0).alias("restated")),
+        F.struct(*[F.col(f"latest.{c}").alias(c) for c in WEEK_COLS[:3]], none.alias("first_qty"),
+                 F.col("latest.qty").alias("latest_qty"),
+                 (F.col("latest_at") > F.col("first_at")).cast("int").alias("restated")),
+    )
+    contributions = per_report.select(F.explode(sides).alias("c")).select("c.*").filter(
+        F.coalesce("first_qty", "latest_qty").isNotNull()
+    )
+    first, latest = F.sum("first_qty"), F.sum("latest_qty")
+    return contributions.groupBy(*WEEK_COLS[:3]).agg(
+        first.alias("first_volume"), latest.alias("latest_volume"),
+        (F.coalesce(latest, F.lit(0.0)) - F.coalesce(first, F.lit(0.0))).alias("drift"),
+        F.sum("restated").cast("bigint").alias("restated_reports"),
+    )
+
+
 # ------------------------------------------------------------ series statistics
 
 GROUP_AVG_ROUNDED_SQL = with_net(

@@ -213,3 +213,22 @@ def test_legacy_lines(spark):
     got = sorted(tuple(r) for r in rows.collect())
     assert got == [(2, "R1", "P1", "201605", 12.5), (10, "R2", "P2", "201707", -4.0)]
     assert sorted(r.line_no for r in bad.collect()) == [5, 6, 7, 8, 9]
+
+
+def test_restatement_drift_on_built_rows(spark, feed_df, scratch):
+    from seasonflow.plans import weekly
+
+    folder = _folder(scratch, "drift")
+    rows = feed_df.unionByName(spark.createDataFrame(MOVING, SCHEMAS["weekly_sellout"]))
+    rows.write.parquet(os.path.join(folder, "weekly_sellout.parquet"))
+    got = {(r.regionid, r.product, r.yearweek): r for r in weekly.restatement_drift(spark, folder).collect()}
+    net = {(r.regionid, r.product, r.yearweek): r.volume for r in net_weekly(rows).collect()}
+    for key, volume in net.items():
+        assert got[key].latest_volume == volume, key
+    # report 1: first 10.0, restated to 12.5; report 2 adds 3.0 on both sides; report 21 moved in from P3
+    week = got[("R1", "P1", "201610")]
+    assert (week.first_volume, week.latest_volume) == (10.0 + 3.0 + 4.0, 12.5 + 3.0 + 8.0)
+    assert week.restated_reports == 2
+    # report 20 was first reported for P1 and restated to P3: its first volume stays behind
+    assert got[("R1", "P3", "201610")].first_volume == 2.0
+    assert got[("R1", "P3", "201610")].latest_volume == 6.0
