@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonflow.functions.scalars import cap, composite_key, floor_nonpositive, round_half_away, round_half_up
-from seasonflow.functions.weeks import is_six_digits, week_part, weeks_between, year_part
+from seasonflow.functions.weeks import format_week_of, is_six_digits, week_part, weeks_between, year_part
 from seasonflow.operators import arrays, filters, stats
 from seasonflow.operators.joins import semi_join_values, with_master
 from seasonflow.operators.netting import net_weekly
@@ -99,6 +99,52 @@ def restatement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LATE_LOAD_IMPACT_SQL = """
+WITH v AS (
+  SELECT report_id, loaded_at, max(yearweek) AS yearweek, max(qty) AS qty
+  FROM weekly_sellout WHERE regexp_full_match(yearweek, '[0-9]{6}') GROUP BY report_id, loaded_at),
+e AS (
+  SELECT strftime(CAST(loaded_at AS DATE), '%G%V') AS load_week, yearweek, qty,
+    lag(yearweek) OVER (PARTITION BY report_id ORDER BY loaded_at) AS prev_week,
+    lag(qty) OVER (PARTITION BY report_id ORDER BY loaded_at) AS prev_qty
+  FROM v),
+c AS (
+  SELECT load_week, yearweek, qty AS change FROM e WHERE qty IS NOT NULL
+  UNION ALL
+  SELECT load_week, prev_week, -prev_qty FROM e WHERE prev_qty IS NOT NULL)
+SELECT load_week, yearweek, sum(change) AS volume_change, count(*) AS changes FROM c GROUP BY load_week, yearweek
+"""
+
+
+def late_load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load week (ISO week of the UTC load time) and sales week, the change in
+    net volume that the report versions loaded that week made.
+
+    A version adds its quantity to its sales week and takes its predecessor's
+    quantity out of the predecessor's week, so summed over all load weeks up to a
+    point the changes give the net volume as known then.  Copies are combined per
+    (report, load time) with partial aggregation before the shuffle; the window
+    that pairs each version with its predecessor then holds one report's versions.
+    """
+    rows = table(spark, data_dir, "weekly_sellout").filter(is_six_digits("yearweek"))
+    versions = rows.groupBy("report_id", "loaded_at").agg(
+        F.max("yearweek").alias("yearweek"), F.max("qty").alias("qty")
+    )
+    w = Window.partitionBy("report_id").orderBy("loaded_at")
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
+    paired = versions.select(
+        format_week_of(utc_day).alias("load_week"), "yearweek", "qty",
+        F.lag("yearweek").over(w).alias("prev_week"), F.lag("qty").over(w).alias("prev_qty"),
+    )
+    events = paired.select("load_week", F.explode(F.array(
+        F.struct(F.col("yearweek").alias("yearweek"), F.col("qty").alias("change")),
+        F.struct(F.col("prev_week").alias("yearweek"), (-F.col("prev_qty")).alias("change")),
+    )).alias("e")).select("load_week", "e.*").filter(F.col("change").isNotNull())
+    return events.groupBy("load_week", "yearweek").agg(
+        F.sum("change").alias("volume_change"), F.count(F.lit(1)).alias("changes")
+    )
+
+
 # ------------------------------------------------------------ series statistics
 
 GROUP_AVG_ROUNDED_SQL = with_net(

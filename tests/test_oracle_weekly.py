@@ -12,6 +12,7 @@ CASES = [
     (weekly.sellout_net_weekly, weekly.SELLOUT_NET_WEEKLY_SQL, False),
     (weekly.net_weekly_as_of, weekly.NET_WEEKLY_AS_OF_SQL, False),
     (weekly.restatement_drift, weekly.RESTATEMENT_DRIFT_SQL, False),
+    (weekly.late_load_impact, weekly.LATE_LOAD_IMPACT_SQL, False),
     (weekly.group_avg_rounded, weekly.GROUP_AVG_ROUNDED_SQL, False),
     (weekly.group_size, weekly.GROUP_SIZE_SQL, False),
     (weekly.guarded_avg, weekly.GUARDED_AVG_SQL, False),

@@ -232,3 +232,20 @@ def test_restatement_drift_on_built_rows(spark, feed_df, scratch):
     # report 20 was first reported for P1 and restated to P3: its first volume stays behind
     assert got[("R1", "P3", "201610")].first_volume == 2.0
     assert got[("R1", "P3", "201610")].latest_volume == 6.0
+
+
+def test_late_load_changes_add_up_to_net_volume(spark, feed_df, scratch):
+    from seasonflow.plans import weekly
+
+    folder = _folder(scratch, "late")
+    rows = feed_df.unionByName(spark.createDataFrame(MOVING, SCHEMAS["weekly_sellout"]))
+    rows.write.parquet(os.path.join(folder, "weekly_sellout.parquet"))
+    impact = weekly.late_load_impact(spark, folder)
+    totals = {r.yearweek: r.v for r in impact.groupBy("yearweek").agg(F.sum("volume_change").alias("v")).collect()}
+    net = {r.yearweek: r.v for r in net_weekly(rows).groupBy("yearweek").agg(F.sum("volume").alias("v")).collect()}
+    assert {k: v for k, v in totals.items() if v != 0} == {k: v for k, v in net.items() if v != 0}
+    # loads of ISO week 201609 (4 March 2016): report 22 moves 1.0 out of 201611 and 9.0 into 201612,
+    # report 7 adds 5.0 to 201612 (its null restatement of 9 March takes it out again in 201610)
+    changes = {(r.load_week, r.yearweek): r.volume_change for r in impact.collect()}
+    assert changes[("201609", "201612")] == 14.0
+    assert changes[("201610", "201612")] == -5.0
