@@ -49,3 +49,14 @@ def test_profile_shuffles_three_times(no_auto_broadcast):
     keys = [e.split("(")[1].split("#")[0] for e in _exchanges(_plan(profile))]
     # by series (windows and the week-of-year means), by week (netting), by report
     assert keys == ["regionid", "regionid", "report_id"], keys
+
+
+def test_drift_and_late_loads_need_no_join(no_auto_broadcast):
+    spark = no_auto_broadcast
+    drift = _plan(weekly.restatement_drift(spark, data_dir("sf0.001")))
+    assert "Join" not in drift
+    assert [e.split("(")[1].split("#")[0] for e in _exchanges(drift)] == ["regionid", "report_id"]
+    late = _plan(weekly.late_load_impact(spark, data_dir("sf0.001")))
+    assert "Join" not in late
+    # copies combined per (report, load time), versions paired per report, changes summed per week pair
+    assert [e.split("(")[1].split("#")[0] for e in _exchanges(late)] == ["load_week", "report_id", "report_id"]
