@@ -1,5 +1,379 @@
-"""Hierarchical Pitman-Yor word model."""
+"""Word probabilities from a hierarchical Pitman-Yor model of the whole corpus.
 
+Every frequent word (and the end of a text) is a context with a restaurant of its own: the
+words that follow it are customers, seated at tables that each serve one word.  All context
+restaurants share one parent, the corpus-wide restaurant, where each of their tables is a
+customer, beside the words that follow rarer words.  The parent's own tables draw from a
+uniform distribution over the known words and one unknown word.  Gibbs sampling reseats
+customers, the table counts of several sweeps are averaged, and a word's probability after a
+context mixes its seated share there with its probability in the parent.
 
-def document_scores(spark, data_dir):
-    raise NotImplementedError
+How it runs: texts become chunks of about two million word numbers, written once.  Each chunk
+asks for the statistics of its distinct words and (context, word) pairs; the questions go to
+buckets of words, so all counts of a word meet in one place, a bucket seats its words (tables
+of different words only interact through totals, which a hash sample of the words estimates
+well) and answers every chunk.  What moves grows with the distinct words of the chunks, not
+with their tokens, and the totals that every task needs have one entry per context.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seasonflow.llm.staging import whole_groups, write_once
+from seasonflow.sources.tables import read_table
+
+CHUNK_TOKENS = 2_000_000
+CONTEXT_SHARE = 0.0005  # of all tokens, so there are at most 2000 contexts
+DISCOUNT, CONCENTRATION = 0.8, 1.0  # of context restaurants
+PARENT_DISCOUNT, PARENT_CONCENTRATION = 0.7, 1.0
+SWEEPS, BURN_IN = 40, 20
+EXACT_CUSTOMERS = 200
+END_TOKEN = np.uint64(1)
+SLICE_BYTES = 1_000_000
+
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+
+
+def _byte_codes() -> tuple[np.ndarray, np.ndarray]:
+    """A random number per byte, the same for A-Z and a-z, and which bytes separate words."""
+    codes = np.random.default_rng(3).integers(1, 1 << 63, size=256, dtype=np.uint64)
+    codes[65:91] = codes[97:123]
+    blank = np.zeros(256, dtype=bool)
+    blank[[32, *range(9, 14)]] = True
+    return codes, blank
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of the lower-cased words of a text, in order."""
+    codes, blank = _byte_codes()
+    parts, start = [], 0
+    while start < len(text):
+        end = min(len(text), start + SLICE_BYTES)
+        while end < len(text) and not blank[text[end]]:
+            end += 1
+        octets = np.frombuffer(text, dtype=np.uint8, count=end - start, offset=start)
+        inside = np.concatenate([[False], ~blank[octets], [False]])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        first, last = edges[::2], edges[1::2]
+        # a word's hash is the sum of its codes times powers of a factor, shifted to its start
+        steps = np.full(len(octets) + 1, FACTOR)
+        steps[0] = 1
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[octets] * np.multiply.accumulate(steps)[:-1])])
+        steps[1:] = INVERSE
+        value = (total[last] - total[first]) * np.multiply.accumulate(steps)[first]
+        value ^= value >> np.uint64(31)
+        value *= np.uint64(0xBF58476D1CE4E5B9)
+        parts.append(value ^ (value >> np.uint64(29)))
+        start = end
+    return np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes, equal bytes of neighbouring numbers side by side."""
+    raw = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return len(values).to_bytes(8, "little") + (pa.compress(raw, codec="zstd", asbytes=True) if raw else b"")
+
+
+def unpack(data: bytes, dtype) -> np.ndarray:
+    n, width = int.from_bytes(data[:8], "little"), np.dtype(dtype).itemsize
+    if n == 0:
+        return np.zeros(0, dtype=dtype)
+    raw = pa.decompress(data[8:], decompressed_size=n * width, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, n).T).view(dtype).ravel()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as chunks of word numbers; ``words`` holds a chunk's distinct hashes in ascending order."""
+    number = TaskContext.get().partitionId() << 32
+    docs, held, parts, tokens = [], [], [], 0
+
+    def chunk() -> pa.RecordBatch:
+        sizes = np.fromiter(map(len, parts), np.int32, len(parts))
+        words, index = np.unique(np.concatenate(parts), return_inverse=True)
+        trained = np.repeat(~np.array(held, dtype=bool), sizes)
+        counts = np.bincount(index[trained], minlength=len(words))
+        common = counts >= max(1.0, CONTEXT_SHARE * trained.sum())
+        columns = {
+            "chunk": pa.array([number]), "docs": pa.array([docs], pa.list_(pa.int64())),
+            "held_out": pa.array([held], pa.list_(pa.bool_())), "sizes": pa.array([pack(sizes)]),
+            "words": pa.array([pack(words)]), "tokens": pa.array([pack(index.astype(np.int32))]),
+            "trained": pa.array([int(trained.sum())]),
+            "common": pa.array([words[common].view(np.int64)], pa.list_(pa.int64())),
+            "common_counts": pa.array([counts[common]], pa.list_(pa.int64())),
+        }
+        return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    for batch in batches:
+        for doc_id, out, text in zip(*(batch.column(i) for i in range(3))):
+            words = np.append(word_hashes(text.as_py() or b""), END_TOKEN)
+            docs.append(doc_id.as_py())
+            held.append(bool(out.as_py()))
+            parts.append(words)
+            tokens += len(words)
+            if tokens >= CHUNK_TOKENS:
+                yield chunk()
+                number += 1
+                docs, held, parts, tokens = [], [], [], 0
+    if docs:
+        yield chunk()
+
+
+CHUNK_SCHEMA = ("chunk long, docs array<long>, held_out array<boolean>, sizes binary, words binary, tokens binary, "
+                "trained long, common array<long>, common_counts array<long>")
+
+
+class ChunkPairs:
+    """The distinct words and (context, word) pairs of a chunk, ordered by bucket."""
+
+    def __init__(self, words: np.ndarray, tokens: np.ndarray, contexts: np.ndarray, buckets: int):
+        at = np.searchsorted(contexts, words)
+        context_of = np.where(contexts[np.minimum(at, len(contexts) - 1)] == words, at, -1) if len(contexts) else at * 0 - 1
+        end = np.searchsorted(contexts, END_TOKEN)
+        first = end if end < len(contexts) and contexts[end] == END_TOKEN else -1
+        context = np.concatenate([[first], context_of[tokens[:-1]]])  # of the word before each token
+        bucket = ((words >> np.uint64(8)) % np.uint64(buckets)).astype(np.int64)
+        self.word_order = np.argsort(bucket, kind="stable")
+        rank = np.empty_like(self.word_order)
+        rank[self.word_order] = np.arange(len(words))
+        self.token_word = rank[tokens]
+        self.in_context = np.flatnonzero(context >= 0)
+        width = max(1, len(contexts))
+        keys, self.token_pair = np.unique(
+            self.token_word[self.in_context] * width + context[self.in_context], return_inverse=True
+        )
+        self.pair_word, self.pair_context = keys // width, keys % width
+        self.word_cuts = np.searchsorted(bucket[self.word_order], np.arange(buckets + 1))
+        self.pair_cuts = np.searchsorted(self.pair_word, self.word_cuts)
+
+
+def _ask(contexts: np.ndarray, buckets: int):
+    """Per chunk and bucket: the words, the pairs and their counts in training texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, tokens = unpack(row["words"], np.uint64), unpack(row["tokens"], np.int32)
+                trained = np.repeat(~np.array(row["held_out"], dtype=bool), unpack(row["sizes"], np.int32))
+                own = ChunkPairs(words, tokens, contexts, buckets)
+                counts = np.bincount(own.token_word[trained], minlength=len(words))
+                pair_counts = np.bincount(own.token_pair[trained[own.in_context]], minlength=len(own.pair_word))
+                ordered, out = words[own.word_order], []
+                for b in np.flatnonzero(np.diff(own.word_cuts)).tolist():
+                    w, p = slice(*own.word_cuts[b:b + 2]), slice(*own.pair_cuts[b:b + 2])
+                    out.append((b, row["chunk"], pack(ordered[w]), pack(counts[w]),
+                                pack((own.pair_word[p] - w.start).astype(np.int32)),
+                                pack(own.pair_context[p].astype(np.int16)), pack(pair_counts[p])))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in zip(*out)],
+                    ["bucket", "chunk", "words", "counts", "pair_words", "pair_contexts", "pair_counts"],
+                )
+
+    return run
+
+
+def alone_ratios(discount: float) -> np.ndarray:
+    """[customers, tables]: probability that a given customer of a word sits alone.
+
+    From the generalised Stirling numbers S(c, t) = S(c-1, t-1) + (c-1 - discount * t) S(c-1, t),
+    which count the seatings of c customers at t tables.
+    """
+    n = EXACT_CUSTOMERS + 1
+    logs, ratio = np.full((n, n + 1), -np.inf), np.zeros((n, n + 1))
+    logs[0, 0] = 0.0
+    for c in range(1, n):
+        t = np.arange(1, c + 1)
+        alone = logs[c - 1, t - 1]
+        with np.errstate(divide="ignore"):
+            joined = logs[c - 1, t] + np.log(np.maximum(c - 1 - discount * t, 0))
+        logs[c, t] = np.logaddexp(alone, joined)
+        ratio[c, t] = np.exp(alone - logs[c, t])
+    return ratio
+
+
+class Seating:
+    """Table counts of many words in their restaurants, one entry per word and restaurant."""
+
+    def __init__(self, customers: np.ndarray, weight: np.ndarray, discount: float):
+        self.discount, self.ratios = discount, alone_ratios(discount)
+        # expected number of tables when customers arrive in ever larger groups
+        tables, seated = np.minimum(customers, 1.0), np.minimum(customers, 1.0)
+        while (rest := customers - seated).any():
+            group = np.minimum(rest, np.maximum(1.0, seated // 8))
+            tables += group * weight / (weight + seated - discount * tables)
+            seated += group
+        self.tables = np.minimum(np.maximum(np.round(tables), np.minimum(customers, 1)), customers)
+
+    def reseat(self, customers: np.ndarray, weight: np.ndarray, random: np.random.Generator) -> None:
+        """One customer of every word leaves and sits down again; ``weight`` is that of a new table."""
+        tables = np.clip(self.tables, np.minimum(customers, 1), customers)
+        several = np.flatnonzero(customers > 1)
+        c, t = customers[several], tables[several]
+        small = c <= EXACT_CUSTOMERS
+        at = np.where(small, c, 0).astype(np.int64), np.where(small, t, 0).astype(np.int64)
+        alone = np.where(small, self.ratios[at], self.discount * t / c)
+        t = np.maximum(t - (random.random(len(t)) < alone), 1)
+        fresh = weight[several] / (weight[several] + c - 1 - self.discount * t)
+        tables[several] = t + (random.random(len(t)) < fresh)
+        self.tables = tables
+
+
+def seat_words(counts: np.ndarray, pair_word: np.ndarray, pair_context: np.ndarray, pair_counts: np.ndarray,
+               contexts: int, buckets: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Average tables per pair, customers and tables per word in the parent restaurant.
+
+    Totals over all words are estimated from this bucket's, times the number of buckets.
+    """
+    random = np.random.default_rng(seed)
+    direct = counts - np.bincount(pair_word, weights=pair_counts, minlength=len(counts))
+    known = buckets * np.count_nonzero(counts) + 1
+    share = (counts + 1.0) / (buckets * counts.sum() + known)
+    # before anything is seated, half of a context's customers are taken to have tables
+    per_context = np.bincount(pair_context, weights=pair_counts, minlength=contexts) * buckets / 2
+    pairs = Seating(pair_counts.astype(float), (CONCENTRATION + DISCOUNT * per_context[pair_context]) * share[pair_word], DISCOUNT)
+    parent, total = None, np.zeros(3, dtype=object)
+    for sweep in range(SWEEPS):
+        customers = direct + np.bincount(pair_word, weights=pairs.tables, minlength=len(counts))
+        if parent is None:
+            parent = Seating(customers, np.full(len(counts), 0.5), PARENT_DISCOUNT)
+        fresh = (PARENT_CONCENTRATION + PARENT_DISCOUNT * parent.tables.sum() * buckets) / known
+        parent.reseat(customers, np.full(len(counts), fresh), random)
+        share = (customers - PARENT_DISCOUNT * parent.tables + fresh) / (PARENT_CONCENTRATION + customers.sum() * buckets)
+        if sweep >= BURN_IN:
+            total = total + np.array([pairs.tables, customers, parent.tables], dtype=object)
+        per_context = np.bincount(pair_context, weights=pairs.tables, minlength=contexts) * buckets
+        weight = (CONCENTRATION + DISCOUNT * per_context[pair_context]) * share[pair_word]
+        pairs.reseat(pair_counts.astype(float), weight, random)
+    return tuple(part / (SWEEPS - BURN_IN) for part in total)
+
+
+def _answer(contexts: int, buckets: int):
+    """Per bucket: seat its words, answer each chunk, and report totals (chunk -1)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["chunk", "bucket", "counts", "shares", "pair_shares", "totals"]
+        types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.float64())]
+        for table in whole_groups(batches, ["bucket"], 1):
+            for bucket in np.unique(table["bucket"].to_numpy()).tolist():
+                rows = table.filter(pa.array(table["bucket"].to_numpy() == bucket)).to_pylist()
+                asked = [unpack(r["words"], np.uint64) for r in rows]
+                words, index = np.unique(np.concatenate(asked), return_inverse=True)
+                starts = np.cumsum([0, *map(len, asked)])
+                counts = np.bincount(index, weights=np.concatenate([unpack(r["counts"], np.int64) for r in rows]))
+                keys = np.concatenate([
+                    index[start + unpack(r["pair_words"], np.int32)] * max(1, contexts) + unpack(r["pair_contexts"], np.int16)
+                    for r, start in zip(rows, starts)
+                ])
+                pairs, pair_index = np.unique(keys, return_inverse=True)
+                pair_counts = np.bincount(
+                    pair_index, weights=np.concatenate([unpack(r["pair_counts"], np.int64) for r in rows]), minlength=len(pairs)
+                )
+                pair_word, pair_context = pairs // max(1, contexts), pairs % max(1, contexts)
+                tables, customers, parent_tables = seat_words(
+                    counts, pair_word, pair_context, pair_counts, contexts, buckets, bucket
+                )
+                share = (customers - PARENT_DISCOUNT * parent_tables).astype(np.float32)
+                pair_share = (pair_counts - DISCOUNT * tables).astype(np.float32)
+                out, at = [], 0
+                for row, start, end in zip(rows, starts, starts[1:]):
+                    size = int.from_bytes(row["pair_words"][:8], "little")
+                    own = index[start:end]
+                    out.append((row["chunk"], bucket, pack(counts[own].astype(np.int64)), pack(share[own]),
+                                pack(pair_share[pair_index[at:at + size]]), None))
+                    at += size
+                totals = [np.count_nonzero(counts), customers.sum(), parent_tables.sum(),
+                          *np.bincount(pair_context, weights=pair_counts, minlength=contexts),
+                          *np.bincount(pair_context, weights=tables, minlength=contexts)]
+                out.append((-1, bucket, None, None, None, totals))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+
+    return run
+
+
+def _score(contexts: np.ndarray, buckets: int, totals: np.ndarray, trained: int):
+    """Scores of a chunk's texts from the answers of all buckets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, customers, tables = totals[:3]
+        at_context, context_tables = totals[3:3 + len(contexts)], totals[3 + len(contexts):]
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, sizes = unpack(row["words"], np.uint64), unpack(row["sizes"], np.int32)
+                own = ChunkPairs(words, unpack(row["tokens"], np.int32), contexts, buckets)
+                answers = sorted(row["answers"], key=lambda a: a["bucket"])
+                counts = np.concatenate([unpack(a["counts"], np.int64) for a in answers])
+                share = np.concatenate([unpack(a["shares"], np.float32) for a in answers]).astype(float)
+                pair_share = np.concatenate([unpack(a["pair_shares"], np.float32) for a in answers]).astype(float)
+                parent = (share + (PARENT_CONCENTRATION + PARENT_DISCOUNT * tables) / (known + 1)) / (
+                    PARENT_CONCENTRATION + customers)
+                passed_on = CONCENTRATION + DISCOUNT * context_tables[own.pair_context]
+                after = (pair_share + passed_on * parent[own.pair_word]) / (CONCENTRATION + at_context[own.pair_context])
+                score = np.log10(parent)[own.token_word]
+                score[own.in_context] = np.log10(after)[own.token_pair]
+                base = np.log10((counts + 0.1) / (trained + 0.1 * (known + 1)))[own.token_word]
+                starts = np.cumsum(sizes) - sizes
+                columns = {
+                    "doc_id": pa.array(row["docs"], pa.int64()), "held_out": pa.array(row["held_out"]),
+                    "n_tokens": pa.array(sizes.astype(np.int64)),
+                    "n_known": pa.array(np.add.reduceat((counts > 0).astype(np.int64)[own.token_word], starts)),
+                    "train_tokens": pa.array(np.full(len(sizes), trained, dtype=np.int64)),
+                    "base_score": pa.array(np.add.reduceat(base, starts)), "score": pa.array(np.add.reduceat(score, starts)),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return run
+
+
+def score_texts(docs: DataFrame) -> DataFrame:
+    """Score every text of ``docs`` (doc_id, text, held_out), learning from those not held out.
+
+    Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens that occur in training
+    texts), train_tokens, base_score (log10, smoothed word frequencies) and score (log10, the model).
+    Null texts are empty: their only token is the end.
+    """
+    chunks = write_once(
+        docs.select(F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)), F.col("text").cast("string").cast("binary"))
+        .mapInArrow(_chunks, CHUNK_SCHEMA), "word-chunks",
+    )
+    trained = chunks.agg(F.coalesce(F.sum("trained"), F.lit(0))).first()[0]
+    frequent = (
+        chunks.select(F.explode(F.arrays_zip("common", "common_counts")).alias("c")).groupBy("c.common")
+        .agg(F.sum("c.common_counts").alias("n")).where(F.col("n") >= CONTEXT_SHARE * trained).collect()
+    )  # at most 1 / CONTEXT_SHARE rows
+    contexts = np.sort(np.array([r["common"] for r in frequent], dtype=np.int64).view(np.uint64))
+    buckets = max(1, -(-trained // CHUNK_TOKENS))
+    texts = chunks.select("chunk", "docs", "held_out", "sizes", "words", "tokens")
+    asked = texts.mapInArrow(
+        _ask(contexts, buckets), "bucket long, chunk long, words binary, counts binary, pair_words binary, "
+                                 "pair_contexts binary, pair_counts binary",
+    )
+    answers = write_once(
+        asked.repartition("bucket").sortWithinPartitions("bucket", "chunk").mapInArrow(
+            _answer(len(contexts), buckets),
+            "chunk long, bucket int, counts binary, shares binary, pair_shares binary, totals array<double>",
+        ), "word-answers",
+    )
+    summed = answers.where("chunk = -1").select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
+    totals = np.zeros(3 + 2 * len(contexts))
+    for r in summed:
+        totals[r["pos"]] = r["n"]
+    per_chunk = answers.where("chunk >= 0").groupBy("chunk").agg(
+        F.collect_list(F.struct("bucket", "counts", "shares", "pair_shares")).alias("answers")  # of one chunk's words
+    )
+    return texts.join(per_chunk, "chunk").mapInArrow(
+        _score(contexts, buckets, totals, trained),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+    )
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of all documents; a tenth, chosen by a checksum of doc_id, is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_texts(docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 10 == 0))
