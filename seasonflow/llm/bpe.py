@@ -28,8 +28,9 @@ from seasonflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH_CHARS = 32_000_000
-KEPT_WORDS = 400_000
+BATCH_CHARS = 8_000_000
+KEPT_WORDS = 300_000
+ENCODED_BYTES = 2_000_000
 BLANK_RUN = re.compile(r"\s ")
 WORD_START = re.compile(r"(?<=\S)(?= )")
 
@@ -181,7 +182,7 @@ class BytePairEncoder:
             pair_rank[changed] = ranks
             queue.push_all(ranks, changed)
         counts = np.bincount(piece[alive], minlength=len(pieces)) if n else np.zeros(len(pieces), np.int64)
-        return symbol[:n][alive], counts
+        return symbol[:n][alive].astype(np.int32), counts
 
 
 class WordTable:
@@ -197,7 +198,7 @@ class WordTable:
         self.encoder, self.split = encoder, regex.compile(pattern).findall
         self.index: dict[str, int] = {}
         self.fresh: list[str] = []
-        self.ids, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def numbers(self, text: str) -> np.ndarray:
         """The numbers of the text's words; new words are noted for the next ``settle``."""
@@ -213,17 +214,23 @@ class WordTable:
                 number = index[word] = len(index)
                 fresh.append(word)
             numbers.append(number)
-        return np.array(numbers, dtype=np.int64)
+        return np.array(numbers, dtype=np.int32)
 
     def settle(self) -> None:
-        """Encode the words noted since the last call."""
-        if self.fresh:
-            split = [self.split(word) for word in self.fresh]
+        """Encode the words noted since the last call, some megabytes at a time."""
+        start = 0
+        while start < len(self.fresh):
+            end, size = start, 0
+            while end < len(self.fresh) and size < ENCODED_BYTES:
+                size += len(self.fresh[end])
+                end += 1
+            split = [self.split(word) for word in self.fresh[start:end]]
             ids, sizes = self.encoder.encode([piece.encode() for pieces in split for piece in pieces])
             owner = np.repeat(np.arange(len(split)), np.fromiter(map(len, split), np.int64, len(split)))
             per_word = np.bincount(owner, weights=sizes, minlength=len(split)).astype(np.int64)
             self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, per_word])
-            self.fresh = []
+            start = end
+        self.fresh = []
         self.starts = np.cumsum(self.sizes) - self.sizes
 
     def lookup(self, numbers: np.ndarray) -> np.ndarray:
@@ -246,7 +253,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
             table.settle()
             ids = [table.lookup(own) for own in numbers]
             offsets = np.concatenate([[0], np.cumsum([len(own) for own in ids])])
-            flat = np.concatenate(ids) if ids else np.zeros(0, np.int64)
+            flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
             return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), lists], ["doc_id", "ids"])
 
@@ -276,7 +283,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in shared.value.items()}
         for batch in batches:
-            decoded = [b"".join(map(tokens.__getitem__, ids)) for ids in batch.column(1).to_pylist()]
+            decoded = [b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist())) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
