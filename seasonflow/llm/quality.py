@@ -151,7 +151,7 @@ def train(docs: DataFrame, trusted: DataFrame, max_docs: int = MAX_TRUSTED_DOCS,
     spark = docs.sparkSession
     picked = trusted.select(F.col("doc_id").cast("long").alias("_id")).where("_id IS NOT NULL").distinct()
     picked = picked.orderBy(F.xxhash64("_id"), "_id").limit(max_docs)
-    sample = docs.join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).where("text IS NOT NULL")  # max_docs ids
+    sample = docs.select("doc_id", "lang", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).where("text IS NOT NULL")  # max_docs ids
     learns = F.xxhash64("_id", F.lit(1)) % 2 == 0
     counted = (
         sample.where(learns).select(F.col("text").cast("binary")).mapInArrow(_count_grams, "gram int, count long")

@@ -275,4 +275,4 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """
     prints = write_once(fingerprints(docs), "fingerprints")
     copies = fingerprint_groups(prints).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
+    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
