@@ -63,9 +63,9 @@ def monday_of(yw: Column | str) -> Column:
 
 
 def format_week_of(date: Column | str) -> Column:
-    """ISO ``yyyyww`` of the week holding ``date``."""
+    """ISO ``yyyyww`` of the week holding ``date``; null for a null date."""
     d = _col(date)
-    return F.format_string("%04d%02d", F.extract(F.lit("YEAROFWEEK"), d), F.weekofyear(d))
+    return F.when(d.isNotNull(), F.format_string("%04d%02d", F.extract(F.lit("YEAROFWEEK"), d), F.weekofyear(d)))
 
 
 def is_existing_week(yw: Column | str) -> Column:

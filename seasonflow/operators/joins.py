@@ -1,8 +1,7 @@
 """Joins of weekly facts with master and parameter tables.
 
 Masters are catalogs that grow with the business, not with the fact volume.  A side
-is broadcast only after a bounded check proves it small in rows and in bytes
-(reading at most ``max_rows + 1`` rows); otherwise Spark plans a shuffle join, and adaptive execution
+is broadcast only after a count proves it small in rows and in bytes; otherwise Spark plans a shuffle join, and adaptive execution
 may still switch to a broadcast once it measures the real size.
 """
 
@@ -36,10 +35,9 @@ def _row_bytes(df: DataFrame) -> Column:
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes``.
 
-    Reads at most max_rows + 1 rows, so the check itself is bounded.
+    Counts are combined within each partition first, so no rows move for the check.
     """
-    sample = df.limit(max_rows + 1)
-    rows, size = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))).first()
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))).first()
     return rows <= max_rows and size <= max_bytes
 
 

@@ -100,8 +100,8 @@ def group_percentiles(df: DataFrame, keys: Sequence[str], value: str, probabilit
     columns computed in the same pass; rows with a null value are the caller's to
     drop.  Groups above ``hot_rows`` rows are split across tasks."""
     keys = list(keys)
-    # no group can be hot when the whole input is not (reads at most hot_rows + 1 rows)
-    if df.limit(hot_rows + 1).count() <= hot_rows:
+    # no group can be hot when the whole input is not
+    if df.count() <= hot_rows:
         return _plain(df, keys, value, probabilities, extra)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     # written once: the check, the size proof of the broadcast and the wanted ranks

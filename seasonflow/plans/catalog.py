@@ -189,7 +189,9 @@ def legacy_lines_load(spark: SparkSession, data_dir: str, target: str | None = N
 
 def read_legacy_rows(spark: SparkSession, target: str, kind: str = "data") -> DataFrame:
     """Typed rows (``kind='data'``) or quarantined lines (``kind='bad'``) of a load."""
-    written = spark.read.parquet(target).filter(F.col("kind") == kind)
+    # a declared schema, because a load without any row has no files to infer one from
+    schema = "line_no long, regionid string, product string, yearweek string, qty double, line string, reason string, kind string"
+    written = spark.read.schema(schema).parquet(target).filter(F.col("kind") == kind)
     if kind == "data":
         return written.select("line_no", "regionid", "product", "yearweek", "qty")
     return written.select("line_no", "line", "reason")

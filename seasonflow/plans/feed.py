@@ -297,7 +297,7 @@ def ingest_sellout(spark: SparkSession, source: str, target: str) -> dict:
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     tagged.write.mode("overwrite").partitionBy("status").parquet(target)
-    written = spark.read.parquet(target)
+    written = spark.read.schema(tagged.schema).parquet(target)
     counts = {r["status"]: r["n"] for r in written.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     clean, bad = counts.get("clean", 0), counts.get("quarantine", 0)
     report = {"input": clean + bad, "clean": clean, "quarantined": bad}
@@ -309,7 +309,10 @@ def ingest_sellout(spark: SparkSession, source: str, target: str) -> dict:
 
 
 def read_ingested(spark: SparkSession, target: str, status: str = "clean") -> DataFrame:
-    rows = spark.read.parquet(target).filter(F.col("status") == status)
+    # a declared schema, because an empty load has no files to infer one from
+    feed = spark.createDataFrame([], SCHEMAS["weekly_sellout"])
+    schema = validate_feed(feed).withColumn("status", F.lit("")).schema
+    rows = spark.read.schema(schema).parquet(target).filter(F.col("status") == status)
     cols = INGEST_COLUMNS if status == "clean" else INGEST_COLUMNS + ["reason"]
     return rows.select(*cols)
 
@@ -335,4 +338,4 @@ def sellout_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     load of every report wins."""
     target = publish_target(spark, "sellout_upsert") or os.path.join(work_dir(spark, "sellout_upsert"), "table")
     merge_latest(spark, target, _feed(spark, data_dir))
-    return read_merged(spark, target)
+    return read_merged(spark, target, SCHEMAS["weekly_sellout"])

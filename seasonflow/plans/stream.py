@@ -7,18 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonflow.session import publish_target, work_dir
+from seasonflow.sources.tables import table_path
 from seasonflow.streaming.net_weekly import read_net_weekly, start_net_weekly_stream
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory()
+
+
 def sellout_stream_net_weekly(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Net weekly volume maintained by the streaming job reading the feed files of
     ``data_dir``; runs until every available file is processed, then returns the
     net weekly table.  Re-running with the same ``state_dir`` resumes where the last
     run stopped."""
     base = state_dir or publish_target(spark, "sellout_stream_net_weekly") or work_dir(spark, "stream")
+    # a table is a folder of part files, or one file beside those of other tables
+    table = table_path(data_dir, "weekly_sellout")
+    is_folder = _is_folder(spark, table)
     query = start_net_weekly_stream(
-        spark, data_dir, os.path.join(base, "changes"), os.path.join(base, "checkpoint"),
-        file_glob="weekly_sellout*.parquet",
+        spark, table if is_folder else data_dir, os.path.join(base, "changes"), os.path.join(base, "checkpoint"),
+        file_glob="*.parquet" if is_folder else "weekly_sellout*.parquet",
     )
     query.awaitTermination()
     if query.exception() is not None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seasonflow.operators.merge import merge_latest, read_merged
 from seasonflow.operators.netting import net_weekly
 from seasonflow.plans import catalog, feed
+from seasonflow.plans.stream import sellout_stream_net_weekly
 from seasonflow.sources.delimited import parse_legacy_lines, read_csv, write_csv
 from seasonflow.sources.tables import SCHEMAS
 from seasonflow.streaming.net_weekly import read_net_weekly, start_net_weekly_stream
@@ -249,3 +250,29 @@ def test_late_load_changes_add_up_to_net_volume(spark, feed_df, scratch):
     changes = {(r.load_week, r.yearweek): r.volume_change for r in impact.collect()}
     assert changes[("201609", "201612")] == 14.0
     assert changes[("201610", "201612")] == -5.0
+
+
+def test_merge_keeps_its_bucket_count(spark, feed_df, scratch):
+    target = _folder(scratch, "buckets")
+    merge_latest(spark, target, feed_df, buckets=4)
+    merge_latest(spark, target, feed_df, buckets=64)
+    assert sorted(r.report_id for r in read_merged(spark, target).collect()) == list(range(1, 10))
+
+
+def test_empty_loads_give_no_rows(spark, scratch):
+    folder = _folder(scratch, "empty")
+    spark.createDataFrame([], SCHEMAS["weekly_sellout"]).write.parquet(f"{folder}/weekly_sellout.parquet")
+    only_header = [(1, "regionid;product;year;week;qty"), (2, ""), (3, "# note")]
+    spark.createDataFrame(only_header, SCHEMAS["legacy_lines"]).write.parquet(f"{folder}/legacy_lines.parquet")
+    assert feed.sellout_ingest(spark, folder, _folder(scratch, "ingest")).count() == 0
+    assert feed.sellout_upsert(spark, folder).count() == 0
+    assert catalog.legacy_lines_load(spark, folder, _folder(scratch, "legacy")).count() == 0
+    assert [tuple(r) for r in feed.plan_week(spark, folder).collect()] in ([], [(None,)], [(None, None)])
+
+
+def test_stream_reads_a_table_of_part_files(spark, feed_df, scratch):
+    folder = _folder(scratch, "parts")
+    feed_df.repartition(3).write.parquet(f"{folder}/weekly_sellout.parquet")
+    streamed = sellout_stream_net_weekly(spark, folder, _folder(scratch, "stream-state")).toPandas()
+    expected = net_weekly(feed_df).select(*streamed.columns).toPandas()
+    assert_same_rows(streamed, expected)
