@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "weekly_sellout", "channel_sellout", "promo_weekly", "product_master", "region_master",
-    "batch_params", "legacy_lines",
+    "batch_params", "legacy_lines", "price_list",
 ]
 
 
