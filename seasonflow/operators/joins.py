@@ -13,8 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
+from seasonflow.session import stage
+
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+HOT_GROUP_ROWS = 5_000_000
+MAX_HOT_GROUPS = 100_000
 
 
 def _row_bytes(df: DataFrame) -> Column:
@@ -65,3 +69,23 @@ def semi_join_values(facts: DataFrame, values: DataFrame, fact_col: str, value_c
     """Facts whose ``fact_col`` equals some ``value_col`` of ``values`` (each kept once)."""
     side = small_side(values.select(F.col(value_col).alias("_v")).distinct(), max_rows)
     return facts.join(side, facts[fact_col] == side["_v"], "left_semi")
+
+
+def with_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str = "n",
+                      hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Rows with the values that ``groups`` holds for their group (inner join).
+
+    ``groups`` has one row per group, with its number of rows in ``size``.  A shuffle by
+    ``keys`` would put a group into one task, so groups above ``hot_rows`` rows get their
+    values by broadcast and their rows stay in the tasks that read them.
+    """
+    keys = list(keys)
+    total = rows.count()
+    if total <= hot_rows:
+        return rows.join(groups, keys)
+    groups = stage(groups, "group-values")
+    # at most MAX_HOT_GROUPS groups can exceed this size, so the broadcast side is bounded
+    is_hot = F.col(size) > max(hot_rows, total // MAX_HOT_GROUPS)
+    hot = small_side(groups.filter(is_hot))
+    ordinary = rows.join(small_side(groups.filter(is_hot).select(*keys)), keys, "left_anti")
+    return rows.join(hot, keys).unionByName(ordinary.join(groups.filter(~is_hot), keys))

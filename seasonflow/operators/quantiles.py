@@ -24,10 +24,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonflow.operators.joins import small_side
+from seasonflow.operators.joins import HOT_GROUP_ROWS, small_side
 from seasonflow.session import stage
 
-HOT_GROUP_ROWS = 5_000_000
 BUCKETS = 256
 SKETCH_ACCURACY = 100_000
 

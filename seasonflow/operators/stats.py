@@ -3,8 +3,8 @@
 Collapsing statistics are hash aggregates (partial aggregation before the shuffle),
 so a group holding a large share of all rows is combined on the map side.  Where a
 statistic has to go back onto every row of a raw (unbounded) group, it is joined
-back by key instead of computed with a window: a window would put the whole group
-into one task, while the join lets adaptive execution split a skewed partition.
+back by key instead of computed with a window, by broadcast for groups too large for
+one task.
 Windows over weekly series (bounded by the number of weeks) are used directly.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonflow.functions.scalars import round_half_up
+from seasonflow.operators.joins import HOT_GROUP_ROWS, with_group_values
 from seasonflow.operators.quantiles import group_percentiles
 
 
@@ -130,7 +131,8 @@ def first_row_attributes(df: DataFrame, keys: Sequence[str], order_col: str,
     return df.groupBy(*keys).agg(*aggs)
 
 
-def keep_large_groups(df: DataFrame, keys: Sequence[str], minimum: int, name: str = "n") -> DataFrame:
+def keep_large_groups(df: DataFrame, keys: Sequence[str], minimum: int, name: str = "n",
+                      hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Rows of groups with at least ``minimum`` rows, with the group size attached."""
     sizes = group_size(df, keys, name).filter(F.col(name) >= minimum)
-    return df.join(sizes, list(keys), "inner")
+    return with_group_values(df, sizes, keys, name, hot_rows)

@@ -7,7 +7,7 @@ aggregation; exact quartiles of a group too large for one task are computed by
 bucketed selection across tasks (``operators.quantiles``); latest-row selection
 uses a ``row_number() <= k`` filter that Spark turns into a partial per-group
 limit before the shuffle; and per-group results go back onto rows through a
-join, which adaptive execution can split when skewed.
+join that leaves the rows of very large groups where they were read.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from seasonflow.functions.weeks import is_six_digits, post_week
 from seasonflow.operators import stats
+from seasonflow.operators.joins import HOT_GROUP_ROWS, with_group_values
 from seasonflow.operators.quantiles import group_percentiles
 from seasonflow.plans.common import table
-from seasonflow.session import published_table, stage
+from seasonflow.session import new_publication, stage
 from seasonflow.sources.sinks import publish_and_read
 
 KEYS = ["salesid", "item"]
@@ -60,13 +61,16 @@ GROUP BY b.salesid, b.item, b.q1, b.q3, b.lower, b.upper
 
 def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interquartile outlier fences per channel and item, with counts outside them."""
-    rows = _with_qty(spark, data_dir)
+    return outlier_counts(_with_qty(spark, data_dir).select(*KEYS, "qty"))
+
+
+def outlier_counts(rows: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Quartiles and fences of quantity per series, with the numbers of rows outside the fences."""
     fences = stats.iqr_fences(stats.exact_quartiles(rows, KEYS, "qty"))
-    counted = rows.join(fences.select(*KEYS, "lower", "upper"), KEYS).groupBy(*KEYS).agg(
+    return with_group_values(rows, fences, KEYS, hot_rows=hot_rows).groupBy(*KEYS, "q1", "q3", "lower", "upper").agg(
         F.count(F.when(F.col("qty") > F.col("upper"), F.lit(1))).alias("n_above"),
         F.count(F.when(F.col("qty") < F.col("lower"), F.lit(1))).alias("n_below"),
     )
-    return fences.join(counted, KEYS).select(*KEYS, "q1", "q3", "lower", "upper", "n_above", "n_below")
 
 
 LAST4_AVG_SQL = (
@@ -147,7 +151,8 @@ FROM r JOIN g USING (salesid, item) JOIN l4 USING (salesid, item) JOIN a USING (
 """
 
 
-def capped_forecast_input(rows: DataFrame, minimum: int = MIN_ROWS, k: float = 1.5) -> DataFrame:
+def capped_forecast_input(rows: DataFrame, minimum: int = MIN_ROWS, k: float = 1.5,
+                          hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Rows of series with at least ``minimum`` rows, quantity capped at the upper
     fence q3 + k (q3 - q1), with the latest-4-week mean, the first-row attributes and
     the planning week (the ISO week after the latest week of all kept rows)."""
@@ -170,7 +175,7 @@ def capped_forecast_input(rows: DataFrame, minimum: int = MIN_ROWS, k: float = 1
     last_week = per_group.agg(F.max("last_week")).first()[0]
     latest = stats.latest_k_mean(rows.select(*KEYS, "yearweek", "qty"), KEYS, "qty", "yearweek", 4)
     groups = per_group.join(latest, KEYS)
-    out = rows.select(*KEYS, "yearweek", "qty").join(groups, KEYS)
+    out = with_group_values(rows.select(*KEYS, "yearweek", "qty"), groups, KEYS, hot_rows=hot_rows)
     return out.select(
         *KEYS, "yearweek",
         F.least(F.col("qty"), F.col("upper")).alias("qty"),
@@ -186,4 +191,4 @@ def iqr_cap(spark: SparkSession, data_dir: str, target: str | None = None) -> Da
     rows = table(spark, data_dir, "channel_sellout").filter(
         F.col("qty").isNotNull() & is_six_digits("yearweek")
     )
-    return publish_and_read(capped_forecast_input(rows), target or published_table(spark, "iqr_cap"))
+    return publish_and_read(capped_forecast_input(rows), target or new_publication(spark, "iqr_cap"))
