@@ -12,10 +12,10 @@ region/product/week is combined before it moves.
 
 Jobs that need only some rows (a product list, one region, one week) pass a row
 condition.  A report's versions may differ in any column, so the condition cannot
-simply run before the latest-version pick; instead the latest load time of every
-report is found from two narrow columns (a partially aggregated max), and only the
-rows that meet the condition, which the scan can skip to, are joined to it.  The
-wide columns of the rest of the feed are never shuffled.
+simply run before the latest-version pick; instead the rows that meet the
+condition, which the scan can skip to, are joined to the latest load time of their
+report (a partially aggregated max over two narrow columns).  When few rows are
+selected, their report ids are broadcast, so only versions of these reports are shuffled.
 """
 
 from __future__ import annotations
@@ -27,9 +27,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonflow.functions.weeks import is_six_digits
+from seasonflow.operators.joins import is_small
 
 SERIES_KEYS = ["regionid", "product"]
 WEEK_KEYS = ["regionid", "product", "yearweek"]
+SELECTED_MAX_ROWS = 1_000_000
 
 
 def latest_versions(feed: DataFrame, key: str = "report_id", order: str = "loaded_at") -> DataFrame:
@@ -78,12 +80,15 @@ def current_reports(feed: DataFrame, as_of: dt.datetime | Column | None = None,
     rows = rows.filter(is_six_digits("yearweek"))
     if where is None:
         return latest_versions(rows).filter(F.col("qty").isNotNull())
-    latest = latest_load_times(rows)
+    selected = _select_rows(rows, where)
+    selected_ids = selected.select("report_id")
+    few = is_small(selected_ids, SELECTED_MAX_ROWS)
+    latest = latest_load_times(rows.join(F.broadcast(selected_ids), "report_id", "left_semi") if few else rows)
     # The latest selected version of a report is its latest version overall exactly
     # when the report's latest version meets the condition.  Picking it first keeps
     # copies of a hot report out of the join (a partial group limit before the
     # shuffle), and both join sides arrive partitioned by report_id.
-    chosen = latest_versions(_select_rows(rows, where))
+    chosen = latest_versions(selected)
     # _latest is the greatest load time of the report, so ">=" means "equal"; an
     # equality would become a second join key and force both sides to re-shuffle
     at_latest = chosen.join(latest, "report_id").filter(F.col("loaded_at") >= F.col("_latest")).drop("_latest")
@@ -98,9 +103,12 @@ def net_weekly(feed: DataFrame, as_of: dt.datetime | Column | None = None,
     reports summed into the week (each report appears once after netting).  With
     ``where``, only weeks of the selected latest versions are built.
     """
-    return current_reports(feed, as_of, where).groupBy(*WEEK_KEYS).agg(
-        F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("n_reports")
-    )
+    return sum_weeks(current_reports(feed, as_of, where))
+
+
+def sum_weeks(reports: DataFrame) -> DataFrame:
+    """Volume and number of reports per region, product and week."""
+    return reports.groupBy(*WEEK_KEYS).agg(F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("n_reports"))
 
 
 def weekly_volumes(feed: DataFrame, where: RowSelection | None = None) -> DataFrame:

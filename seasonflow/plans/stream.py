@@ -27,10 +27,10 @@ def sellout_stream_net_weekly(spark: SparkSession, data_dir: str, state_dir: str
     table = table_path(data_dir, "weekly_sellout")
     is_folder = _is_folder(spark, table)
     query = start_net_weekly_stream(
-        spark, table if is_folder else data_dir, os.path.join(base, "changes"), os.path.join(base, "checkpoint"),
+        spark, table if is_folder else data_dir, os.path.join(base, "reports"), os.path.join(base, "checkpoint"),
         file_glob="*.parquet" if is_folder else "weekly_sellout*.parquet",
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_net_weekly(spark, os.path.join(base, "changes"))
+    return read_net_weekly(spark, os.path.join(base, "reports"))

@@ -1,117 +1,55 @@
 """Net weekly volume maintained while the sell-out feed arrives as a stream.
 
-Plan: file stream of feed rows -> drop rows without a six-digit week code ->
-stateful fold per report id (``applyInPandasWithState``) -> append-only file sink
-of volume changes -> net weekly volume = sum of changes per region, product, week.
-
-The state of a report is its latest version.  When a newer version arrives the
-fold emits two changes: the old version's contribution with its sign reversed and
-the new version's contribution.  Late rows therefore land in the week they belong
-to, restatements replace what they restate, copies and older versions change
-nothing, and no row is dropped for lateness (there is no watermark and no state
-expiry).  Progress, state and the sink's commit log live under the checkpoint, so
-a stopped and restarted query resumes without losing or double-counting rows.
-
-At scale the state holds one small row per report id; a RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) keeps it off the JVM heap.
+Plan: file stream of feed rows -> drop rows without a six-digit week code -> merge each
+micro-batch into a table with the latest version of every report (``operators.merge``) ->
+net weekly volume = sum of that table per region, product and week.
+
+Late rows land in the week they belong to, restatements replace what they restate, and
+copies and older versions change nothing; no row is dropped for lateness.  The merge gives
+the same table when a batch is applied again, so a stopped and restarted query resumes from
+its checkpoint without losing or double-counting rows.  The table holds one row per report,
+however many versions arrive, and a merge rewrites only the buckets a batch touches.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from seasonflow.functions.weeks import is_six_digits
+from seasonflow.operators.merge import merge_latest, read_merged
+from seasonflow.operators.netting import sum_weeks
 from seasonflow.sources.tables import SCHEMAS
 
-# The fold runs in Python workers.  Shipping this module's functions by value means
-# workers need pandas, not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE_SCHEMA = "loaded_us long, regionid string, product string, yearweek string, qty double"
-CHANGE_SCHEMA = "regionid string, product string, yearweek string, dq double, dn long"
-CHANGE_COLUMNS = ["regionid", "product", "yearweek", "dq", "dn"]
-
-
-def _fold_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest version of one report; emit the volume changes it causes."""
-    previous = state.get if state.exists else None
-    best = previous
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["loaded_us"].idxmax()]
-        if best is None or int(row["loaded_us"]) > best[0]:
-            qty = row["qty"]
-            qty = None if qty is None or (isinstance(qty, float) and math.isnan(qty)) else float(qty)
-            best = (int(row["loaded_us"]), row["regionid"], row["product"], row["yearweek"], qty)
-    if best is previous:
-        return
-    changes = []
-    if previous is not None and previous[4] is not None:
-        changes.append((previous[1], previous[2], previous[3], -previous[4], -1))
-    if best[4] is not None:
-        changes.append((best[1], best[2], best[3], best[4], 1))
-    state.update(best)
-    if changes:
-        yield pd.DataFrame(changes, columns=CHANGE_COLUMNS)
-
-
-def volume_changes(feed: DataFrame) -> DataFrame:
-    """Streaming volume changes of a (streaming) feed DataFrame."""
-    rows = feed.filter(is_six_digits("yearweek")).select(
-        "report_id", F.unix_micros("loaded_at").alias("loaded_us"), "regionid", "product", "yearweek", "qty"
-    )
-    return rows.groupBy("report_id").applyInPandasWithState(
-        _fold_versions, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
 
 def start_net_weekly_stream(
     spark: SparkSession,
     source: str,
-    sink: str,
+    reports: str,
     checkpoint: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream from the feed files in ``source`` into the change table ``sink``."""
+    """Start the stream from the feed files in ``source`` into the table ``reports``."""
     reader = spark.readStream.schema(SCHEMAS["weekly_sellout"])
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    changes = volume_changes(reader.parquet(source))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(batch.sparkSession, reports, batch)
+
     writer = (
-        changes.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        reader.parquet(source).filter(is_six_digits("yearweek"))
+        .writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def net_weekly_from_changes(changes: DataFrame) -> DataFrame:
-    """Net weekly volume from the committed change table.
-
-    Changes are summed as decimals so that a retracted quantity cancels exactly.
-    """
-    totals = changes.groupBy("regionid", "product", "yearweek").agg(
-        F.sum(F.col("dq").cast("decimal(38,10)")).cast("double").alias("volume"),
-        F.sum("dn").alias("n_reports"),
-    )
-    return totals.filter(F.col("n_reports") > 0)
-
-
-def read_net_weekly(spark: SparkSession, sink: str) -> DataFrame:
-    return net_weekly_from_changes(spark.read.parquet(sink))
+def read_net_weekly(spark: SparkSession, reports: str) -> DataFrame:
+    """Net weekly volume of the reports merged so far."""
+    return sum_weeks(read_merged(spark, reports, SCHEMAS["weekly_sellout"]).filter(F.col("qty").isNotNull()))

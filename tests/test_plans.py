@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from seasonflow.operators import netting
 from seasonflow.plans import extracts, seasonality, weekly
 from tests.conftest import data_dir
 
@@ -34,8 +35,9 @@ def test_week_range_reaches_the_scan(spark):
     assert not _exchanges(plan)
 
 
-def test_selected_netting_shuffles_each_side_once(no_auto_broadcast):
+def test_selected_netting_shuffles_each_side_once(no_auto_broadcast, monkeypatch):
     spark = no_auto_broadcast
+    monkeypatch.setattr(netting, "SELECTED_MAX_ROWS", -1)  # as for a selection too large to broadcast
     plan = _plan(weekly.product_in_list(spark, data_dir("sf0.001")))
     assert "In(product, [PRODUCT1,PRODUCT2])" in plan
     # narrow latest-load aggregate, selected rows by report, weekly sum
@@ -60,3 +62,12 @@ def test_drift_and_late_loads_need_no_join(no_auto_broadcast):
     assert "Join" not in late
     # copies combined per (report, load time), versions paired per report, changes summed per week pair
     assert [e.split("(")[1].split("#")[0] for e in _exchanges(late)] == ["load_week", "report_id", "report_id"]
+
+
+def test_small_selections_shuffle_only_their_reports(no_auto_broadcast):
+    plan = _plan(weekly.point_lookup(no_auto_broadcast, data_dir("sf0.001")))
+    # the ids of the selected reports filter the feed before the latest load time is grouped
+    grouped, below = plan.split("partial_max(loaded_at", 1)
+    assert "Exchange hashpartitioning(report_id" in grouped
+    following = re.search(r"BroadcastHashJoin|Exchange", below)
+    assert following.group() == "BroadcastHashJoin" and "LeftSemi" in below

@@ -131,7 +131,7 @@ def test_merge_is_idempotent_and_order_free(spark, feed_df, scratch):
 def test_stream_resumes_exactly_once(spark, feed_df, scratch):
     source = _folder(scratch, "landing")
     state = _folder(scratch, "stream")
-    sink, checkpoint = os.path.join(state, "changes"), os.path.join(state, "checkpoint")
+    sink, checkpoint = os.path.join(state, "reports"), os.path.join(state, "checkpoint")
     parts = [feed_df.filter(F.col("loaded_at") < t(3)), feed_df.filter(F.col("loaded_at").between(t(3), t(5, 23))),
              feed_df.filter(F.col("loaded_at") >= t(6))]
     parts[0].coalesce(1).write.parquet(os.path.join(source, "load=1"))
