@@ -4,7 +4,6 @@ rebuilding and the legacy ';' export."""
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from seasonflow.functions.scalars import name_key, words
 from seasonflow.functions.weeks import build_yearweek
 from seasonflow.operators.params import param_lists, scalar_params
 from seasonflow.plans.common import table
-from seasonflow.session import publish_target, published_table, work_dir
+from seasonflow.session import new_publication
 from seasonflow.sources.delimited import (
     classify_legacy_lines,
     parse_legacy_lines,
@@ -69,7 +68,7 @@ CSV_ROUNDTRIP_SQL = "SELECT product_id, product_name, productgroup FROM product_
 
 def csv_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the product catalog as CSV with a header and read it back unchanged."""
-    target = folder or publish_target(spark, "csv_roundtrip") or os.path.join(work_dir(spark, "csv"), "product_master")
+    target = folder or new_publication(spark, "csv_roundtrip")
     write_csv(table(spark, data_dir, "product_master"), target)
     return read_csv(spark, target, schema=SCHEMAS["product_master"])
 
@@ -80,9 +79,7 @@ CSV_SEMICOLON_SQL = "SELECT param_category, param_name, param_value, use_yn FROM
 def csv_semicolon(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the parameter table as the ';'-separated parameter file with a header,
     and load that file back with the declared column types."""
-    target = folder or publish_target(spark, "csv_semicolon") or os.path.join(
-        work_dir(spark, "csv"), "batch_params"
-    )
+    target = folder or new_publication(spark, "csv_semicolon")
     write_csv(table(spark, data_dir, "batch_params"), target, sep=";")
     return read_csv(spark, target, schema=SCHEMAS["batch_params"], sep=";")
 
@@ -93,7 +90,7 @@ TEXT_LINES_SQL = "SELECT line AS value FROM legacy_lines"
 def text_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the legacy export lines as a plain text file and load it back, one row
     (value) per line, blank lines included."""
-    target = folder or publish_target(spark, "text_lines") or os.path.join(work_dir(spark, "text"), "legacy")
+    target = folder or new_publication(spark, "text_lines")
     table(spark, data_dir, "legacy_lines").select("line").write.mode("overwrite").text(target)
     return read_lines(spark, target)
 
@@ -175,7 +172,7 @@ def legacy_lines_load(spark: SparkSession, data_dir: str, target: str | None = N
     with their reason; blank, comment and header lines are skipped.  Returns the
     typed rows as written.
     """
-    target = target or published_table(spark, "legacy_lines_load")
+    target = target or new_publication(spark, "legacy_lines_load")
     tagged = classify_legacy_lines(table(spark, data_dir, "legacy_lines")).filter(F.col("kind") != "skip")
     is_data = F.col("kind") == "data"
     out = tagged.select(

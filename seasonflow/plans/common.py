@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seasonflow.operators.netting import RowSelection, net_weekly
 from seasonflow.sources.tables import read_table
@@ -31,7 +32,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 NET_TABLE_CONF = "spark.seasonflow.netWeeklyTable"
-NET_SCHEMA = "regionid string, product string, yearweek string, volume double, n_reports bigint"
+NET_SCHEMA = "regionid string, product string, yearweek string, volume double, n_reports bigint, source string"
 
 
 def publish_net_weekly(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
@@ -43,7 +44,7 @@ def publish_net_weekly(spark: SparkSession, data_dir: str, target: str) -> DataF
     ``spark.seasonflow.netWeeklyTable`` at ``target`` and the series jobs read it
     instead of netting the raw feed again.
     """
-    net = net_weekly(table(spark, data_dir, "weekly_sellout"))
+    net = net_weekly(table(spark, data_dir, "weekly_sellout")).withColumn("source", F.lit(data_dir))
     clustered = net.repartition("regionid", "product").sortWithinPartitions("regionid", "product", "yearweek")
     clustered.write.mode("overwrite").parquet(target)
     return spark.read.schema(NET_SCHEMA).parquet(target)
@@ -54,12 +55,13 @@ def net_volumes(spark: SparkSession, data_dir: str, where: RowSelection | None =
     only the weeks whose latest report versions meet that row condition.
 
     When ``spark.seasonflow.netWeeklyTable`` names a table written by
-    ``publish_net_weekly``, it is read instead of netting the feed of ``data_dir``,
-    and ``where`` becomes a filter on it.
+    ``publish_net_weekly`` from the same ``data_dir``, it is read instead of netting the
+    feed, and ``where`` becomes a filter on it.
     """
     published = spark.conf.get(NET_TABLE_CONF, None)
-    if published:
-        rows = spark.read.schema(NET_SCHEMA).parquet(published)
+    rows = spark.read.schema(NET_SCHEMA).parquet(published) if published else None
+    first = rows.select("source").first() if published else None
+    if first and first.source == data_dir:
         if where is not None:
             rows = rows.filter(where) if isinstance(where, Column) else where(rows)
         return rows.select("regionid", "product", "yearweek", "volume")

@@ -23,7 +23,7 @@ from seasonflow.functions.weeks import (
 )
 from seasonflow.operators.merge import merge_latest, read_merged
 from seasonflow.plans.common import table
-from seasonflow.session import publish_target, published_table, work_dir
+from seasonflow.session import publish_target, new_publication, work_dir
 from seasonflow.sources.tables import SCHEMAS, table_path
 
 log = logging.getLogger(__name__)
@@ -320,7 +320,7 @@ def read_ingested(spark: SparkSession, target: str, status: str = "clean") -> Da
 def sellout_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The clean typed feed as published: valid rows with year and week; invalid
     rows are quarantined with a reason and the counts are reported."""
-    target = target or published_table(spark, "sellout_ingest")
+    target = target or new_publication(spark, "sellout_ingest")
     ingest_sellout(spark, table_path(data_dir, "weekly_sellout"), target)
     return read_ingested(spark, target)
 

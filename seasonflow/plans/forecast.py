@@ -8,6 +8,7 @@ training rows, and scoring is a plain projection over the feature rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from seasonflow.functions.scalars import flag_code
 from seasonflow.plans.common import table
-from seasonflow.session import published_table
+from seasonflow.session import new_publication
 from seasonflow.sources.sinks import publish_and_read
 
 WINDOW = ("201501", "201652")
@@ -127,13 +128,21 @@ def apply_model(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def train_rows(rows: DataFrame) -> DataFrame:
-    return rows.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+def fit_all(kinds: Sequence[str], rows: DataFrame) -> list[PipelineModel]:
+    """Models of several kinds fitted on the train rows, which are cached meanwhile."""
+    train = rows.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    # the fits are independent Spark jobs over the same cached rows: submitted
+    # together, they share the executors instead of waiting for one another
+    try:
+        with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+            return list(pool.map(lambda kind: fit(kind, train), kinds))
+    finally:
+        train.unpersist()
 
 
 def predict(kind: str, rows: DataFrame) -> DataFrame:
     """Fit ``kind`` on the train rows and predict every row."""
-    return apply_model(fit(kind, train_rows(rows)), rows)
+    return apply_model(fit_all([kind], rows)[0], rows)
 
 
 def _forecast(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -157,11 +166,11 @@ def forecast_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast(spark, data_dir, "forest")
 
 
-def errors(predictions: DataFrame) -> DataFrame:
-    """n, root mean squared error and mean absolute error of test rows."""
+def errors(predictions: DataFrame, *keys: str) -> DataFrame:
+    """n, root mean squared error and mean absolute error of test rows, per ``keys`` if given."""
     test = predictions.filter(F.col("split") == "test")
     diff = F.col("qty") - F.col("prediction")
-    return test.agg(
+    return test.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(diff * diff)).alias("rmse"), F.avg(F.abs(diff)).alias("mae")
     )
 
@@ -173,20 +182,14 @@ def rmse_mae(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-week RMSE and MAE of the tree, linear and forest forecasts."""
-    rows = model_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    train = train_rows(rows)
+    rows = model_rows(spark, data_dir)
     kinds = ("tree", "linear", "forest")
-    # the fits are independent Spark jobs over the same cached rows: submitted
-    # together, they share the executors instead of waiting for one another
-    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
-        models = list(pool.map(lambda kind: fit(kind, train), kinds))
-    scores = [
-        errors(apply_model(model, rows)).select(F.lit(kind).alias("model"), "*") for kind, model in zip(kinds, models)
-    ]
-    out = scores[0]
-    for s in scores[1:]:
-        out = out.unionByName(s)
-    return out
+    test = rows.filter(F.col("split") == "test")
+    for kind, model in zip(kinds, fit_all(kinds, rows)):
+        test = model.transform(test).withColumnRenamed("prediction", kind).drop("features")
+    predictions = F.array(*[F.struct(F.lit(kind).alias("model"), F.col(kind).alias("prediction")) for kind in kinds])
+    long = test.select("split", "qty", F.inline(predictions))
+    return errors(long, "model")
 
 
 def actual_vs_prediction_long(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -197,4 +200,4 @@ def actual_vs_prediction_long(spark: SparkSession, data_dir: str, target: str |
         "productgroup", "product", "item", "yearweek",
         F.expr("stack(2, 'REAL-QTY', qty, 'PREDICTION-QTY', prediction) AS (measure, sales)"),
     ).select("measure", "productgroup", "product", "item", "yearweek", F.col("sales").cast("double"))
-    return publish_and_read(long, target or published_table(spark, "actual_vs_prediction_long"))
+    return publish_and_read(long, target or new_publication(spark, "actual_vs_prediction_long"))

@@ -21,7 +21,7 @@ from seasonflow.operators.joins import semi_join_values
 from seasonflow.operators.params import param_values, resolve_filter_params
 from seasonflow.operators.series import SERIES_KEYS
 from seasonflow.plans.common import net_volumes, table, with_net
-from seasonflow.session import published_table
+from seasonflow.session import new_publication
 from seasonflow.sources.sinks import Target, publish_and_read, publish_to_all
 
 PRODUCTS = ("PRODUCT1", "PRODUCT2")
@@ -50,7 +50,7 @@ def week_avg_ratio(spark: SparkSession, data_dir: str, first_year: int = 2015,
     rows = rows.withColumn("avg_qty", round_half_up(F.avg("volume").over(w)))
     ratio = F.when(F.col("avg_qty") == 0, F.lit(1.0)).otherwise(round_half_up(F.col("volume") / F.col("avg_qty"), 2))
     profile = rows.groupBy(*SERIES_KEYS, week_string("yearweek").alias("week")).agg(F.avg(ratio).alias("avg_ratio"))
-    return publish_and_read(profile, target or published_table(spark, "week_avg_ratio"))
+    return publish_and_read(profile, target or new_publication(spark, "week_avg_ratio"))
 
 
 WEEK_RATIO_SQL = with_net("""
@@ -83,7 +83,7 @@ def week_ratio_sql(spark: SparkSession, data_dir: str, first_year: int = 2015,
     profile = grouped.select(
         *SERIES_KEYS, "week", (half_away_integer_mean("_cents", "_n") / 100.0).alias("avg_ratio")
     )
-    return publish_and_read(profile, target or published_table(spark, "week_ratio_sql"))
+    return publish_and_read(profile, target or new_publication(spark, "week_ratio_sql"))
 
 
 FILTERED_SCALED_SQL = with_net(
@@ -109,7 +109,7 @@ def filtered_scaled(spark: SparkSession, data_dir: str, first_year: int = 2016,
         & F.col("product").isin(list(products))
     )
     rows = net_volumes(spark, data_dir, where=keep)
-    return publish_and_read(scaled_extract(rows), target or published_table(spark, "filtered_scaled"))
+    return publish_and_read(scaled_extract(rows), target or new_publication(spark, "filtered_scaled"))
 
 
 PARAM_FILTER_SQL = with_net("""
@@ -147,6 +147,5 @@ def param_filter(spark: SparkSession, data_dir: str, targets: Sequence[Target] |
     publish folder)."""
     extract = parameter_filtered_extract(spark, data_dir)
     if targets is None:
-        base = published_table(spark, "param_filter")
-        targets = [f"{base}_{i}" for i in (1, 2, 3)]
+        targets = [new_publication(spark, f"param_filter_{i}") for i in (1, 2, 3)]
     return publish_to_all(extract, targets)

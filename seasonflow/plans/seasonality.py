@@ -17,7 +17,7 @@ from seasonflow.functions.weeks import week_string
 from seasonflow.operators.joins import with_master
 from seasonflow.operators.series import SERIES_KEYS, moving_average_valid, seasonal_series
 from seasonflow.plans.common import net_volumes, table, with_net
-from seasonflow.session import published_table
+from seasonflow.session import new_publication
 from seasonflow.sources.sinks import publish_and_read
 
 SCOPE = 17
@@ -151,7 +151,7 @@ def seasonality17(spark: SparkSession, data_dir: str, target: str | None = None)
     """Weekly seasonality profile from the centred 17-week moving average of capped
     sell-out, per region, product and week of year; published, replacing the previous table."""
     profile = seasonality_profile(ma17_series(spark, data_dir))
-    return publish_and_read(profile, target or published_table(spark, "seasonality17"))
+    return publish_and_read(profile, target or new_publication(spark, "seasonality17"))
 
 
 def profile_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +244,7 @@ def seasonality_refined(spark: SparkSession, data_dir: str, target: str | None =
     profile = series.groupBy(*SERIES_KEYS, week_string("yearweek").alias("week")).agg(
         *[round_half_away(F.avg(src), 6).alias(name) for name, src in measures.items()]
     )
-    return publish_and_read(profile, target or published_table(spark, "seasonality_refined"))
+    return publish_and_read(profile, target or new_publication(spark, "seasonality_refined"))
 
 
 MA_VALID_ONLY_SQL = with_net(

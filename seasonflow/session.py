@@ -15,7 +15,9 @@ unset shared folder, because every task then runs on the same machine.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import time
 import uuid
 
 from pyspark import StorageLevel
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.seasonflow.workDir"
 PUBLISH_DIR_CONF = "spark.seasonflow.publishDir"
+RUN = re.compile(r"run-[0-9]{20}-[0-9a-f]{32}")
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -86,7 +89,7 @@ def publish_root(spark: SparkSession) -> str:
     ``spark.seasonflow.publishDir`` when set (the place to look for published
     tables across applications); else ``published`` under the shared work folder
     or the application's checkpoint folder; on a local master with neither, one
-    private folder per process.  Either way a job run twice replaces its table.
+    private folder per process.
     """
     global _local_publish_root
     base = _conf(spark, PUBLISH_DIR_CONF)
@@ -105,9 +108,26 @@ def publish_root(spark: SparkSession) -> str:
     return _local_publish_root
 
 
+def new_publication(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one run's result table ``name``.
+
+    The table replaces the previous one once it is written in full: until then, and after a
+    failed write, ``published_table`` still names the old one.  Old runs stay readable.
+    """
+    return os.path.join(publish_root(spark), name, f"run-{time.time_ns():020d}-{uuid.uuid4().hex}")
+
+
 def published_table(spark: SparkSession, name: str) -> str:
-    """Where a job publishes its result table ``name`` (replacing the previous one)."""
-    return os.path.join(publish_root(spark), name)
+    """Folder of the latest complete result table ``name``."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path
+    base = path(os.path.join(publish_root(spark), name))
+    files = base.getFileSystem(sc._jsc.hadoopConfiguration())
+    runs = [s.getPath() for s in files.listStatus(base)] if files.exists(base) else []
+    complete = [r.toString() for r in runs if RUN.fullmatch(r.getName()) and files.exists(path(r, "_SUCCESS"))]
+    if not complete:
+        raise FileNotFoundError(f"no complete table {name} under {publish_root(spark)}")
+    return max(complete)
 
 
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:

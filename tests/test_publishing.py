@@ -69,7 +69,7 @@ def test_jobs_publish_by_default(spark):
     assert_same_rows(spark.read.parquet(published_table(spark, "week_avg_ratio")).toPandas(), out)
     extract = ratios.param_filter(spark, data_dir("odd")).toPandas()
     for i in (1, 2, 3):
-        written = spark.read.parquet(f"{published_table(spark, 'param_filter')}_{i}").toPandas()
+        written = spark.read.parquet(published_table(spark, f"param_filter_{i}")).toPandas()
         assert_same_rows(written, extract)
 
 
@@ -120,3 +120,45 @@ def test_jobs_read_a_published_net_table(spark, scratch):
         assert "Exchange" not in plan and "In(product, [PRODUCT1,PRODUCT2])" in plan
     finally:
         spark.conf.unset(NET_TABLE_CONF)
+
+
+def test_results_of_two_folders_stay_readable(spark):
+    small = seasonality.seasonality17(spark, data_dir("odd"))
+    expected = small.toPandas()
+    other = seasonality.seasonality17(spark, data_dir("sf0.001"))
+    assert other.count() > 0
+    assert_same_rows(small.toPandas(), expected)
+
+
+def test_failed_write_leaves_the_old_table(spark):
+    from pyspark.sql import functions as F
+    from seasonflow.session import new_publication, published_table
+    from seasonflow.sources.sinks import publish_and_read
+
+    name = f"table-{uuid.uuid4().hex}"
+    publish_and_read(spark.range(3), new_publication(spark, name))
+    with pytest.raises(Exception, match="made to fail"):
+        publish_and_read(spark.range(5).select(F.raise_error(F.lit("made to fail"))), new_publication(spark, name))
+    assert spark.read.parquet(published_table(spark, name)).count() == 3
+
+
+def test_append_keeps_the_rows_already_published(spark, scratch):
+    from seasonflow.sources.sinks import publish
+
+    target = _folder(scratch, "appended")
+    publish(spark.range(3), target, mode="append")
+    publish(spark.range(3, 5), target, mode="append")
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_net_table_of_another_folder_is_not_used(spark, scratch):
+    from seasonflow.plans.common import NET_TABLE_CONF, net_volumes, publish_net_weekly
+
+    expected = net_volumes(spark, data_dir("sf0.001")).toPandas()
+    target = _folder(scratch, "net")
+    publish_net_weekly(spark, data_dir("odd"), target)
+    spark.conf.set(NET_TABLE_CONF, target)
+    try:
+        assert_same_rows(net_volumes(spark, data_dir("sf0.001")).toPandas(), expected)
+    finally:
+        spark.conf.unset(NET_TABLE_CONF)
