@@ -20,9 +20,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonflow.plans import catalog, channel, extracts, feed, forecast, prices, ratios, seasonality, stream, weekly
+from seasonflow.plans import (
+    catalog, channel, extracts, feed, forecast, outlook, prices, ratios, reports, seasonality, stream, weekly,
+)
 
-MODULES = (weekly, seasonality, ratios, channel, feed, catalog, extracts, forecast, prices, stream)
+MODULES = (weekly, seasonality, ratios, channel, feed, catalog, extracts, forecast, outlook, prices, reports, stream)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
