@@ -72,15 +72,16 @@ def semi_join_values(facts: DataFrame, values: DataFrame, fact_col: str, value_c
 
 
 def with_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str = "n",
-                      hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                      hot_rows: int = HOT_GROUP_ROWS, total: int | None = None) -> DataFrame:
     """Rows with the values that ``groups`` holds for their group (inner join).
 
     ``groups`` has one row per group, with its number of rows in ``size``.  A shuffle by
     ``keys`` would put a group into one task, so groups above ``hot_rows`` rows get their
-    values by broadcast and their rows stay in the tasks that read them.
+    values by broadcast and their rows stay in the tasks that read them.  ``total`` is the sum
+    of ``size`` when the caller knows it; else the rows are counted.
     """
     keys = list(keys)
-    total = rows.count()
+    total = rows.count() if total is None else total
     if total <= hot_rows:
         return rows.join(groups, keys)
     groups = stage(groups, "group-values")

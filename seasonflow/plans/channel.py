@@ -172,10 +172,10 @@ def capped_forecast_input(rows: DataFrame, minimum: int = MIN_ROWS, k: float = 1
     ).drop("_q")
     # the per-group table is written once: the planning week and the join both read it
     per_group = stage(per_group, "iqr-groups")
-    last_week = per_group.agg(F.max("last_week")).first()[0]
+    last_week, total = per_group.agg(F.max("last_week"), F.coalesce(F.sum("n"), F.lit(0))).first()
     latest = stats.latest_k_mean(rows.select(*KEYS, "yearweek", "qty"), KEYS, "qty", "yearweek", 4)
     groups = per_group.join(latest, KEYS)
-    out = with_group_values(rows.select(*KEYS, "yearweek", "qty"), groups, KEYS, hot_rows=hot_rows)
+    out = with_group_values(rows.select(*KEYS, "yearweek", "qty"), groups, KEYS, hot_rows=hot_rows, total=total)
     return out.select(
         *KEYS, "yearweek",
         F.least(F.col("qty"), F.col("upper")).alias("qty"),
