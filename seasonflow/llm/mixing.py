@@ -181,22 +181,26 @@ def plan_mix(docs: DataFrame, weights: Callable[[list], dict] = cycling_weights,
     return selection, sources
 
 
-def _with_keys(docs: DataFrame, seed: int) -> DataFrame:
+def _with_keys(docs: DataFrame, seed: int, *columns: Column) -> DataFrame:
+    """Size, membership pattern, size class and bucket of each document, beside ``columns``."""
     members = F.array_sort(F.array_distinct("sources"))
     return docs.select(
-        "*", members.alias("members"), F.to_json(members).alias("pattern"),
+        *columns, "size", members.alias("members"), F.to_json(members).alias("pattern"),
         F.when(F.col("size") > 0, F.floor(F.log2("size"))).cast("int").alias("size_class"),
         F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BUCKETS)).cast("int").alias("bucket"),
     )
 
 
 def copies_per_document(docs: DataFrame, selection: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``copies``, how often the mix uses a document, to the rows of ``docs``."""
-    keyed = _with_keys(docs, seed)
+    """Add ``copies``, how often the mix uses a document, to the rows of ``docs``.
+
+    A column of that name is replaced; all others keep their values.
+    """
+    keyed = _with_keys(docs, seed, F.struct(*[c for c in docs.columns if c != "copies"]).alias("document"))
     # a row per membership pattern and size class: as many as the source catalog allows
     chosen = keyed.join(selection, ["pattern", "size_class"], "left")
     copies = F.coalesce(F.col("repeats") + (F.col("bucket") < F.col("limit")).cast("long"), F.lit(1))
-    return chosen.withColumn("copies", copies).select(*docs.columns, "copies")
+    return chosen.withColumn("copies", copies).select("document.*", "copies")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

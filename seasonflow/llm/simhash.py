@@ -237,8 +237,8 @@ def _shard_links(max_bits: int):
 def fingerprint_groups(prints: DataFrame, max_bits: int = MAX_BITS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``component_id`` to (doc_id, fingerprint): the smallest doc_id reachable by links.
 
-    Rows without a doc_id keep their fingerprint; they link others but are never the smallest,
-    and a group in which no row has an id has none either.
+    Rows without a doc_id link nothing themselves; they belong to the group of the documents with
+    the same fingerprint, or to none.
     """
     classes = write_once(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "fingerprint-classes")
     shards = classes.where("doc_id IS NOT NULL").withColumn(
