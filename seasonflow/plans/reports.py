@@ -17,7 +17,7 @@ MAX_VOLUME = 700000.0
 TARGET_ATTAINMENT_SQL = """
 SELECT year, salesid, productgroup, count(*) AS n, sum(qty) AS qty, sum(target) AS target,
   CASE WHEN sum(target) <> 0 THEN sum(qty) / sum(target) END AS attainment
-FROM (SELECT DISTINCT * REPLACE (substr(yearweek, 1, 4) AS year), yearweek AS w FROM channel_sellout) t
+FROM (SELECT substr(yearweek, 1, 4) AS year, salesid, productgroup, qty, target FROM (SELECT DISTINCT * FROM channel_sellout) r) t
 WHERE qty IS NOT NULL AND target IS NOT NULL
 GROUP BY GROUPING SETS ((year, salesid, productgroup), (year, salesid), (year))
 """
