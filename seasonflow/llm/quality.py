@@ -8,7 +8,8 @@ every worker.  A document is scored whole: its perplexity, and that of its least
 of about 200 bytes, so that junk inside a long document is not averaged away.
 
 A document is kept when its worst passage is no worse than almost all worst passages of trusted
-documents in its language, taken from trusted documents that the model has not learned from.
+documents in its language, taken from all trusted documents that the model has not learned from.
+Each language has its own share of the documents to learn from, so a rare one is not crowded out.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonflow.llm.staging import write_once
 from seasonflow.sources.tables import read_table
 
 ORDER = 4
 PASSAGE_BYTES = 200
-MAX_TRUSTED_DOCS = 20_000
+MAX_TRUSTED_DOCS = 20_000  # of a language, to count n-grams
 QUANTILE = 0.99
 ALLOWANCE = 0.25
 MIN_LANGUAGE_DOCS = 50
@@ -144,28 +146,37 @@ def train(docs: DataFrame, trusted: DataFrame, max_docs: int = MAX_TRUSTED_DOCS,
           allowance: float = ALLOWANCE) -> tuple[QualityModel, dict[str | None, float]]:
     """Model and thresholds by language, from ``docs`` whose doc_id is in ``trusted``.
 
-    Uses at most ``max_docs`` trusted documents, picked by a hash of their id: half to count n-grams,
-    half to set thresholds.  A threshold lies ``allowance`` above the ``quantile`` of the worst passages'
-    log perplexity.  The entry for null is over all languages and serves those with few documents.
+    Of each language, half of the trusted documents but about ``max_docs`` at most, picked by a hash of
+    their id, count n-grams; all others set thresholds.  A threshold lies ``allowance`` above the
+    ``quantile`` of the worst passages' log perplexity.  The entry for null is over all languages and
+    serves those with few documents.
     """
     spark = docs.sparkSession
-    picked = trusted.select(F.col("doc_id").cast("long").alias("_id")).where("_id IS NOT NULL").distinct()
-    picked = picked.orderBy(F.xxhash64("_id"), "_id").limit(max_docs)
-    sample = docs.select("doc_id", "lang", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).where("text IS NOT NULL")  # max_docs ids
-    learns = F.xxhash64("_id", F.lit(1)) % 2 == 0
+    ids = trusted.select(F.col("doc_id").cast("long").alias("_id")).where("_id IS NOT NULL").distinct()
+    known = write_once(
+        docs.where("text IS NOT NULL").select("doc_id", "lang").join(ids, F.col("doc_id") == F.col("_id"))
+        .groupBy("_id").agg(F.min("lang").alias("_lang")), "trusted-languages",
+    )
+    shares = known.groupBy(F.col("_lang").alias("_of")).agg(F.least(F.lit(0.5), max_docs / F.count(F.lit(1))).alias("_share"))
+    learns = F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(1 << 30)) < F.col("_share") * (1 << 30)
+    known = known.join(F.broadcast(shares), F.col("_lang").eqNullSafe(F.col("_of"))).select("_id", learns.alias("_learns"))  # one row per language
+    learned = F.broadcast(known.where("_learns"))  # about max_docs ids per language
     counted = (
-        sample.where(learns).select(F.col("text").cast("binary")).mapInArrow(_count_grams, "gram int, count long")
+        docs.join(learned, F.col("doc_id") == F.col("_id")).where("text IS NOT NULL")
+        .select(F.col("text").cast("binary")).mapInArrow(_count_grams, "gram int, count long")
         .groupBy("gram").agg(F.sum("count").alias("count")).toPandas()
     )
     counts = np.zeros(ALPHABET ** ORDER, dtype=np.int64)
     counts[counted["gram"].to_numpy(dtype=np.int64)] = counted["count"].to_numpy(dtype=np.int64)
     table = kneser_ney(counts)
     model = QualityModel(spark, table, -float(counts @ table.astype(np.float64)) / max(1, counts.sum()))
-    worst = sample.where(~learns).select("lang", model.scores(F.col("text"))["worst_passage"].alias("worst"))
-    at = F.expr(f"percentile(ln(worst), {quantile})") + allowance
-    rows = worst.where("worst IS NOT NULL").rollup("lang").agg(
-        F.grouping("lang").alias("all"), at.alias("limit"), F.count(F.lit(1)).alias("docs")
-    ).collect()  # at most one row per trusted document
+    # scored where the texts lie, so that only numbers meet the trusted ids
+    worst = docs.select("doc_id", "lang", F.round(F.ln(model.scores(F.col("text"))["worst_passage"]), 4).alias("worst"))
+    worst = worst.join(known.where("NOT _learns"), F.col("doc_id") == F.col("_id")).where("worst IS NOT NULL")
+    at = F.expr(f"percentile(worst, {quantile}, docs)") + allowance
+    rows = worst.groupBy("lang", "worst").agg(F.count(F.lit(1)).alias("docs")).rollup("lang").agg(
+        F.grouping("lang").alias("all"), at.alias("limit"), F.sum("docs").alias("docs")
+    ).collect()  # one row per language
     limits = {r["lang"]: float(np.exp(r["limit"])) for r in rows if not r["all"] and r["docs"] >= MIN_LANGUAGE_DOCS}
     general = [float(np.exp(r["limit"])) for r in rows if r["all"] and r["limit"] is not None]
     limits[None] = general[0] if general else float("inf")

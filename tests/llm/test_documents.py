@@ -169,6 +169,20 @@ def test_quality_separates_junk_in_held_out_documents(spark):
     assert not any(r.keep for r in judged if r.doc_id >= 400)
 
 
+def test_quality_gives_a_rare_language_its_own_threshold(spark):
+    """Made-up texts: 150 in a rare language among 3000 others, many more than the model counts."""
+    random.seed(7)
+    words = {"en": ["river", "stone", "wind", "garden", "little"], "xx": ["zqxu", "wvyk", "jjqo", "kxzw", "qqvy"]}
+    langs = ["en"] * 3000 + ["xx"] * 150
+    table = spark.createDataFrame(
+        [(i, " ".join(random.choices(words[lang], k=60)), lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string"
+    )
+    model, limits = quality.train(table, table.select("doc_id"), max_docs=200)
+    assert set(limits) == {"en", "xx", None}
+    kept = quality.judge(table, model, limits).where("keep").groupBy("lang").count().collect()
+    assert all(n >= 0.98 * langs.count(lang) for lang, n in kept) and len(kept) == 2
+
+
 def test_empty_tables(nothing, spark):
     assert simhash.keep_one_per_group(nothing).count() == 0
     assert mixing.mixed_documents(nothing).count() == 0
