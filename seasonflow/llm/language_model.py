@@ -90,7 +90,7 @@ def unpack(data: bytes, dtype) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, n).T).view(dtype).ravel()
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_tokens: int) -> Iterator[pa.RecordBatch]:
     """Texts as chunks of word numbers; ``words`` holds a chunk's distinct hashes in ascending order."""
     number = TaskContext.get().partitionId() << 32
     docs, held, parts, tokens = [], [], [], 0
@@ -107,7 +107,6 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "words": pa.array([pack(words)]), "tokens": pa.array([pack(index.astype(np.int32))]),
             "trained": pa.array([int(trained.sum())]),
             "common": pa.array([words[common].view(np.int64)], pa.list_(pa.int64())),
-            "common_counts": pa.array([counts[common]], pa.list_(pa.int64())),
         }
         return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
@@ -118,7 +117,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held.append(bool(out.as_py()))
             parts.append(words)
             tokens += len(words)
-            if tokens >= CHUNK_TOKENS:
+            if tokens >= chunk_tokens:
                 yield chunk()
                 number += 1
                 docs, held, parts, tokens = [], [], [], 0
@@ -127,7 +126,29 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 CHUNK_SCHEMA = ("chunk long, docs array<long>, held_out array<boolean>, sizes binary, words binary, tokens binary, "
-                "trained long, common array<long>, common_counts array<long>")
+                "trained long, common array<long>")
+
+
+def frequent_words(chunks: DataFrame, trained: int) -> np.ndarray:
+    """Hashes of the words with at least CONTEXT_SHARE of all training tokens, in ascending order.
+
+    Such a word reaches that share in some chunk, so only words that do are counted, in every chunk.
+    """
+    reported = chunks.select(F.explode("common").alias("word")).distinct().collect()  # a few words per chunk
+    candidates = np.sort(np.array([r["word"] for r in reported], dtype=np.int64).view(np.uint64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words = unpack(row["words"], np.uint64)
+                kept = np.repeat(~np.array(row["held_out"], dtype=bool), unpack(row["sizes"], np.int32))
+                counts = np.bincount(unpack(row["tokens"], np.int32)[kept], minlength=len(words))
+                asked = np.isin(words, candidates, assume_unique=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words[asked].view(np.int64)), pa.array(counts[asked])], ["word", "n"])
+
+    counted = chunks.select("held_out", "sizes", "words", "tokens").mapInArrow(count, "word long, n long")
+    found = counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= CONTEXT_SHARE * trained).collect()
+    return np.sort(np.array([r["word"] for r in found], dtype=np.int64).view(np.uint64))  # at most 1 / CONTEXT_SHARE
 
 
 class ChunkPairs:
@@ -331,7 +352,7 @@ def _score(contexts: np.ndarray, buckets: int, totals: np.ndarray, trained: int)
     return run
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text, held_out), learning from those not held out.
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens that occur in training
@@ -340,15 +361,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     chunks = write_once(
         docs.select(F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)), F.col("text").cast("string").cast("binary"))
-        .mapInArrow(_chunks, CHUNK_SCHEMA), "word-chunks",
+        .mapInArrow(lambda batches: _chunks(batches, chunk_tokens), CHUNK_SCHEMA), "word-chunks",
     )
     trained = chunks.agg(F.coalesce(F.sum("trained"), F.lit(0))).first()[0]
-    frequent = (
-        chunks.select(F.explode(F.arrays_zip("common", "common_counts")).alias("c")).groupBy("c.common")
-        .agg(F.sum("c.common_counts").alias("n")).where(F.col("n") >= CONTEXT_SHARE * trained).collect()
-    )  # at most 1 / CONTEXT_SHARE rows
-    contexts = np.sort(np.array([r["common"] for r in frequent], dtype=np.int64).view(np.uint64))
-    buckets = max(1, -(-trained // CHUNK_TOKENS))
+    contexts = frequent_words(chunks, trained)
+    buckets = max(1, -(-trained // chunk_tokens))
     texts = chunks.select("chunk", "docs", "held_out", "sizes", "words", "tokens")
     asked = texts.mapInArrow(
         _ask(contexts, buckets), "bucket long, chunk long, words binary, counts binary, pair_words binary, "

@@ -158,6 +158,19 @@ def test_language_model_counts_and_beats_word_frequencies(docs):
         assert r.score < 0
 
 
+def test_frequent_words_do_not_depend_on_the_chunks(spark):
+    """A made-up word just frequent enough overall, but in one of two texts too rare to stand out."""
+    random.seed(5)
+    texts = [[f"w{random.randrange(300)}" for _ in range(3999)] for _ in range(5)]
+    texts[0][:9], texts[1][0] = ["seldom"] * 9, "seldom"
+    table = spark.createDataFrame([(i, False, " ".join(t).encode()) for i, t in enumerate(texts)], "doc_id long, held_out boolean, text binary")
+    found = []
+    for size in (4_000, 1_000_000):
+        chunks = table.coalesce(1).mapInArrow(lambda batches, n=size: language_model._chunks(batches, n), language_model.CHUNK_SCHEMA)
+        found.append(set(language_model.frequent_words(chunks, 20_000).tolist()))
+    assert found[0] == found[1] and language_model.word_hashes(b"seldom")[0] in found[0]
+
+
 def test_quality_separates_junk_in_held_out_documents(spark):
     random.seed(6)
     words = ["river", "stone", "wind", "garden", "little", "morning", "under", "bridge", "walks", "slowly"]
