@@ -10,9 +10,10 @@ context mixes its seated share there with its probability in the parent.
 
 How it runs: texts become chunks of about two million word numbers, written once.  Each chunk
 asks for the statistics of its distinct words and (context, word) pairs; the questions go to
-buckets of words, so all counts of a word meet in one place, a bucket seats its words (tables
-of different words only interact through totals, which a hash sample of the words estimates
-well) and answers every chunk.  What moves grows with the distinct words of the chunks, not
+buckets of words, so all counts of a word meet in one place.  Tables of different words only
+interact through totals: every bucket seats its words for some sweeps, then the totals are summed
+over all buckets and handed to each for the next sweeps.  At the end a bucket answers every chunk.
+What moves grows with the distinct words of the chunks, not
 with their tokens, and the totals that every task needs have one entry per context.
 """
 
@@ -33,7 +34,7 @@ CHUNK_TOKENS = 2_000_000
 CONTEXT_SHARE = 0.0005  # of all tokens, so there are at most 2000 contexts
 DISCOUNT, CONCENTRATION = 0.8, 1.0  # of context restaurants
 PARENT_DISCOUNT, PARENT_CONCENTRATION = 0.7, 1.0
-SWEEPS, BURN_IN = 40, 20
+ROUNDS, SWEEPS = 4, 10  # sweeps between two sums of the totals; the second half of the rounds is averaged
 EXACT_CUSTOMERS = 200
 END_TOKEN = np.uint64(1)
 SLICE_BYTES = 1_000_000
@@ -232,6 +233,13 @@ class Seating:
             seated += group
         self.tables = np.minimum(np.maximum(np.round(tables), np.minimum(customers, 1)), customers)
 
+    @classmethod
+    def of(cls, tables: np.ndarray, discount: float) -> Seating:
+        """Go on from known table counts."""
+        seating = cls(np.zeros(0), np.zeros(0), discount)
+        seating.tables = tables
+        return seating
+
     def reseat(self, customers: np.ndarray, weight: np.ndarray, random: np.random.Generator) -> None:
         """One customer of every word leaves and sits down again; ``weight`` is that of a new table."""
         tables = np.clip(self.tables, np.minimum(customers, 1), customers)
@@ -246,74 +254,132 @@ class Seating:
         self.tables = tables
 
 
-def seat_words(counts: np.ndarray, pair_word: np.ndarray, pair_context: np.ndarray, pair_counts: np.ndarray,
-               contexts: int, buckets: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Average tables per pair, customers and tables per word in the parent restaurant.
+def _merge(rows: list[dict], contexts: int) -> tuple:
+    """All chunks' questions to a bucket as one: word and pair counts, and where each chunk's entries are."""
+    asked = [unpack(r["words"], np.uint64) for r in rows]
+    _, index = np.unique(np.concatenate(asked), return_inverse=True)
+    starts = np.cumsum([0, *map(len, asked)])
+    counts = np.bincount(index, weights=np.concatenate([unpack(r["counts"], np.int64) for r in rows]))
+    keys = np.concatenate([
+        index[start + unpack(r["pair_words"], np.int32)] * max(1, contexts) + unpack(r["pair_contexts"], np.int16)
+        for r, start in zip(rows, starts)
+    ])
+    pairs, pair_index = np.unique(keys, return_inverse=True)
+    pair_counts = np.bincount(
+        pair_index, weights=np.concatenate([unpack(r["pair_counts"], np.int64) for r in rows]), minlength=len(pairs)
+    )
+    return counts, pairs, pair_counts, index, starts, pair_index
 
-    Totals over all words are estimated from this bucket's, times the number of buckets.
-    """
-    random = np.random.default_rng(seed)
-    direct = counts - np.bincount(pair_word, weights=pair_counts, minlength=len(counts))
-    known = buckets * np.count_nonzero(counts) + 1
-    share = (counts + 1.0) / (buckets * counts.sum() + known)
-    # before anything is seated, half of a context's customers are taken to have tables
-    per_context = np.bincount(pair_context, weights=pair_counts, minlength=contexts) * buckets / 2
-    pairs = Seating(pair_counts.astype(float), (CONCENTRATION + DISCOUNT * per_context[pair_context]) * share[pair_word], DISCOUNT)
-    parent, total = None, np.zeros(3, dtype=object)
-    for sweep in range(SWEEPS):
-        customers = direct + np.bincount(pair_word, weights=pairs.tables, minlength=len(counts))
-        if parent is None:
-            parent = Seating(customers, np.full(len(counts), 0.5), PARENT_DISCOUNT)
-        fresh = (PARENT_CONCENTRATION + PARENT_DISCOUNT * parent.tables.sum() * buckets) / known
-        parent.reseat(customers, np.full(len(counts), fresh), random)
-        share = (customers - PARENT_DISCOUNT * parent.tables + fresh) / (PARENT_CONCENTRATION + customers.sum() * buckets)
-        if sweep >= BURN_IN:
-            total = total + np.array([pairs.tables, customers, parent.tables], dtype=object)
-        per_context = np.bincount(pair_context, weights=pairs.tables, minlength=contexts) * buckets
-        weight = (CONCENTRATION + DISCOUNT * per_context[pair_context]) * share[pair_word]
-        pairs.reseat(pair_counts.astype(float), weight, random)
-    return tuple(part / (SWEEPS - BURN_IN) for part in total)
-
-
-def _answer(contexts: int, buckets: int):
-    """Per bucket: seat its words, answer each chunk, and report totals (chunk -1)."""
+
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
+    for table in whole_groups(batches, ["bucket"], 1):
+        for bucket in np.unique(table["bucket"].to_numpy()).tolist():
+            yield bucket, table.filter(pa.array(table["bucket"].to_numpy() == bucket)).to_pylist()
+
+
+STATE = ["counts", "pairs", "pair_counts", "tables", "parent_tables", "sum_tables", "sum_customers", "sum_parent"]
+STATE_SCHEMA = "bucket long, " + ", ".join(f"{c} binary" for c in STATE) + ", totals array<double>, averages array<double>"
+
+
+def _state(bucket: int, contexts: int, values: list[np.ndarray]) -> pa.RecordBatch:
+    """A bucket's seating and its part of the totals: known words, tokens, customers and tables of the
+    parent, then customers and tables per context; ``averages`` has the same of the averaged rounds."""
+    counts, pairs, pair_counts, tables, parent_tables, *sums = values
+    context = pairs % max(1, contexts)
+
+    def totals(own: np.ndarray, customers: np.ndarray, parent: np.ndarray) -> list[float]:
+        return [np.count_nonzero(counts), counts.sum(), customers.sum(), parent.sum(),
+                *np.bincount(context, weights=pair_counts, minlength=contexts), *np.bincount(context, weights=own, minlength=contexts)]
+
+    customers = parent_customers(counts, pairs // max(1, contexts), pair_counts, tables)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([bucket]), *(pa.array([pack(v)], pa.binary()) for v in values),
+         pa.array([totals(tables, customers, parent_tables)], pa.list_(pa.float64())), pa.array([totals(*sums)], pa.list_(pa.float64()))],
+        ["bucket", *STATE, "totals", "averages"],
+    )
+
+
+def parent_customers(counts: np.ndarray, pair_word: np.ndarray, pair_counts: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """Per word: its tables in all contexts, and its tokens after words without a restaurant."""
+    return counts + np.bincount(pair_word, weights=tables - pair_counts, minlength=len(counts))
+
+
+def _open(contexts: int):
+    """Per bucket: its words and pairs, with nobody seated yet."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["chunk", "bucket", "counts", "shares", "pair_shares", "totals"]
-        types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.float64())]
-        for table in whole_groups(batches, ["bucket"], 1):
-            for bucket in np.unique(table["bucket"].to_numpy()).tolist():
-                rows = table.filter(pa.array(table["bucket"].to_numpy() == bucket)).to_pylist()
-                asked = [unpack(r["words"], np.uint64) for r in rows]
-                words, index = np.unique(np.concatenate(asked), return_inverse=True)
-                starts = np.cumsum([0, *map(len, asked)])
-                counts = np.bincount(index, weights=np.concatenate([unpack(r["counts"], np.int64) for r in rows]))
-                keys = np.concatenate([
-                    index[start + unpack(r["pair_words"], np.int32)] * max(1, contexts) + unpack(r["pair_contexts"], np.int16)
-                    for r, start in zip(rows, starts)
-                ])
-                pairs, pair_index = np.unique(keys, return_inverse=True)
-                pair_counts = np.bincount(
-                    pair_index, weights=np.concatenate([unpack(r["pair_counts"], np.int64) for r in rows]), minlength=len(pairs)
-                )
-                pair_word, pair_context = pairs // max(1, contexts), pairs % max(1, contexts)
-                tables, customers, parent_tables = seat_words(
-                    counts, pair_word, pair_context, pair_counts, contexts, buckets, bucket
+        for bucket, rows in _buckets(batches):
+            counts, pairs, pair_counts, *_ = _merge(rows, contexts)
+            words, links = np.zeros(len(counts)), np.zeros(len(pairs))
+            yield _state(bucket, contexts, [counts, pairs, pair_counts, links, words, links, words, words])
+
+    return run
+
+
+def _sweep(contexts: int, totals: np.ndarray, turn: int):
+    """Per bucket: SWEEPS sweeps; ``totals`` are those of all buckets before them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                counts, pairs, pair_counts, tables, parent_tables, *sums = (
+                    unpack(row[c], np.int64 if c == "pairs" else np.float64) for c in STATE
                 )
-                share = (customers - PARENT_DISCOUNT * parent_tables).astype(np.float32)
-                pair_share = (pair_counts - DISCOUNT * tables).astype(np.float32)
-                out, at = [], 0
-                for row, start, end in zip(rows, starts, starts[1:]):
-                    size = int.from_bytes(row["pair_words"][:8], "little")
-                    own = index[start:end]
-                    out.append((row["chunk"], bucket, pack(counts[own].astype(np.int64)), pack(share[own]),
-                                pack(pair_share[pair_index[at:at + size]]), None))
-                    at += size
-                totals = [np.count_nonzero(counts), customers.sum(), parent_tables.sum(),
-                          *np.bincount(pair_context, weights=pair_counts, minlength=contexts),
-                          *np.bincount(pair_context, weights=tables, minlength=contexts)]
-                out.append((-1, bucket, None, None, None, totals))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+                random = np.random.default_rng([row["bucket"], turn])
+                word, context = pairs // max(1, contexts), pairs % max(1, contexts)
+                known, tokens = totals[0] + 1, totals[1]
+                others = totals - np.array(row["totals"])  # what the other buckets have
+                if turn == 0:
+                    # before anything is seated, half of a context's customers are taken to have tables
+                    share, at_tables = (counts + 1.0) / (tokens + known), totals[4:4 + contexts] / 2
+                    seats = Seating(pair_counts, (CONCENTRATION + DISCOUNT * at_tables[context]) * share[word], DISCOUNT)
+                    customers = parent_customers(counts, word, pair_counts, seats.tables)
+                    parent = Seating(customers, np.full(len(counts), 0.5), PARENT_DISCOUNT)
+                else:
+                    seats, parent = Seating.of(tables, DISCOUNT), Seating.of(parent_tables, PARENT_DISCOUNT)
+                    for _ in range(SWEEPS):
+                        customers = parent_customers(counts, word, pair_counts, seats.tables)
+                        fresh = (PARENT_CONCENTRATION + PARENT_DISCOUNT * (others[3] + parent.tables.sum())) / known
+                        parent.reseat(customers, np.full(len(counts), fresh), random)
+                        share = (customers - PARENT_DISCOUNT * parent.tables + fresh) / (
+                            PARENT_CONCENTRATION + others[2] + customers.sum())
+                        if turn > ROUNDS // 2:
+                            weight = SWEEPS * (ROUNDS - ROUNDS // 2)
+                            sums = [a + b / weight for a, b in zip(sums, (seats.tables, customers, parent.tables))]
+                        at_tables = others[4 + contexts:] + np.bincount(context, weights=seats.tables, minlength=contexts)
+                        seats.reseat(pair_counts, (CONCENTRATION + DISCOUNT * at_tables[context]) * share[word], random)
+                yield _state(row["bucket"], contexts, [counts, pairs, pair_counts, seats.tables, parent.tables, *sums])
+
+    return run
+
+
+def _sum(state: DataFrame, column: str, contexts: int) -> np.ndarray:
+    """Totals over all buckets."""
+    totals = np.zeros(4 + 2 * contexts)
+    for r in state.select(F.posexplode(column)).groupBy("pos").agg(F.sum("col").alias("n")).collect():
+        totals[r["pos"]] = r["n"]
+    return totals
+
+
+def _answer(contexts: int):
+    """Per bucket: answer each chunk from the averaged seating, which is the row of chunk -1."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, (seated, *rows) in _buckets(batches):
+            counts, _, pair_counts, index, starts, pair_index = _merge(rows, contexts)
+            tables, customers, parent_tables = (unpack(seated[c], np.float64) for c in STATE[-3:])
+            share = (customers - PARENT_DISCOUNT * parent_tables).astype(np.float32)
+            pair_share = (pair_counts - DISCOUNT * tables).astype(np.float32)
+            out, at = [], 0
+            for row, start, end in zip(rows, starts, starts[1:]):
+                size = int.from_bytes(row["pair_words"][:8], "little")
+                own = index[start:end]
+                out.append((row["chunk"], bucket, pack(counts[own].astype(np.int64)), pack(share[own]),
+                            pack(pair_share[pair_index[at:at + size]])))
+                at += size
+            types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
+                                             ["chunk", "bucket", "counts", "shares", "pair_shares"])
 
     return run
 
@@ -322,8 +388,8 @@ def _score(contexts: np.ndarray, buckets: int, totals: np.ndarray, trained: int)
     """Scores of a chunk's texts from the answers of all buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, customers, tables = totals[:3]
-        at_context, context_tables = totals[3:3 + len(contexts)], totals[3 + len(contexts):]
+        known, _, customers, tables = totals[:4]
+        at_context, context_tables = totals[4:4 + len(contexts)], totals[4 + len(contexts):]
         for batch in batches:
             for row in batch.to_pylist():
                 words, sizes = unpack(row["words"], np.uint64), unpack(row["sizes"], np.int32)
@@ -371,17 +437,19 @@ def score_texts(docs: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
         _ask(contexts, buckets), "bucket long, chunk long, words binary, counts binary, pair_words binary, "
                                  "pair_contexts binary, pair_counts binary",
     )
-    answers = write_once(
-        asked.repartition("bucket").sortWithinPartitions("bucket", "chunk").mapInArrow(
-            _answer(len(contexts), buckets),
-            "chunk long, bucket int, counts binary, shares binary, pair_shares binary, totals array<double>",
-        ), "word-answers",
+    state = write_once(
+        asked.repartition("bucket").sortWithinPartitions("bucket", "chunk").mapInArrow(_open(len(contexts)), STATE_SCHEMA), "word-seats",
     )
-    summed = answers.where("chunk = -1").select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
-    totals = np.zeros(3 + 2 * len(contexts))
-    for r in summed:
-        totals[r["pos"]] = r["n"]
-    per_chunk = answers.where("chunk >= 0").groupBy("chunk").agg(
+    for turn in range(ROUNDS + 1):  # the first only seats everybody
+        totals = _sum(state, "totals", len(contexts))
+        state = write_once(state.mapInArrow(_sweep(len(contexts), totals, turn), STATE_SCHEMA), "word-seats")
+    totals = _sum(state, "averages", len(contexts))
+    seated = state.select("bucket", F.lit(-1).cast("long").alias("chunk"), *STATE[-3:])
+    answers = (
+        asked.unionByName(seated, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", "chunk")
+        .mapInArrow(_answer(len(contexts)), "chunk long, bucket int, counts binary, shares binary, pair_shares binary")
+    )
+    per_chunk = answers.groupBy("chunk").agg(
         F.collect_list(F.struct("bucket", "counts", "shares", "pair_shares")).alias("answers")  # of one chunk's words
     )
     return texts.join(per_chunk, "chunk").mapInArrow(

@@ -171,6 +171,18 @@ def test_frequent_words_do_not_depend_on_the_chunks(spark):
     assert found[0] == found[1] and language_model.word_hashes(b"seldom")[0] in found[0]
 
 
+def test_language_model_does_not_depend_on_the_number_of_buckets(spark):
+    """Made-up texts with one very frequent word, which makes its bucket unlike the others."""
+    random.seed(8)
+    words, weights = ["the", *(f"w{i}" for i in range(400))], [60, *(100 / (i + 5) for i in range(400))]
+    table = spark.createDataFrame(
+        [(i, " ".join(random.choices(words, weights, k=100)), i % 10 == 0) for i in range(300)], "doc_id long, text string, held_out boolean"
+    ).coalesce(1)
+    one, many = ({r.doc_id: r.score / r.n_tokens for r in language_model.score_texts(table, n).collect()} for n in (1_000_000, 1_500))
+    assert len(one) == len(many) == 300
+    assert abs(sum(one.values()) - sum(many.values())) / 300 < 0.001
+
+
 def test_quality_separates_junk_in_held_out_documents(spark):
     random.seed(6)
     words = ["river", "stone", "wind", "garden", "little", "morning", "under", "bridge", "walks", "slowly"]
