@@ -269,10 +269,16 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """Documents without their near-copies: of each group the row with the smallest doc_id.
+    """Documents without their near-copies: of each group one row with the smallest doc_id.
 
-    Rows without a doc_id cannot be named as copies and stay.
+    Rows are numbered, so repeated rows are copies of each other and different texts under one
+    doc_id are judged apart.  Rows without a doc_id cannot be named as copies and stay.
     """
-    prints = write_once(fingerprints(docs), "fingerprints")
-    copies = fingerprint_groups(prints).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
+    number = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    numbered = write_once(docs.withColumn("_row", number), "numbered-documents")  # the numbers must not change between reads
+    prints = write_once(fingerprints(numbered, "_row"), "fingerprints")
+    groups = fingerprint_groups(prints).where("doc_id IS NOT NULL").select(F.col("doc_id").alias("_row"), "component_id")
+    groups = write_once(groups.join(numbered.select("_row", F.col("doc_id").alias("_id")), "_row"), "numbered-groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("_id", "_row")).alias("first")).select("first._row")
+    copies = groups.join(first, "_row", "left_anti").select("_row")
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)

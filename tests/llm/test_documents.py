@@ -158,6 +158,15 @@ def test_language_model_counts_and_beats_word_frequencies(docs):
         assert r.score < 0
 
 
+def test_near_copies_with_repeated_ids(spark):
+    """Made-up rows: one row three times, and two texts under one id of which one is a copy."""
+    random.seed(3)
+    a, b, c = (" ".join(f"w{random.randrange(900)}" for _ in range(80)) for _ in range(3))
+    rows = [(1, a), (1, a), (1, a), (2, b), (3, b), (3, c)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, a), (2, b), (3, c)]
+
+
 def test_frequent_words_do_not_depend_on_the_chunks(spark):
     """A made-up word just frequent enough overall, but in one of two texts too rare to stand out."""
     random.seed(5)
