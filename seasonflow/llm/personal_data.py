@@ -243,14 +243,18 @@ def mask_spans(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
+def _count_of(kind: int, spans: Column) -> Column:
+    """How many spans are of this kind."""
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def document_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: strict spans counted by kind and digested, and all spans."""
     docs = read_table(spark, data_dir, "documents")
     found = write_once(docs.select("doc_id", candidates(F.col("text")).alias("candidates")), "candidates")
     models = train(found)
     base = F.filter("candidates", lambda s: s["strict"])
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(KINDS)]
+    counts = [_count_of(k, F.col("base")).alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.withColumn("base", base).select(
         "doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
         span_list(accepted(F.col("candidates"), models)).alias("spans"),
