@@ -13,6 +13,9 @@ out) and one job function of ``(spark, data_dir)`` that runs it over a whole tab
   vector_groups.py  near-copies among embeddings by shared nearest pivots
   neighbours.py     nearest neighbours along shifted space-filling curves
   chat.py           conversations rebuilt from event logs and rendered for training
+  token_counts.py   token counts of texts without building the tokens
+  runs.py           passages that repeat back to back within a text
+  repair.py         chats brought back into alternating turns with the fewest edits
 
 Python code that runs in Spark tasks travels by value, so workers need numpy and
 pyarrow but not this package on their path.
