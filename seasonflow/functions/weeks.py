@@ -62,6 +62,11 @@ def monday_of(yw: Column | str) -> Column:
     return F.when(is_six_digits(yw), iso_monday(year_part(yw), week_part(yw)))
 
 
+def utc_start(yw: Column | str) -> Column:
+    """00:00 UTC of the week's Monday, in any session time zone; null for codes that are not six digits."""
+    return F.timestamp_seconds(F.unix_date(monday_of(yw)).cast("bigint") * 86400)
+
+
 def format_week_of(date: Column | str) -> Column:
     """ISO ``yyyyww`` of the week holding ``date``; null for a null date."""
     d = _col(date)

@@ -11,6 +11,8 @@ the table: it is fixed by the first merge, and later merges keep to it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
@@ -39,17 +41,27 @@ def merge_latest(spark: SparkSession, target: str, batch: DataFrame, key: str =
 
     ``buckets`` counts for a new table only.
     """
+    merge_with(spark, target, batch, lambda rows: latest_versions(rows, key, order), key, buckets)
+
+
+def merge_with(spark: SparkSession, target: str, batch: DataFrame, combine: Callable[[DataFrame], DataFrame],
+               key: str, buckets: int = 64) -> None:
+    """Replace the rows of the batch's buckets in ``target`` by ``combine`` of stored and new rows.
+
+    ``combine`` keeps the columns, works within one ``key`` at a time, and gives the same rows when its result is
+    combined with the same batch again.  ``buckets`` counts for a new table only.
+    """
     current = _stored(spark, target, batch.schema) if _exists(spark, target) else None
     first = current.select(BUCKETS).first() if current is not None else None
     buckets = first[0] if first else buckets
-    incoming = latest_versions(batch, key, order).withColumns({
+    incoming = combine(batch.withColumns({
         BUCKETS: F.lit(buckets), BUCKET: F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"),
-    })
+    }))
     merged = incoming
     if first:
         # bucket ids are bounded by ``buckets``, so collecting them is cheap
         touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-        merged = latest_versions(current.filter(F.col(BUCKET).isin(touched)).unionByName(incoming), key, order)
+        merged = combine(current.filter(F.col(BUCKET).isin(touched)).unionByName(incoming))
     # buckets go to tasks by size: a large one is split over several, small ones share one
     merged = stage(merged.hint("rebalance", BUCKET), "merge")
     (
