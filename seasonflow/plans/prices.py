@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonflow.functions.weeks import is_existing_week, monday_of
+from seasonflow.operators.joins import small_side
 from seasonflow.sources.tables import read_table
 
+NO_CHANGE = 1e-12  # sums of squares below this are rounding errors
+
 
 def promotion_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List price in force, price after the promotion discount and sales value per promotion row."""
@@ -20,11 +23,12 @@ def with_prices(sales: DataFrame, price_list: DataFrame) -> DataFrame:
     """Sales rows (item, yearweek, pro_percent, ...) with ``price`` in force and discounted ``promo_price``.
 
     A price holds from its week until the item's next entry, also when it is null (item withdrawn).
-    The price list is a catalog, so an item's entries fit one task; sales join it by item.
+    The price list is a catalog, so an item's entries fit one task.  Proven small it goes to every task, and the sales
+    of a dominant item stay spread; otherwise sales join it by item.
     """
     entries = price_list.select("item", "valid_from", "price").dropDuplicates(["item", "valid_from"])
     following = F.lead("valid_from").over(Window.partitionBy("item").orderBy("valid_from"))
-    periods = entries.withColumn("valid_to", following).withColumnRenamed("item", "priced_item")
+    periods = small_side(entries.withColumn("valid_to", following).withColumnRenamed("item", "priced_item"))
     in_force = (
         (F.col("item") == F.col("priced_item")) & (F.col("valid_from") <= F.col("yearweek"))
         & (F.col("valid_to").isNull() | (F.col("yearweek") < F.col("valid_to")))
@@ -81,3 +85,32 @@ def promotion_return(spark: SparkSession, data_dir: str, weeks: int = 8) -> Data
         F.coalesce(F.sum(F.when(usable, F.col("qty") - F.col("baseline"))), F.lit(0.0)).alias("uplift_qty"),
         F.coalesce(F.sum(F.when(usable, added_value)), F.lit(0.0)).alias("uplift_value"),
     )
+
+
+def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of weekly volume per change of price, by product group.
+
+    Least squares of ln(qty) on ln(price paid) and a holiday flag, with a constant per region and item.  Such a fit needs only
+    each series' sums of squares and products around its means, so rows are combined where they are read and no
+    series or group has to fit a task.  Groups whose prices or holidays never change within a series get nulls.
+    """
+    sales = read_table(spark, data_dir, "promo_weekly").select(
+        "productgroup", "regionid", "item", "yearweek", "qty", "pro_percent", "holiday")
+    used = with_prices(sales, read_table(spark, data_dir, "price_list")).filter((F.col("qty") > 0) & (F.col("promo_price") > 0)).select(
+        "productgroup", "regionid", "item", F.ln("qty").alias("y"), F.ln("promo_price").alias("x"),
+        F.coalesce(F.col("holiday") == "Y", F.lit(False)).cast("double").alias("h"))
+    n = F.count(F.lit(1))
+    pairs = ("xx", "xy", "xh", "hy", "hh", "yy")
+    series = used.groupBy("productgroup", "regionid", "item").agg(
+        n.alias("n"), *[(F.covar_pop(a, b) * n).alias(a + b) for a, b in pairs])
+    sums = series.groupBy("productgroup").agg(F.sum("n").alias("n"), n.alias("series"), *[F.sum(p).alias(p) for p in pairs])
+    xx, xy, xh, hy, hh, yy = map(F.col, pairs)
+    spread = xx * hh - xh * xh
+    solvable = (xx > NO_CHANGE) & (hh > NO_CHANGE) & (spread > NO_CHANGE * xx * hh)
+    left = F.col("n") - F.col("series") - 2
+    fitted = sums.withColumns({
+        "elasticity": F.when(solvable, (xy * hh - hy * xh) / spread), "holiday_effect": F.when(solvable, (hy * xx - xy * xh) / spread),
+    })
+    missed = F.greatest(yy - F.col("elasticity") * xy - F.col("holiday_effect") * hy, F.lit(0.0))
+    return fitted.select("productgroup", "n", "series", "elasticity", "holiday_effect",
+                         F.when(solvable & (left > 0), F.sqrt(missed / left * hh / spread)).alias("std_error"))
