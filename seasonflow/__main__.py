@@ -21,10 +21,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonflow.plans import (
-    catalog, channel, extracts, feed, forecast, outlook, prices, ratios, reports, seasonality, stream, weekly,
+    accounts, assortment, catalog, channel, extracts, feed, forecast, hierarchy, history, levels, outlook, prices, ratios,
+    reports, seasonality, stream, weekly,
 )
 
-MODULES = (weekly, seasonality, ratios, channel, feed, catalog, extracts, forecast, outlook, prices, reports, stream)
+MODULES = (
+    weekly, seasonality, ratios, channel, feed, catalog, extracts, forecast, outlook, levels, hierarchy, prices, assortment,
+    accounts, reports, history, stream,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -1,4 +1,4 @@
-"""What to keep on the shelf: classes of items by value and steadiness."""
+"""What to keep on the shelf: classes of items by value and steadiness, and products that replaced others."""
 
 from __future__ import annotations
 
@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonflow.functions.weeks import is_existing_week, monday_of
-from seasonflow.plans.common import table
+from seasonflow.operators.chains import chain_ends
+from seasonflow.operators.joins import with_master
+from seasonflow.plans.common import net_volumes, table
 from seasonflow.plans.prices import with_prices
+from seasonflow.session import stage
 
 YEAR_WEEKS = 52
+HANDOVER_WEEKS = 8
 
 ABC_XYZ_SQL = """
 WITH weeks AS (
@@ -68,3 +72,46 @@ def abc_xyz(spark: SparkSession, data_dir: str) -> DataFrame:
         "salesid", "item", "value", F.when(share < 0.8, "A").when(share < 0.95, "B").otherwise("C").alias("abc"), "cv",
         F.when(F.col("cv") < 0.5, "X").when(F.col("cv") < 1, "Y").otherwise("Z").alias("xyz"),
     )
+
+
+def successors(lives: DataFrame, weeks: int = HANDOVER_WEEKS) -> DataFrame:
+    """Add ``successor`` to product lives (regionid, productgroup, product, first_day, last_day).
+
+    A product that hasn't sold in its region for more than ``weeks`` weeks was replaced by the product of its group that
+    started nearest to its end, at most ``weeks`` weeks away, and outlived it.  Of equally near ones the smaller code counts.
+    Starts and ends meet by region, group and stretch of the calendar, so a large group isn't compared as a whole.
+    """
+    latest = lives.groupBy("regionid").agg(F.max("last_day").alias("latest"))
+    stretch = F.floor(F.unix_date("last_day") / (7 * weeks))
+    ended = lives.join(latest, "regionid").filter(F.datediff("latest", "last_day") > 7 * weeks).select(
+        "regionid", "productgroup", "product", "first_day", "last_day",
+        F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch"))
+    started = lives.select("regionid", "productgroup", F.floor(F.unix_date("first_day") / (7 * weeks)).alias("stretch"),
+                           F.col("product").alias("successor"), F.col("first_day").alias("start"), F.col("last_day").alias("end"))
+    apart = F.abs(F.datediff("start", "last_day"))
+    chosen = ended.join(started, ["regionid", "productgroup", "stretch"]).filter(
+        (apart <= 7 * weeks) & (F.col("end") > F.col("last_day")) & (F.col("start") > F.col("first_day"))
+    ).groupBy("regionid", "product").agg(F.min(F.struct(apart.alias("apart"), "successor"))["successor"].alias("successor"))
+    return lives.join(chosen, ["regionid", "product"], "left")
+
+
+def product_succession(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of products that replaced one another in a region.
+
+    One row per region and product: its first and last week with sales, the product that replaced it (null for none), the
+    ``current`` product at the end of its chain and how many replacements away that is.  Summing sales by ``current`` gives a new
+    product the history of its predecessors.  Products without a catalog entry have no group and form chains of one.
+    """
+    sold = net_volumes(spark, data_dir).filter((F.col("volume") > 0) & is_existing_week("yearweek"))
+    lives = sold.groupBy("regionid", F.trim("product").alias("product")).agg(
+        F.min("yearweek").alias("first_week"), F.max("yearweek").alias("last_week"))
+    catalog = table(spark, data_dir, "product_master").select("product_id", "productgroup")
+    grouped = with_master(lives, catalog, [("product", "product_id")]).drop("product_id").withColumns(
+        {"first_day": monday_of("first_week"), "last_day": monday_of("last_week")})
+    linked = stage(successors(grouped), "successors")
+    node = F.struct("regionid", "product")
+    ends = chain_ends(linked.select(node.alias("node"), F.when(F.col("successor").isNotNull(), F.struct(
+        "regionid", F.col("successor").alias("product"))).alias("next")))
+    found = ends.select("node.*", F.col("end.product").alias("current"), F.col("steps").alias("replacements"))
+    return linked.join(found, ["regionid", "product"]).select(
+        "regionid", "productgroup", "product", "first_week", "last_week", "successor", "current", "replacements")
