@@ -1,9 +1,9 @@
 """Personal data in texts: e-mail addresses, IP addresses, card numbers and phone numbers.
 
-Strict patterns find the spans that always count.  Looser patterns propose further candidates
-(a phone number without its country code, an address written with "(at)", a card number with
-dots).  Nobody labels data for those, so four weak labelers vote on every candidate: the strict
-pattern, a gazetteer (top-level domains, dialling codes, card issuers, routable networks), the
+Strict patterns find the spans that always count.  Looser patterns propose further candidates: numbers
+that stand so close together that the strict patterns take them for one, a phone number without its
+country code, an address written with "(at)".  Other numbers look just like these, and nobody
+labels data for them, so four weak labelers vote on every candidate: its checksum or length, a gazetteer (top-level domains, dialling codes, card issuers, routable networks), the
 words before the candidate, and the variety of its characters.  Expectation-maximisation over
 the counts of vote patterns estimates how reliable each labeler is and how likely a pattern is
 to mean personal data; a logistic classifier over votes and surroundings learns from these
@@ -41,8 +41,8 @@ STRICT = {
 LOOSE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]++"
              r"(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)++",
-    "card": r"(?<![0-9.])[0-9]{4}(?:[./][0-9]{4}){3}(?![0-9.])",
-    "phone": r"(?<![0-9+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.\x20-])[0-9]{3}[.\x20-][0-9]{4}(?![0-9.-])",
+    "card": r"(?<![0-9A-Za-z.])[0-9]{4}(?:[./\x20-]?[0-9]{4}){3}(?![0-9A-Za-z])",
+    "phone": r"(?<![0-9+.-])(?:\+[0-9]{1,3}[\x20-]?)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[.\x20-])[0-9]{3}[.\x20-][0-9]{4}(?![0-9-])",
 }
 # A text without this string cannot match.
 NEEDS = {("email", True): "@", ("phone", True): "+", ("email", False): "at"}
@@ -60,7 +60,7 @@ CUES = {
     "phone": r"(?i)\b(?:phone|tel|call|fax|mobile|cell|telefon|appelez|llame)\b",
 }
 BYTE_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-VOTES = ("strict", "listed", "cued", "varied")
+VOTES = ("checked", "listed", "cued", "varied")
 FEATURES = (*VOTES, "stands_before", "stands_after")
 SPANS = "array<struct<start:int,kind:int,end:int,strict:boolean,hit:string>>"
 
@@ -94,7 +94,7 @@ def _valid(kind: str, hit: Column) -> Column:
 
 
 def _matches(text: Column, kind: str, strict: bool) -> Column:
-    """Valid matches of a pattern as an array of (start, kind, end, strict, hit)."""
+    """Matches of a pattern as an array of (start, kind, end, strict, hit); those of a strict one are valid."""
     pattern = (STRICT if strict else LOOSE)[kind]
     none = F.array().cast(SPANS)
 
@@ -116,7 +116,7 @@ def _matches(text: Column, kind: str, strict: bool) -> Column:
     found = _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
     needed = NEEDS.get((kind, strict))
     found = F.when(F.contains(text, F.lit(needed)), found).otherwise(none) if needed else found
-    return F.filter(found, lambda span: _valid(kind, span["hit"]))
+    return F.filter(found, lambda span: _valid(kind, span["hit"])) if strict else found
 
 
 def _by_kind(kind: Column, patterns: dict[str, str], value: Column) -> Column:
@@ -144,9 +144,13 @@ def candidates(text: Column) -> Column:
                              F.least(span["start"], F.lit(CONTEXT_CHARS)))
         after = F.substring(whole, span["end"] + 1, F.lit(1))
         kinds = F.array_distinct(F.split(F.regexp_replace(span["hit"], r"[^A-Za-z0-9]", ""), ""))
+        valid = F.lit(False)
+        for i, kind in enumerate(KINDS):
+            valid = F.when(span["kind"] == i, _valid(kind, span["hit"])).otherwise(valid)
         return F.struct(
             span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"),
-            span["strict"].alias("strict"), _by_kind(span["kind"], GAZETTEER, span["hit"]).alias("listed"),
+            span["strict"].alias("strict"), (span["strict"] | valid).alias("checked"),
+            _by_kind(span["kind"], GAZETTEER, span["hit"]).alias("listed"),
             _by_kind(span["kind"], CUES, before).alias("cued"), (F.size(kinds) >= 4).alias("varied"),
             (~before.rlike(r"[A-Za-z0-9]$")).alias("stands_before"), (~after.rlike(r"^[A-Za-z0-9]")).alias("stands_after"),
         )
