@@ -36,16 +36,16 @@ def median_costs(values: np.ndarray) -> np.ndarray:
     costs[:, n] = np.where(held, np.abs(ordered[None, :] - ordered[middle - 1][:, None]), 0.0).sum(axis=1)
     place = np.empty(n, dtype=np.int64)
     place[order] = np.arange(1, n + 1)
+    up, down, rows = up.ravel(), down.ravel(), starts * (n + 2)
     for end in range(n - 1, 0, -1):
-        rows, gone = starts[:end], place[end]
-        own, odd = middle[:end], (end + 1 - starts[:end]) % 2 == 1
-        after = up[rows, own]
+        row, gone, own = rows[:end], place[end], middle[:end]
+        odd, lower = (end + 1 - starts[:end]) % 2 == 1, gone <= own
         # an even number of values has two middle ones; the median that stays is the one further from the lost value
-        stays = np.where(~odd & (gone <= own), after, own)
-        costs[:end, end] = costs[:end, end + 1] - np.abs(values[end] - ordered[stays - 1])
-        middle[:end] = np.where(odd & (gone >= own), down[rows, own], stays)
-        before, behind = down[rows, gone], up[rows, gone]
-        up[rows, before], down[rows, behind] = behind, before
+        stays = np.where(~odd & lower, up.take(row + own), own)
+        costs[:end, end] = costs[:end, end + 1] - np.abs(values[end] - ordered.take(stays - 1))
+        middle[:end] = np.where(odd & (gone >= own), down.take(row + own), stays)
+        before, behind = down.take(row + gone), up.take(row + gone)
+        up[row + before], down[row + behind] = behind, before
     return costs
 
 

@@ -33,10 +33,10 @@ def level_shifts(spark: SparkSession, data_dir: str, min_weeks: int = MIN_SEGMEN
 
     A series is one list of at most one entry per week; Spark gathers the lists and medians, Python only finds the cuts.
     """
-    @F.pandas_udf("array<int>")
-    def cuts(series: pd.Series) -> pd.Series:
+    def cut(series: pd.Series) -> pd.Series:
         return series.map(lambda values: cheapest_cuts(values, min_weeks, segment_cost))
 
+    cuts = F.pandas_udf(cut, "array<int>").asNondeterministic()  # else the planner runs it once per mention
     # a fixed number of partitions: by size alone, the few bytes of each series would end up in one task
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     series = usable_weeks(net_volumes(spark, data_dir)).repartition(tasks, *SERIES_KEYS).groupBy(*SERIES_KEYS).agg(
