@@ -5,11 +5,12 @@ its own projection and shift, range-partitioned by curve key.  Consecutive vecto
 a query and its neighbouring windows give it ``count`` candidates per curve, and the best
 ``count``-th score over the curves is a score that its true neighbours must reach.
 
-The windows of the first curve then serve as an index: from a window's centre and radius
-follows the highest inner product that any member can have with a query, and only windows that
-can reach the query's score are merged and reranked on the original vectors.  The result is
-exact for any data; on clustered data most windows are skipped, on data without any structure
-(where curve windows alone find few of the neighbours) most are read.
+The windows of the first curve then serve as an index.  Successive windows form a cell.  From the
+centre and radius of a cell follows the highest inner product that any member can have with a query,
+so a query is sent only to the cells that can reach its score; there the same bound picks the windows
+that are merged and reranked on the original vectors.  The result is exact for any data; on clustered data
+most cells never see a query, on data without any structure (where curve windows alone find few of the
+neighbours) most are read.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ AXES = 4
 AXIS_BITS = 12
 WINDOW_ROWS = 256
 CELL_ROWS = 16_384
+MAX_CELLS = 100_000
 SEED = 5
 
 
@@ -86,19 +89,44 @@ def _curve_keys(curves: int, scale: float):
     return run
 
 
-def _windows(count: int, window_rows: int):
-    """From vectors in curve order: windows of the first curve, and what score each query has found.
+def reachable(queries: np.ndarray, reached: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """[query, ball]: whether a vector in the ball can have an inner product of ``reached`` with the query."""
+    norms = np.sqrt((queries ** 2).sum(axis=1))
+    return queries @ centres.T + norms[:, None] * radii >= (reached - _slack(reached))[:, None]
 
-    Rows are (kind 0: window with its ids and vectors) and (kind 1: query id and score).
+
+def _slack(reached: np.ndarray) -> np.ndarray:
+    return 1e-9 * (1 + np.abs(reached, where=np.isfinite(reached), out=np.zeros(len(reached))))
+
+
+def ball(rows: np.ndarray) -> tuple[np.ndarray, float]:
+    """Centre and radius of a ball around all rows."""
+    centre = rows.mean(axis=0)
+    return centre, float(np.sqrt(((rows - centre) ** 2).sum(axis=1).max()))
+
+
+def _windows(count: int, window_rows: int, cell_rows: int):
+    """From vectors in curve order: windows and cells of the first curve, and what score each query has found.
+
+    Rows are (kind 0: window with its cell, ids and vectors), (kind 1: query id and score) and (kind 2: cell with its
+    radius as score and its centre as vector).
     """
-    names = ["kind", "query_id", "score", "ids", "vectors"]
+    names = ["kind", "query_id", "score", "ids", "vectors", "cell"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pack(kind, query_id, score, ids, vectors):
-            types = [pa.int32(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.float64())]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip((kind, query_id, score, ids, vectors), types)], names
-            )
+        cell, members = TaskContext.get().partitionId() << 32, []
+
+        def pack(kind, query_id, score, ids, vectors, cells=None):
+            types = [pa.int32(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.int64()]
+            columns = (kind, query_id, score, ids, vectors, cells or [None] * len(kind))
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+        def close_cell():
+            nonlocal cell, members
+            centre, radius = ball(np.concatenate(members))
+            closed = pack([2], [None], [radius], [None], [centre], [cell])
+            cell, members = cell + 1, []
+            return closed
 
         def scores(left, own, right):
             _, ids, query, rows = own
@@ -137,12 +165,32 @@ def _windows(count: int, window_rows: int):
             right = (window["curve"][0].as_py(), window["id"].to_numpy(),
                      window["is_query"].to_numpy(zero_copy_only=False), dense_rows(window["vector"]))
             if right[0] == 0:
-                yield pack([0], [None], [None], [right[1]], [right[3].ravel()])
+                yield pack([0], [None], [None], [right[1]], [right[3].ravel()], [cell])
+                members.append(right[3])
+                if sum(map(len, members)) >= cell_rows:
+                    yield close_cell()
             if own is not None and (out := scores(left, own, right)) is not None:
                 yield out
             left, own = own, right
         if own is not None and (out := scores(left, own, None)) is not None:
             yield out
+        if members:
+            yield close_cell()
+
+    return run
+
+
+def _send(cells: np.ndarray, centres: np.ndarray, radii: np.ndarray):
+    """Repeat each query (query_id, score, vectors) once per cell that can reach its score."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 128):
+                part = batch.slice(start, 128)
+                query, at = np.nonzero(reachable(dense_rows(part["vectors"]), part["score"].to_numpy(), centres, radii))
+                for low in range(0, len(query), 4096):
+                    sent = part.take(pa.array(query[low:low + 4096]))
+                    yield pa.RecordBatch.from_arrays([pa.array(cells[at[low:low + 4096]]), *sent.columns], ["cell", *sent.schema.names])
 
     return run
 
@@ -154,17 +202,14 @@ def _rerank(count: int):
         cell, ids, rows, index = None, [], [], None
 
         def prepare():
-            centres = np.stack([r.mean(axis=0) for r in rows])
-            radii = np.array([np.sqrt(((r - c) ** 2).sum(axis=1).max()) for r, c in zip(rows, centres)])
+            centres, radii = map(np.array, zip(*map(ball, rows)))
             window = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
             return centres, radii, window, np.concatenate(ids), np.concatenate(rows)
 
         def search(query_ids, queries, reached):
             centres, radii, window, members, vectors = index
-            norms = np.sqrt((queries ** 2).sum(axis=1))
-            slack = 1e-9 * (1 + np.abs(reached, where=np.isfinite(reached), out=np.zeros(len(reached))))
-            needed = queries @ centres.T + norms[:, None] * radii >= (reached - slack)[:, None]
-            use = needed.any(axis=0)[window]
+            slack = _slack(reached)
+            use = reachable(queries, reached, centres, radii).any(axis=0)[window]
             members, vectors, window = members[use], vectors[use], window[use]
             found = queries @ vectors.T
             q, m = np.nonzero((found >= (reached - slack)[:, None]) & (query_ids[:, None] != members[None, :]))
@@ -205,6 +250,18 @@ def _rerank(count: int):
     return run
 
 
+def _sent_queries(usable: DataFrame, found: DataFrame) -> DataFrame:
+    """The queries with the score they have reached, once per cell that they need."""
+    balls = found.where("kind = 2").select("cell", "score", "vectors").collect()  # about MAX_CELLS at most, however many vectors
+    reached = found.where("kind = 1").groupBy("query_id").agg(F.max("score").alias("score"))
+    queries = usable.where("is_query").select(
+        F.col("id").alias("query_id"), F.col("vector").cast("array<double>").alias("vectors")
+    ).join(reached, "query_id", "left").select("query_id", F.coalesce("score", F.lit(float("-inf"))).alias("score"), "vectors")
+    index = [np.array([b[c] for b in balls]) for c in ("cell", "vectors", "score")]
+    sent = queries.mapInArrow(_send(*index), "cell long, query_id long, score double, vectors array<double>")
+    return sent.select("cell", F.lit(1).alias("kind"), "query_id", "score", F.lit(None).cast("array<long>").alias("ids"), "vectors")
+
+
 def nearest(vectors: DataFrame, is_query: Column, count: int = COUNT, curves: int = CURVES,
             window_rows: int = WINDOW_ROWS, cell_rows: int = CELL_ROWS) -> DataFrame:
     """The ``count`` rows with the largest inner product for each query among ``vectors`` (id, vector).
@@ -224,23 +281,13 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = COUNT, curves: in
         .repartitionByRange("curve", "key").sortWithinPartitions("curve", "key", "id")
     )
     found = write_once(
-        ordered.mapInArrow(_windows(count, window_rows),
-                           "kind int, query_id long, score double, ids array<long>, vectors array<double>"),
+        ordered.mapInArrow(_windows(count, window_rows, max(cell_rows, rows // MAX_CELLS)),
+                           "kind int, query_id long, score double, ids array<long>, vectors array<double>, cell long"),
         "curve-windows",
     )
-    cells = max(1, -(-rows // cell_rows))
-    reached = found.where("kind = 1").groupBy("query_id").agg(F.max("score").alias("score"))
-    queries = (
-        usable.where("is_query").select(F.col("id").alias("query_id"), F.col("vector").cast("array<double>").alias("vectors"))
-        .join(reached, "query_id", "left")
-        .select(F.explode(F.sequence(F.lit(0), F.lit(cells - 1))).alias("cell"), F.lit(1).alias("kind"), "query_id",
-                F.coalesce("score", F.lit(float("-inf"))).alias("score"), F.lit(None).cast("array<long>").alias("ids"), "vectors")
-    )
-    windows = found.where("kind = 0").select(
-        F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(cells)).cast("int").alias("cell"), "kind", "query_id", "score", "ids", "vectors"
-    )
+    windows = found.where("kind = 0").select("cell", "kind", "query_id", "score", "ids", "vectors")
     best = (
-        windows.unionByName(queries).repartition("cell").sortWithinPartitions("cell", "kind")
+        windows.unionByName(_sent_queries(usable, found)).repartition("cell").sortWithinPartitions("cell", "kind")
         .mapInArrow(_rerank(count), "query_id long, vec_id long, score double")
     )
     place = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
