@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonflow.llm.staging import write_once
+from seasonflow.operators.joins import HOT_GROUP_ROWS, with_group_values
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -29,14 +30,15 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
             labels = further
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, hot_links: int = HOT_GROUP_ROWS) -> DataFrame:
     """(node, component) for every node of ``links`` (src, dst): the smallest node it reaches.
 
     Alternates two steps until nothing changes: hang every larger neighbour of a node on the
     node's smallest neighbour, then hang a node and its smaller neighbours on the smallest.
     The table never outgrows its input, rounds grow with the logarithm of the longest path,
-    and each round is written to shared storage.  Nodes linked with thousands of others are
-    grouped by partial minima and joined back, never gathered.
+    and each round is written to shared storage.  Minima are formed where the links are
+    read.  They go back to the links by a join; nodes with more than ``hot_links`` links get theirs by broadcast, so
+    that the links of one node stay spread over tasks.
     """
     links = links.where("src <> dst").select(
         F.greatest("src", "dst").alias("child"), F.least("src", "dst").alias("parent")
@@ -50,11 +52,16 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         before = tuple(state)
         both = links.unionByName(links.select(F.col("parent").alias("child"), F.col("child").alias("parent")))
-        lowest = both.groupBy("child").agg(F.least(F.min("parent"), F.col("child")).alias("root"))
+        lowest = both.groupBy("child").agg(F.least(F.min("parent"), F.col("child")).alias("root"), F.count(F.lit(1)).alias("n"))
         hung = (
-            both.where("parent > child").join(lowest, "child")
+            with_group_values(both.where("parent > child"), lowest, ["child"], hot_rows=hot_links, total=2 * state[0])
             .select(F.col("parent").alias("child"), F.col("root").alias("parent")).distinct()
         )
-        lowest = hung.groupBy("child").agg(F.min("parent").alias("root"))
-        moved = hung.join(lowest, "child").where("parent <> root").select(F.col("parent").alias("child"), "root")
-        links = write_once(moved.unionByName(lowest).select("child", F.col("root").alias("parent")).distinct(), "links")
+        lowest = hung.groupBy("child").agg(F.min("parent").alias("root"), F.count(F.lit(1)).alias("n"))
+        moved = (
+            with_group_values(hung, lowest, ["child"], hot_rows=hot_links, total=2 * state[0])
+            .where("parent <> root").select(F.col("parent").alias("child"), "root")
+        )
+        links = write_once(
+            moved.unionByName(lowest.select("child", "root")).select("child", F.col("root").alias("parent")).distinct(), "links"
+        )
