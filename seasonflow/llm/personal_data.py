@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonflow.llm.staging import write_once
+from seasonflow.llm.staging import unused_name, write_once
 from seasonflow.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -266,10 +266,14 @@ def document_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data in ``text`` masked; ``n_chars``, if there, follows the new length."""
-    found = docs.withColumn("_candidates", candidates(F.col("text")))
-    models = train(found.select(F.col("_candidates").alias("candidates")))
-    masked = found.withColumn("text", mask_spans(F.col("text"), accepted(F.col("_candidates"), models)))
+    """``docs`` with personal data in ``text`` masked; ``n_chars``, if there, follows the new length.
+
+    Null texts stay null, and repeated rows are masked alike.
+    """
+    spans = unused_name(docs, "_candidates")
+    found = docs.withColumn(spans, candidates(F.col("text")))
+    models = train(found.select(F.col(spans).alias("candidates")))
+    masked = found.withColumn("text", mask_spans(F.col("text"), accepted(F.col(spans), models)))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked.select(*docs.columns)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from seasonflow.llm.blocks import pair_cells
 from seasonflow.llm.components import connected_components, merge_labels
-from seasonflow.llm.staging import whole_groups, write_once
+from seasonflow.llm.staging import unused_name, whole_groups, write_once
 from seasonflow.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -274,11 +274,12 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     Rows are numbered, so repeated rows are copies of each other and different texts under one
     doc_id are judged apart.  Rows without a doc_id cannot be named as copies and stay.
     """
+    row = unused_name(docs, "_row")
     number = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
-    numbered = write_once(docs.withColumn("_row", number), "numbered-documents")  # the numbers must not change between reads
-    prints = write_once(fingerprints(numbered, "_row"), "fingerprints")
+    numbered = write_once(docs.withColumn(row, number), "numbered-documents")  # the numbers must not change between reads
+    prints = write_once(fingerprints(numbered, row), "fingerprints")
     groups = fingerprint_groups(prints).where("doc_id IS NOT NULL").select(F.col("doc_id").alias("_row"), "component_id")
-    groups = write_once(groups.join(numbered.select("_row", F.col("doc_id").alias("_id")), "_row"), "numbered-groups")
+    groups = write_once(groups.join(numbered.select(F.col(row).alias("_row"), F.col("doc_id").alias("_id")), "_row"), "numbered-groups")
     first = groups.groupBy("component_id").agg(F.min(F.struct("_id", "_row")).alias("first")).select("first._row")
-    copies = groups.join(first, "_row", "left_anti").select("_row")
-    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
+    copies = groups.join(first, "_row", "left_anti").select(F.col("_row").alias(row))
+    return numbered.join(copies, row, "left_anti").select(*docs.columns)

@@ -23,6 +23,13 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one when ``df`` has a column called so."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int) -> Iterator[pa.Table]:
     """Regroup sorted batches into tables of about ``rows`` rows that never cut a group.
 

@@ -18,6 +18,7 @@ from seasonflow.llm import bpe, chat, language_model, mixing, neighbours, person
 NAMED_ALIKE = [
     "fingerprint", "component_id", "shard", "block", "low", "high", "node", "perplexity", "worst_passage", "threshold", "keep",
     "candidates", "members", "pattern", "size_class", "bucket", "size", "sources", "copies", "repeats", "limit", "ids", "row",
+    "_row", "_candidates",
 ]
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in NAMED_ALIKE)
 

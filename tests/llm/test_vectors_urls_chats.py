@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seasonflow.llm import chat, neighbours, url_rules, vector_groups
+from seasonflow.llm import chat, components, neighbours, url_rules, vector_groups
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,32 @@ def test_neighbours_are_exact(spark, vectors):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_go_only_to_cells_in_reach(spark):
+    rng = np.random.default_rng(8)
+    centres = np.eye(16) * 10
+    rows = [(i, (centres[i % 16] + rng.normal(size=16) * 0.1).tolist()) for i in range(1600)]
+    usable_rows = spark.createDataFrame([(i, i % 16 == 3, v) for i, v in rows], "id long, is_query boolean, vector array<float>")
+    balls = [(2, None, 1.0, centre.tolist(), cell) for cell, centre in enumerate(centres)]
+    balls += [(1, i, 90.0, None, None) for i, _ in rows if i % 16 == 3]
+    found = spark.createDataFrame(balls, "kind int, query_id long, score double, vectors array<double>, cell long")
+    sent = neighbours._sent_queries(usable_rows, found).collect()
+    assert len(sent) == 100 and {r.cell for r in sent} == {3}
+
+
+@pytest.mark.parametrize("hot_links", [5_000_000, 20])
+def test_components_of_a_node_with_many_links(spark, hot_links):
+    rng = random.Random(7)
+    links = [(1000, i) for i in range(1, 400)] + [(rng.randrange(2000, 2300), rng.randrange(2000, 2300)) for _ in range(200)]
+    expected = {node: node for link in links for node in link}
+    for _ in expected:
+        for a, b in links:
+            expected[a] = expected[b] = min(expected[a], expected[b])
+    alone = {a for a, b in links if a == b} - {n for link in links if link[0] != link[1] for n in link}
+    found = components.connected_components(spark.createDataFrame(links, "src long, dst long"), hot_links).collect()
+    assert len(found) == len(expected) - len(alone)
+    assert all(expected[r.node] == r.component for r in found)
+
+
 def test_hilbert_curve_steps_to_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = neighbours.hilbert_keys(cells, 3)
