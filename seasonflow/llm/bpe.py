@@ -28,8 +28,8 @@ from seasonflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH_CHARS = 8_000_000
-KEPT_WORDS = 300_000
+BATCH_CHARS = 2_000_000
+KEPT_WORDS = 150_000
 ENCODED_BYTES = 250_000
 BLANK_RUN = re.compile(r"\s ")
 WORD_START = re.compile(r"(?<=\S)(?= )")
