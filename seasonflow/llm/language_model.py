@@ -1,12 +1,12 @@
 """Word probabilities from a hierarchical Pitman-Yor model of the whole corpus.
 
-Every frequent word (and the end of a text) is a context with a restaurant of its own: the
-words that follow it are customers, seated at tables that each serve one word.  All context
-restaurants share one parent, the corpus-wide restaurant, where each of their tables is a
-customer, beside the words that follow rarer words.  The parent's own tables draw from a
-uniform distribution over the known words and one unknown word.  Gibbs sampling reseats
-customers, the table counts of several sweeps are averaged, and a word's probability after a
-context mixes its seated share there with its probability in the parent.
+Every word is followed by words that are customers of a restaurant, seated at tables that each
+serve one word.  A frequent word (and the end of a text) has a restaurant of its own; the rarer
+words share one per class of endings, their last two letters, which tell language and word form.
+All these restaurants have one parent, the corpus-wide restaurant, where each of their tables is
+a customer.  The parent's own tables draw from a uniform distribution over the known words and one
+unknown word.  Gibbs sampling reseats customers, and a word's probability after a context is the
+average of the probabilities that the seatings of several sweeps predict.
 
 How it runs: texts become chunks of about two million word numbers, written once.  Each chunk
 asks for the statistics of its distinct words and (context, word) pairs; the questions go to
@@ -31,10 +31,12 @@ from seasonflow.llm.staging import whole_groups, write_once
 from seasonflow.sources.tables import read_table
 
 CHUNK_TOKENS = 2_000_000
-CONTEXT_SHARE = 0.0005  # of all tokens, so there are at most 2000 contexts
+CONTEXT_SHARE = 0.0005  # of all tokens for a restaurant of its own, so at most 2000 words have one
+ENDINGS = 256  # classes of the other words
 DISCOUNT, CONCENTRATION = 0.8, 1.0  # of context restaurants
 PARENT_DISCOUNT, PARENT_CONCENTRATION = 0.7, 1.0
 ROUNDS, SWEEPS = 4, 10  # sweeps between two sums of the totals; the second half of the rounds is averaged
+MOVED = 8  # a sweep reseats one customer in so many, at least one
 EXACT_CUSTOMERS = 200
 END_TOKEN = np.uint64(1)
 SLICE_BYTES = 1_000_000
@@ -53,7 +55,7 @@ def _byte_codes() -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """64-bit hashes of the lower-cased words of a text, in order."""
+    """64-bit hashes of the lower-cased words of a text, in order; the lowest byte is the class of the ending."""
     codes, blank = _byte_codes()
     parts, start = [], 0
     while start < len(text):
@@ -72,7 +74,10 @@ def word_hashes(text: bytes) -> np.ndarray:
         value = (total[last] - total[first]) * np.multiply.accumulate(steps)[first]
         value ^= value >> np.uint64(31)
         value *= np.uint64(0xBF58476D1CE4E5B9)
-        parts.append(value ^ (value >> np.uint64(29)))
+        value ^= value >> np.uint64(29)
+        letters = codes[octets]
+        ending = (letters[last - 1] + FACTOR * np.where(last - first > 1, letters[last - 2], 0)) >> np.uint64(56)
+        parts.append(value - value % np.uint64(ENDINGS) + ending)
         start = end
     return np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
 
@@ -152,25 +157,26 @@ def frequent_words(chunks: DataFrame, trained: int) -> np.ndarray:
     return np.sort(np.array([r["word"] for r in found], dtype=np.int64).view(np.uint64))  # at most 1 / CONTEXT_SHARE
 
 
+def restaurant(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Number of the restaurant of what follows each word: its own, or that of its ending."""
+    at = np.searchsorted(contexts, words)
+    own = np.append(contexts, np.uint64(0))[at] == words
+    return np.where(own & (at < len(contexts)), at, len(contexts) + (words % np.uint64(ENDINGS)).astype(np.int64))
+
+
 class ChunkPairs:
     """The distinct words and (context, word) pairs of a chunk, ordered by bucket."""
 
     def __init__(self, words: np.ndarray, tokens: np.ndarray, contexts: np.ndarray, buckets: int):
-        at = np.searchsorted(contexts, words)
-        context_of = np.where(contexts[np.minimum(at, len(contexts) - 1)] == words, at, -1) if len(contexts) else at * 0 - 1
-        end = np.searchsorted(contexts, END_TOKEN)
-        first = end if end < len(contexts) and contexts[end] == END_TOKEN else -1
-        context = np.concatenate([[first], context_of[tokens[:-1]]])  # of the word before each token
+        contexts_of = restaurant(contexts, words)
+        context = np.concatenate([restaurant(contexts, np.array([END_TOKEN])), contexts_of[tokens[:-1]]])  # of the word before
         bucket = ((words >> np.uint64(8)) % np.uint64(buckets)).astype(np.int64)
         self.word_order = np.argsort(bucket, kind="stable")
         rank = np.empty_like(self.word_order)
         rank[self.word_order] = np.arange(len(words))
         self.token_word = rank[tokens]
-        self.in_context = np.flatnonzero(context >= 0)
-        width = max(1, len(contexts))
-        keys, self.token_pair = np.unique(
-            self.token_word[self.in_context] * width + context[self.in_context], return_inverse=True
-        )
+        width = len(contexts) + ENDINGS
+        keys, self.token_pair = np.unique(self.token_word * width + context, return_inverse=True)
         self.pair_word, self.pair_context = keys // width, keys % width
         self.word_cuts = np.searchsorted(bucket[self.word_order], np.arange(buckets + 1))
         self.pair_cuts = np.searchsorted(self.pair_word, self.word_cuts)
@@ -186,7 +192,7 @@ def _ask(contexts: np.ndarray, buckets: int):
                 trained = np.repeat(~np.array(row["held_out"], dtype=bool), unpack(row["sizes"], np.int32))
                 own = ChunkPairs(words, tokens, contexts, buckets)
                 counts = np.bincount(own.token_word[trained], minlength=len(words))
-                pair_counts = np.bincount(own.token_pair[trained[own.in_context]], minlength=len(own.pair_word))
+                pair_counts = np.bincount(own.token_pair[trained], minlength=len(own.pair_word))
                 ordered, out = words[own.word_order], []
                 for b in np.flatnonzero(np.diff(own.word_cuts)).tolist():
                     w, p = slice(*own.word_cuts[b:b + 2]), slice(*own.pair_cuts[b:b + 2])
@@ -241,19 +247,31 @@ class Seating:
         return seating
 
     def reseat(self, customers: np.ndarray, weight: np.ndarray, random: np.random.Generator) -> None:
-        """One customer of every word leaves and sits down again; ``weight`` is that of a new table."""
+        """Some customers of every word leave and sit down again; ``weight`` is that of a new table.
+
+        One customer moves exactly as the model says.  Where several move at once, they choose independently.
+        """
         tables = np.clip(self.tables, np.minimum(customers, 1), customers)
         several = np.flatnonzero(customers > 1)
-        c, t = customers[several], tables[several]
+        c, t, weight = customers[several], tables[several], weight[several]
         small = c <= EXACT_CUSTOMERS
         at = np.where(small, c, 0).astype(np.int64), np.where(small, t, 0).astype(np.int64)
         alone = np.where(small, self.ratios[at], self.discount * t / c)
-        t = np.maximum(t - (random.random(len(t)) < alone), 1)
-        fresh = weight[several] / (weight[several] + c - 1 - self.discount * t)
-        tables[several] = t + (random.random(len(t)) < fresh)
+        moved = np.maximum(c // MOVED, 1)
+        t = np.maximum(t - _chosen(moved, alone, random), 1)
+        fresh = weight / (weight + np.maximum(c - moved - self.discount * t, 0))
+        tables[several] = np.minimum(t + _chosen(moved, fresh, random), c)
         self.tables = tables
 
 
+def _chosen(trials: np.ndarray, chance: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """How many of several trials succeed."""
+    found = (random.random(len(trials)) < chance).astype(float)
+    many = np.flatnonzero(trials > 1)
+    found[many] = random.binomial(trials[many].astype(np.int64), np.clip(chance[many], 0, 1))
+    return found
+
+
 def _merge(rows: list[dict], contexts: int) -> tuple:
     """All chunks' questions to a bucket as one: word and pair counts, and where each chunk's entries are."""
     asked = [unpack(r["words"], np.uint64) for r in rows]
@@ -261,7 +279,7 @@ def _merge(rows: list[dict], contexts: int) -> tuple:
     starts = np.cumsum([0, *map(len, asked)])
     counts = np.bincount(index, weights=np.concatenate([unpack(r["counts"], np.int64) for r in rows]))
     keys = np.concatenate([
-        index[start + unpack(r["pair_words"], np.int32)] * max(1, contexts) + unpack(r["pair_contexts"], np.int16)
+        index[start + unpack(r["pair_words"], np.int32)] * contexts + unpack(r["pair_contexts"], np.int16)
         for r, start in zip(rows, starts)
     ])
     pairs, pair_index = np.unique(keys, return_inverse=True)
@@ -277,41 +295,30 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict
             yield bucket, table.filter(pa.array(table["bucket"].to_numpy() == bucket)).to_pylist()
 
 
-STATE = ["counts", "pairs", "pair_counts", "tables", "parent_tables", "sum_tables", "sum_customers", "sum_parent"]
-STATE_SCHEMA = "bucket long, " + ", ".join(f"{c} binary" for c in STATE) + ", totals array<double>, averages array<double>"
+STATE = ["counts", "pairs", "pair_counts", "tables", "parent_tables", "chances"]
+STATE_SCHEMA = "bucket long, " + ", ".join(f"{c} binary" for c in STATE) + ", totals array<double>"
 
 
 def _state(bucket: int, contexts: int, values: list[np.ndarray]) -> pa.RecordBatch:
     """A bucket's seating and its part of the totals: known words, tokens, customers and tables of the
-    parent, then customers and tables per context; ``averages`` has the same of the averaged rounds."""
-    counts, pairs, pair_counts, tables, parent_tables, *sums = values
-    context = pairs % max(1, contexts)
-
-    def totals(own: np.ndarray, customers: np.ndarray, parent: np.ndarray) -> list[float]:
-        return [np.count_nonzero(counts), counts.sum(), customers.sum(), parent.sum(),
-                *np.bincount(context, weights=pair_counts, minlength=contexts), *np.bincount(context, weights=own, minlength=contexts)]
-
-    customers = parent_customers(counts, pairs // max(1, contexts), pair_counts, tables)
+    parent, then customers and tables per context.  ``chances`` are the averaged probabilities of the pairs."""
+    counts, pairs, pair_counts, tables, parent_tables, _ = values
+    totals = [np.count_nonzero(counts), counts.sum(), tables.sum(), parent_tables.sum(),
+              *np.bincount(pairs % contexts, weights=pair_counts, minlength=contexts),
+              *np.bincount(pairs % contexts, weights=tables, minlength=contexts)]
     return pa.RecordBatch.from_arrays(
-        [pa.array([bucket]), *(pa.array([pack(v)], pa.binary()) for v in values),
-         pa.array([totals(tables, customers, parent_tables)], pa.list_(pa.float64())), pa.array([totals(*sums)], pa.list_(pa.float64()))],
-        ["bucket", *STATE, "totals", "averages"],
+        [pa.array([bucket]), *(pa.array([pack(v)], pa.binary()) for v in values), pa.array([totals], pa.list_(pa.float64()))],
+        ["bucket", *STATE, "totals"],
     )
 
 
-def parent_customers(counts: np.ndarray, pair_word: np.ndarray, pair_counts: np.ndarray, tables: np.ndarray) -> np.ndarray:
-    """Per word: its tables in all contexts, and its tokens after words without a restaurant."""
-    return counts + np.bincount(pair_word, weights=tables - pair_counts, minlength=len(counts))
-
-
 def _open(contexts: int):
     """Per bucket: its words and pairs, with nobody seated yet."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in _buckets(batches):
             counts, pairs, pair_counts, *_ = _merge(rows, contexts)
-            words, links = np.zeros(len(counts)), np.zeros(len(pairs))
-            yield _state(bucket, contexts, [counts, pairs, pair_counts, links, words, links, words, words])
+            yield _state(bucket, contexts, [counts, pairs, pair_counts, np.zeros(len(pairs)), np.zeros(len(counts)), np.zeros(len(pairs))])
 
     return run
 
@@ -320,90 +327,82 @@ def _sweep(contexts: int, totals: np.ndarray, turn: int):
     """Per bucket: SWEEPS sweeps; ``totals`` are those of all buckets before them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, tokens, at_context = totals[0] + 1, totals[1], totals[4:4 + contexts]
         for batch in batches:
             for row in batch.to_pylist():
-                counts, pairs, pair_counts, tables, parent_tables, *sums = (
+                counts, pairs, pair_counts, tables, parent_tables, chances = (
                     unpack(row[c], np.int64 if c == "pairs" else np.float64) for c in STATE
                 )
                 random = np.random.default_rng([row["bucket"], turn])
-                word, context = pairs // max(1, contexts), pairs % max(1, contexts)
-                known, tokens = totals[0] + 1, totals[1]
+                word, context = pairs // contexts, pairs % contexts
                 others = totals - np.array(row["totals"])  # what the other buckets have
                 if turn == 0:
                     # before anything is seated, half of a context's customers are taken to have tables
-                    share, at_tables = (counts + 1.0) / (tokens + known), totals[4:4 + contexts] / 2
+                    share, at_tables = (counts + 1.0) / (tokens + known), at_context / 2
                     seats = Seating(pair_counts, (CONCENTRATION + DISCOUNT * at_tables[context]) * share[word], DISCOUNT)
-                    customers = parent_customers(counts, word, pair_counts, seats.tables)
+                    customers = np.bincount(word, weights=seats.tables, minlength=len(counts))
                     parent = Seating(customers, np.full(len(counts), 0.5), PARENT_DISCOUNT)
                 else:
                     seats, parent = Seating.of(tables, DISCOUNT), Seating.of(parent_tables, PARENT_DISCOUNT)
                     for _ in range(SWEEPS):
-                        customers = parent_customers(counts, word, pair_counts, seats.tables)
+                        customers = np.bincount(word, weights=seats.tables, minlength=len(counts))
                         fresh = (PARENT_CONCENTRATION + PARENT_DISCOUNT * (others[3] + parent.tables.sum())) / known
                         parent.reseat(customers, np.full(len(counts), fresh), random)
+                        fresh = (PARENT_CONCENTRATION + PARENT_DISCOUNT * (others[3] + parent.tables.sum())) / known
                         share = (customers - PARENT_DISCOUNT * parent.tables + fresh) / (
                             PARENT_CONCENTRATION + others[2] + customers.sum())
-                        if turn > ROUNDS // 2:
-                            weight = SWEEPS * (ROUNDS - ROUNDS // 2)
-                            sums = [a + b / weight for a, b in zip(sums, (seats.tables, customers, parent.tables))]
                         at_tables = others[4 + contexts:] + np.bincount(context, weights=seats.tables, minlength=contexts)
-                        seats.reseat(pair_counts, (CONCENTRATION + DISCOUNT * at_tables[context]) * share[word], random)
-                yield _state(row["bucket"], contexts, [counts, pairs, pair_counts, seats.tables, parent.tables, *sums])
+                        passed_on = (CONCENTRATION + DISCOUNT * at_tables[context]) * share[word]
+                        if turn > ROUNDS // 2:
+                            chance = (pair_counts - DISCOUNT * seats.tables + passed_on) / (CONCENTRATION + at_context[context])
+                            chances = chances + chance / (SWEEPS * (ROUNDS - ROUNDS // 2))
+                        seats.reseat(pair_counts, passed_on, random)
+                yield _state(row["bucket"], contexts, [counts, pairs, pair_counts, seats.tables, parent.tables, chances])
 
     return run
 
 
-def _sum(state: DataFrame, column: str, contexts: int) -> np.ndarray:
+def _sum(state: DataFrame, contexts: int) -> np.ndarray:
     """Totals over all buckets."""
     totals = np.zeros(4 + 2 * contexts)
-    for r in state.select(F.posexplode(column)).groupBy("pos").agg(F.sum("col").alias("n")).collect():
+    for r in state.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
         totals[r["pos"]] = r["n"]
     return totals
 
 
 def _answer(contexts: int):
-    """Per bucket: answer each chunk from the averaged seating, which is the row of chunk -1."""
+    """Per bucket: answer each chunk from the averaged probabilities, which are in the row of chunk -1."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, (seated, *rows) in _buckets(batches):
-            counts, _, pair_counts, index, starts, pair_index = _merge(rows, contexts)
-            tables, customers, parent_tables = (unpack(seated[c], np.float64) for c in STATE[-3:])
-            share = (customers - PARENT_DISCOUNT * parent_tables).astype(np.float32)
-            pair_share = (pair_counts - DISCOUNT * tables).astype(np.float32)
+            counts, _, _, index, starts, pair_index = _merge(rows, contexts)
+            chances = unpack(seated["chances"], np.float64).astype(np.float32)
             out, at = [], 0
             for row, start, end in zip(rows, starts, starts[1:]):
                 size = int.from_bytes(row["pair_words"][:8], "little")
                 own = index[start:end]
-                out.append((row["chunk"], bucket, pack(counts[own].astype(np.int64)), pack(share[own]),
-                            pack(pair_share[pair_index[at:at + size]])))
+                out.append((row["chunk"], bucket, pack(counts[own].astype(np.int64)),
+                            pack(chances[pair_index[at:at + size]])))
                 at += size
-            types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+            types = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
-                                             ["chunk", "bucket", "counts", "shares", "pair_shares"])
+                                             ["chunk", "bucket", "counts", "chances"])
 
     return run
 
 
-def _score(contexts: np.ndarray, buckets: int, totals: np.ndarray, trained: int):
+def _score(contexts: np.ndarray, buckets: int, known: float, trained: int):
     """Scores of a chunk's texts from the answers of all buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, _, customers, tables = totals[:4]
-        at_context, context_tables = totals[4:4 + len(contexts)], totals[4 + len(contexts):]
         for batch in batches:
             for row in batch.to_pylist():
                 words, sizes = unpack(row["words"], np.uint64), unpack(row["sizes"], np.int32)
                 own = ChunkPairs(words, unpack(row["tokens"], np.int32), contexts, buckets)
                 answers = sorted(row["answers"], key=lambda a: a["bucket"])
                 counts = np.concatenate([unpack(a["counts"], np.int64) for a in answers])
-                share = np.concatenate([unpack(a["shares"], np.float32) for a in answers]).astype(float)
-                pair_share = np.concatenate([unpack(a["pair_shares"], np.float32) for a in answers]).astype(float)
-                parent = (share + (PARENT_CONCENTRATION + PARENT_DISCOUNT * tables) / (known + 1)) / (
-                    PARENT_CONCENTRATION + customers)
-                passed_on = CONCENTRATION + DISCOUNT * context_tables[own.pair_context]
-                after = (pair_share + passed_on * parent[own.pair_word]) / (CONCENTRATION + at_context[own.pair_context])
-                score = np.log10(parent)[own.token_word]
-                score[own.in_context] = np.log10(after)[own.token_pair]
+                chances = np.concatenate([unpack(a["chances"], np.float32) for a in answers]).astype(float)
+                score = np.log10(chances)[own.token_pair]
                 base = np.log10((counts + 0.1) / (trained + 0.1 * (known + 1)))[own.token_word]
                 starts = np.cumsum(sizes) - sizes
                 columns = {
@@ -431,29 +430,28 @@ def score_texts(docs: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
     )
     trained = chunks.agg(F.coalesce(F.sum("trained"), F.lit(0))).first()[0]
     contexts = frequent_words(chunks, trained)
-    buckets = max(1, -(-trained // chunk_tokens))
+    width, buckets = len(contexts) + ENDINGS, max(1, -(-trained // chunk_tokens))
     texts = chunks.select("chunk", "docs", "held_out", "sizes", "words", "tokens")
     asked = texts.mapInArrow(
         _ask(contexts, buckets), "bucket long, chunk long, words binary, counts binary, pair_words binary, "
                                  "pair_contexts binary, pair_counts binary",
     )
     state = write_once(
-        asked.repartition("bucket").sortWithinPartitions("bucket", "chunk").mapInArrow(_open(len(contexts)), STATE_SCHEMA), "word-seats",
+        asked.repartition("bucket").sortWithinPartitions("bucket", "chunk").mapInArrow(_open(width), STATE_SCHEMA), "word-seats",
     )
     for turn in range(ROUNDS + 1):  # the first only seats everybody
-        totals = _sum(state, "totals", len(contexts))
-        state = write_once(state.mapInArrow(_sweep(len(contexts), totals, turn), STATE_SCHEMA), "word-seats")
-    totals = _sum(state, "averages", len(contexts))
-    seated = state.select("bucket", F.lit(-1).cast("long").alias("chunk"), *STATE[-3:])
+        totals = _sum(state, width)
+        state = write_once(state.mapInArrow(_sweep(width, totals, turn), STATE_SCHEMA), "word-seats")
+    seated = state.select("bucket", F.lit(-1).cast("long").alias("chunk"), "chances")
     answers = (
         asked.unionByName(seated, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", "chunk")
-        .mapInArrow(_answer(len(contexts)), "chunk long, bucket int, counts binary, shares binary, pair_shares binary")
+        .mapInArrow(_answer(width), "chunk long, bucket int, counts binary, chances binary")
     )
     per_chunk = answers.groupBy("chunk").agg(
-        F.collect_list(F.struct("bucket", "counts", "shares", "pair_shares")).alias("answers")  # of one chunk's words
+        F.collect_list(F.struct("bucket", "counts", "chances")).alias("answers")  # of one chunk's words
     )
     return texts.join(per_chunk, "chunk").mapInArrow(
-        _score(contexts, buckets, totals, trained),
+        _score(contexts, buckets, totals[0], trained),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
 

@@ -13,6 +13,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from seasonflow.llm import bpe, language_model, mixing, personal_data, quality, simhash
@@ -158,6 +159,47 @@ def test_language_model_counts_and_beats_word_frequencies(docs):
         assert r.score < 0
 
 
+def test_language_model_beats_word_frequencies_on_held_out_documents(spark):
+    scored = language_model.document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).where("held_out").collect()
+    tokens = sum(r.n_tokens for r in scored)
+    assert sum(r.score for r in scored) / tokens > sum(r.base_score for r in scored) / tokens + 0.1
+
+
+def test_words_after_rare_words_have_a_context(spark):
+    """Made-up texts: rare words ending in -ka are followed by "one", those in -lo by "two"."""
+    random.seed(9)
+    texts = [f"{random.choice('bcdfg')}{i}ka one {random.choice('bcdfg')}{i}lo two" for i in range(3000)]
+    asked = ["xka one", "xka two", "xlo one", "xlo two"]
+    table = spark.createDataFrame(
+        [(i, t, False) for i, t in enumerate(texts)] + [(-i, t, True) for i, t in enumerate(asked, 1)], "doc_id long, text string, held_out boolean"
+    )
+    found = {r.doc_id: r.score for r in language_model.score_texts(table).where("held_out").collect()}
+    base = found[-1] - found[-2], found[-3] - found[-4]
+    assert base[0] > base[1] + 3
+
+
+@pytest.mark.parametrize("customers, weight", [(2, 0.3), (5, 0.3), (7, 2.0)])
+def test_seating_follows_the_model(customers, weight):
+    """Numbers of tables after many sweeps, against the weights of all ways to seat the customers."""
+    discount, ways = 0.8, Counter({(1,): weight})
+    for _ in range(customers - 1):
+        grown = Counter()
+        for tables, w in ways.items():
+            grown[(*tables, 1)] += w * weight
+            for i, n in enumerate(tables):
+                grown[(*tables[:i], n + 1, *tables[i + 1:])] += w * (n - discount)
+        ways = grown
+    exact = Counter()
+    for tables, w in ways.items():
+        exact[len(tables)] += w / sum(ways.values())
+    words, generator = np.full(40_000, float(customers)), np.random.default_rng(4)
+    seats = language_model.Seating(words, np.full(len(words), weight), discount)
+    for _ in range(60):
+        seats.reseat(words, np.full(len(words), weight), generator)
+    for n, share in exact.items():
+        assert np.mean(seats.tables == n) == pytest.approx(share, abs=0.012)
+
+
 def test_near_copies_with_repeated_ids(spark):
     """Made-up rows: one row three times, and two texts under one id of which one is a copy."""
     random.seed(3)
