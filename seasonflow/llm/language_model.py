@@ -8,7 +8,7 @@ a customer.  The parent's own tables draw from a uniform distribution over the k
 unknown word.  Gibbs sampling reseats customers, and a word's probability after a context is the
 average of the probabilities that the seatings of several sweeps predict.
 
-How it runs: texts become chunks of about two million word numbers, written once.  Each chunk
+How it runs: texts become chunks of about a million word numbers, written once.  Each chunk
 asks for the statistics of its distinct words and (context, word) pairs; the questions go to
 buckets of words, so all counts of a word meet in one place.  Tables of different words only
 interact through totals: every bucket seats its words for some sweeps, then the totals are summed
@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from seasonflow.llm.staging import whole_groups, write_once
 from seasonflow.sources.tables import read_table
 
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
+BUCKET_CHUNKS = 2  # a bucket holds the counts of as many training tokens as so many chunks have
 CONTEXT_SHARE = 0.0005  # of all tokens for a restaurant of its own, so at most 2000 words have one
 ENDINGS = 256  # classes of the other words
 DISCOUNT, CONCENTRATION = 0.8, 1.0  # of context restaurants
@@ -182,26 +183,27 @@ class ChunkPairs:
         self.pair_cuts = np.searchsorted(self.pair_word, self.word_cuts)
 
 
-def _ask(contexts: np.ndarray, buckets: int):
-    """Per chunk and bucket: the words, the pairs and their counts in training texts."""
+def _ask(contexts: np.ndarray, buckets: int, counted: bool):
+    """Per chunk and bucket: the words and the pairs, and if ``counted`` how often training texts have them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 words, tokens = unpack(row["words"], np.uint64), unpack(row["tokens"], np.int32)
-                trained = np.repeat(~np.array(row["held_out"], dtype=bool), unpack(row["sizes"], np.int32))
                 own = ChunkPairs(words, tokens, contexts, buckets)
-                counts = np.bincount(own.token_word[trained], minlength=len(words))
-                pair_counts = np.bincount(own.token_pair[trained], minlength=len(own.pair_word))
+                if counted:
+                    trained = np.repeat(~np.array(row["held_out"], dtype=bool), unpack(row["sizes"], np.int32))
+                    counts = np.bincount(own.token_word[trained], minlength=len(words))
+                    pair_counts = np.bincount(own.token_pair[trained], minlength=len(own.pair_word))
                 ordered, out = words[own.word_order], []
                 for b in np.flatnonzero(np.diff(own.word_cuts)).tolist():
                     w, p = slice(*own.word_cuts[b:b + 2]), slice(*own.pair_cuts[b:b + 2])
-                    out.append((b, row["chunk"], pack(ordered[w]), pack(counts[w]),
-                                pack((own.pair_word[p] - w.start).astype(np.int32)),
-                                pack(own.pair_context[p].astype(np.int16)), pack(pair_counts[p])))
+                    out.append((b, row["chunk"], pack(ordered[w]), pack((own.pair_word[p] - w.start).astype(np.int32)),
+                                pack(own.pair_context[p].astype(np.int16)),
+                                *((pack(counts[w]), pack(pair_counts[p])) if counted else ())))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c) for c in zip(*out)],
-                    ["bucket", "chunk", "words", "counts", "pair_words", "pair_contexts", "pair_counts"],
+                    ["bucket", "chunk", "words", "pair_words", "pair_contexts", *(["counts", "pair_counts"] if counted else [])],
                 )
 
     return run
@@ -273,20 +275,16 @@ def _chosen(trials: np.ndarray, chance: np.ndarray, random: np.random.Generator)
 
 
 def _merge(rows: list[dict], contexts: int) -> tuple:
-    """All chunks' questions to a bucket as one: word and pair counts, and where each chunk's entries are."""
+    """All chunks' questions to a bucket as one: its pairs, and which word and pair each chunk's entries are."""
     asked = [unpack(r["words"], np.uint64) for r in rows]
     _, index = np.unique(np.concatenate(asked), return_inverse=True)
     starts = np.cumsum([0, *map(len, asked)])
-    counts = np.bincount(index, weights=np.concatenate([unpack(r["counts"], np.int64) for r in rows]))
     keys = np.concatenate([
         index[start + unpack(r["pair_words"], np.int32)] * contexts + unpack(r["pair_contexts"], np.int16)
         for r, start in zip(rows, starts)
     ])
     pairs, pair_index = np.unique(keys, return_inverse=True)
-    pair_counts = np.bincount(
-        pair_index, weights=np.concatenate([unpack(r["pair_counts"], np.int64) for r in rows]), minlength=len(pairs)
-    )
-    return counts, pairs, pair_counts, index, starts, pair_index
+    return pairs, index, starts, pair_index
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
@@ -296,18 +294,19 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict
 
 
 STATE = ["counts", "pairs", "pair_counts", "tables", "parent_tables", "chances"]
+TYPES = {"pairs": np.int64, "chances": np.float32}
 STATE_SCHEMA = "bucket long, " + ", ".join(f"{c} binary" for c in STATE) + ", totals array<double>"
 
 
 def _state(bucket: int, contexts: int, values: list[np.ndarray]) -> pa.RecordBatch:
     """A bucket's seating and its part of the totals: known words, tokens, customers and tables of the
     parent, then customers and tables per context.  ``chances`` are the averaged probabilities of the pairs."""
-    counts, pairs, pair_counts, tables, parent_tables, _ = values
+    counts, pairs, pair_counts, tables, parent_tables, chances = values
     totals = [np.count_nonzero(counts), counts.sum(), tables.sum(), parent_tables.sum(),
               *np.bincount(pairs % contexts, weights=pair_counts, minlength=contexts),
               *np.bincount(pairs % contexts, weights=tables, minlength=contexts)]
     return pa.RecordBatch.from_arrays(
-        [pa.array([bucket]), *(pa.array([pack(v)], pa.binary()) for v in values), pa.array([totals], pa.list_(pa.float64()))],
+        [pa.array([bucket]), *(pa.array([pack(v)], pa.binary()) for v in (*values[:-1], chances.astype(np.float32))), pa.array([totals], pa.list_(pa.float64()))],
         ["bucket", *STATE, "totals"],
     )
 
@@ -317,7 +316,11 @@ def _open(contexts: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in _buckets(batches):
-            counts, pairs, pair_counts, *_ = _merge(rows, contexts)
+            pairs, index, _, pair_index = _merge(rows, contexts)
+            counts, pair_counts = (
+                np.bincount(i, weights=np.concatenate([unpack(r[c], np.int64) for r in rows]))
+                for i, c in ((index, "counts"), (pair_index, "pair_counts"))
+            )
             yield _state(bucket, contexts, [counts, pairs, pair_counts, np.zeros(len(pairs)), np.zeros(len(counts)), np.zeros(len(pairs))])
 
     return run
@@ -331,7 +334,7 @@ def _sweep(contexts: int, totals: np.ndarray, turn: int):
         for batch in batches:
             for row in batch.to_pylist():
                 counts, pairs, pair_counts, tables, parent_tables, chances = (
-                    unpack(row[c], np.int64 if c == "pairs" else np.float64) for c in STATE
+                    unpack(row[c], TYPES.get(c, np.float64)) for c in STATE
                 )
                 random = np.random.default_rng([row["bucket"], turn])
                 word, context = pairs // contexts, pairs % contexts
@@ -375,13 +378,15 @@ def _answer(contexts: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, (seated, *rows) in _buckets(batches):
-            counts, _, _, index, starts, pair_index = _merge(rows, contexts)
-            chances = unpack(seated["chances"], np.float64).astype(np.float32)
+            _, index, starts, pair_index = _merge(rows, contexts)
+            counts = unpack(seated["counts"], np.float64).astype(np.int64)
+            # 16 binary digits of a probability: sampling is less exact than that, and zero bytes take no room
+            chances = (unpack(seated["chances"], np.uint32) & np.uint32(0xFFFFFF00)).view(np.float32)
             out, at = [], 0
             for row, start, end in zip(rows, starts, starts[1:]):
                 size = int.from_bytes(row["pair_words"][:8], "little")
                 own = index[start:end]
-                out.append((row["chunk"], bucket, pack(counts[own].astype(np.int64)),
+                out.append((row["chunk"], bucket, pack(counts[own]),
                             pack(chances[pair_index[at:at + size]])))
                 at += size
             types = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
@@ -430,21 +435,19 @@ def score_texts(docs: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
     )
     trained = chunks.agg(F.coalesce(F.sum("trained"), F.lit(0))).first()[0]
     contexts = frequent_words(chunks, trained)
-    width, buckets = len(contexts) + ENDINGS, max(1, -(-trained // chunk_tokens))
+    width, buckets = len(contexts) + ENDINGS, max(1, -(-trained // (BUCKET_CHUNKS * chunk_tokens)))
     texts = chunks.select("chunk", "docs", "held_out", "sizes", "words", "tokens")
-    asked = texts.mapInArrow(
-        _ask(contexts, buckets), "bucket long, chunk long, words binary, counts binary, pair_words binary, "
-                                 "pair_contexts binary, pair_counts binary",
-    )
+    question = "bucket long, chunk long, words binary, pair_words binary, pair_contexts binary"
+    counted = texts.mapInArrow(_ask(contexts, buckets, True), question + ", counts binary, pair_counts binary")
     state = write_once(
-        asked.repartition("bucket").sortWithinPartitions("bucket", "chunk").mapInArrow(_open(width), STATE_SCHEMA), "word-seats",
+        counted.repartition("bucket").sortWithinPartitions("bucket", "chunk").mapInArrow(_open(width), STATE_SCHEMA), "word-seats",
     )
     for turn in range(ROUNDS + 1):  # the first only seats everybody
         totals = _sum(state, width)
         state = write_once(state.mapInArrow(_sweep(width, totals, turn), STATE_SCHEMA), "word-seats")
-    seated = state.select("bucket", F.lit(-1).cast("long").alias("chunk"), "chances")
+    seated = state.select("bucket", F.lit(-1).cast("long").alias("chunk"), "counts", "chances")
     answers = (
-        asked.unionByName(seated, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", "chunk")
+        texts.mapInArrow(_ask(contexts, buckets, False), question).unionByName(seated, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", "chunk")
         .mapInArrow(_answer(width), "chunk long, bucket int, counts binary, chances binary")
     )
     per_chunk = answers.groupBy("chunk").agg(
