@@ -1,4 +1,4 @@
-"""What to keep on the shelf: classes of items by value and steadiness, and products that replaced others."""
+"""What to keep on the shelf: classes of items by value and steadiness, and products that replaced others, and products to add."""
 
 from __future__ import annotations
 
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from seasonflow.functions.weeks import is_existing_week, monday_of
 from seasonflow.operators.chains import chain_ends
 from seasonflow.operators.joins import with_master
-from seasonflow.plans.common import net_volumes, table
+from seasonflow.plans.common import net_volumes, table, with_net
 from seasonflow.plans.prices import with_prices
 from seasonflow.session import stage
 
 YEAR_WEEKS = 52
 HANDOVER_WEEKS = 8
+MAX_VOLUME = 700_000.0
 
 ABC_XYZ_SQL = """
 WITH weeks AS (
@@ -115,3 +116,81 @@ def product_succession(spark: SparkSession, data_dir: str) -> DataFrame:
     found = ends.select("node.*", F.col("end.product").alias("current"), F.col("steps").alias("replacements"))
     return linked.join(found, ["regionid", "product"]).select(
         "regionid", "productgroup", "product", "first_week", "last_week", "successor", "current", "replacements")
+
+
+ASSORTMENT_GAPS_SQL = with_net("""
+, weeks AS (
+  SELECT DISTINCT CAST(d AS DATE) AS monday, strftime(d, '%G%V') AS yearweek
+  FROM range(TIMESTAMP '1990-01-01', TIMESTAMP '2060-01-01', INTERVAL 7 DAY) t(d)),
+latest AS (SELECT max(monday) AS latest FROM weekly_sellout JOIN weeks USING (yearweek)),
+sums AS (
+  SELECT regionid, trim(product) AS product, sum(least(volume, 700000)) AS volume
+  FROM net JOIN weeks USING (yearweek), latest
+  WHERE date_diff('day', monday, latest) < 364 AND regionid IS NOT NULL AND product IS NOT NULL
+  GROUP BY ALL HAVING sum(least(volume, 700000)) > 0),
+sold AS (SELECT *, volume / sum(volume) OVER (PARTITION BY regionid) AS share FROM sums),
+regions AS (SELECT regionid, list(product) AS products FROM sold GROUP BY regionid),
+alike AS (
+  SELECT a.regionid, b.regionid AS other,
+    len(list_intersect(a.products, b.products)) / len(list_distinct(a.products || b.products)) AS likeness
+  FROM regions a JOIN regions b ON a.regionid <> b.regionid),
+sellers AS (SELECT product, count(*) AS sellers FROM sold GROUP BY product),
+gaps AS (
+  SELECT regionid, product, sellers,
+    (SELECT sum(likeness * share) FROM alike JOIN sold ON sold.regionid = other WHERE alike.regionid = r.regionid AND sold.product = p.product)
+    / (SELECT sum(likeness) FROM alike WHERE alike.regionid = r.regionid) AS expected
+  FROM regions r, sellers p WHERE NOT list_contains(products, product))
+SELECT regionid, CAST(row_number() OVER (PARTITION BY regionid ORDER BY round(expected, 12) DESC, product) AS INTEGER) AS rank,
+  product, expected, sellers
+FROM gaps WHERE expected > 0 QUALIFY rank <= 5
+""")
+
+
+def missing_products(sold: DataFrame, k: int) -> DataFrame:
+    """The ``k`` products that each region lacks and that regions like it sell best.
+
+    ``sold`` has one row per region and product it sells (regionid, product, volume).  Two regions are alike by the part of their
+    products that they share.  ``expected`` is a product's mean share of sales in the other regions, weighted by their likeness;
+    values equal to 12 decimals are ties, which the smaller code wins.  Regions meet through the products they share, and
+    sums are taken before each shuffle, so what moves is at most one row per pair of regions, and per region and product.
+    """
+    totals = sold.groupBy("regionid").agg(F.sum("volume").alias("total"), F.count(F.lit(1)).alias("products"))
+    shares = stage(sold.join(totals, "regionid").select(
+        "regionid", "product", "products", (F.col("volume") / F.col("total")).alias("share")), "shares")
+    others = shares.select(F.col("regionid").alias("other"), "product", F.col("products").alias("other_products"), "share")
+    both = F.count(F.lit(1))
+    alike = stage(
+        shares.drop("share").join(others.drop("share"), "product").filter("regionid <> other")
+        .groupBy("regionid", "other", "products", "other_products").agg(both.alias("both"))
+        .select("regionid", "other", (F.col("both") / (F.col("products") + F.col("other_products") - F.col("both"))).alias("likeness")),
+        "alike",
+    )
+    weights = alike.groupBy("regionid").agg(F.sum("likeness").alias("weight"))
+    expected = (
+        alike.join(others.select("other", "product", "share"), "other")
+        .groupBy("regionid", "product").agg(F.sum(F.col("likeness") * F.col("share")).alias("expected"))
+        .join(shares, ["regionid", "product"], "left_anti").join(weights, "regionid")
+        .select("regionid", "product", (F.col("expected") / F.col("weight")).alias("expected"))
+    )
+    best = Window.partitionBy("regionid").orderBy(F.round("expected", 12).desc(), "product")
+    sellers = shares.groupBy("product").agg(F.count(F.lit(1)).alias("sellers"))
+    return (
+        expected.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+        .join(sellers, "product").select("regionid", "rank", "product", "expected", "sellers")
+    )
+
+
+def assortment_gaps(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Products to list next: for every region the ``k`` it doesn't sell that similar regions sell best, from the latest 52 weeks.
+
+    A region sells a product when its net volume, single weeks capped at 700,000, is above 0.  Rows without a region or
+    product code don't count.  Regions that sell nothing, or nothing that another region sells, get no rows.
+    """
+    feed = table(spark, data_dir, "weekly_sellout").filter(is_existing_week("yearweek"))
+    latest = feed.agg(F.max(monday_of("yearweek")).alias("latest"))  # one row
+    recent = net_volumes(spark, data_dir).filter(
+        is_existing_week("yearweek") & F.col("regionid").isNotNull() & F.col("product").isNotNull()
+    ).join(F.broadcast(latest), F.datediff("latest", monday_of("yearweek")) < 7 * YEAR_WEEKS)
+    sold = recent.groupBy("regionid", F.trim("product").alias("product")).agg(
+        F.sum(F.least("volume", F.lit(MAX_VOLUME))).alias("volume")).filter("volume > 0")
+    return missing_products(sold, k)
