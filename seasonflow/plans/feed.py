@@ -21,6 +21,7 @@ from seasonflow.functions.weeks import (
     weeks_in_year,
     year_part,
 )
+from seasonflow.operators.joins import spread
 from seasonflow.operators.merge import merge_latest, read_merged
 from seasonflow.plans.common import table
 from seasonflow.session import publish_target, new_publication, work_dir
@@ -225,7 +226,8 @@ def sellout_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     versions: the feed is reduced to one row per version with its copy count, then
     per report, then per region.  One shuffle by (region, report) serves both the
     version and the report step (a report has few versions, so no partition is
-    hot); only the per-report rows move again, partially aggregated per region.
+    hot), in as many tasks as the feed needs; only the per-report rows move again,
+    partially aggregated per region.
     """
     feed = _feed(spark, data_dir)
     monday = F.when(is_existing_week("yearweek"), monday_of("yearweek"))
@@ -239,7 +241,7 @@ def sellout_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce((F.unix_micros("loaded_at") > late_bound).cast("int"), F.lit(0)).alias("late"),
     )
     measures = ["bad_week", "null_qty", "nonpositive", "over_cap", "late"]
-    versions = flags.repartition("regionid", "report_id").groupBy("regionid", "report_id", "loaded_at").agg(
+    versions = spread(flags, feed.count(), "regionid", "report_id").groupBy("regionid", "report_id", "loaded_at").agg(
         F.count(F.lit(1)).alias("copies"), *[F.max(m).alias(m) for m in measures]
     )
     reports = versions.groupBy("regionid", "report_id").agg(

@@ -4,12 +4,14 @@ netting shuffles each side once, and the seasonality profile needs three shuffle
 
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
 
-from seasonflow.operators import netting
-from seasonflow.plans import extracts, seasonality, weekly
+from seasonflow.operators import joins, netting
+from seasonflow.plans import extracts, feed, seasonality, weekly
+from seasonflow.plans.common import table
 from tests.conftest import data_dir
 
 
@@ -71,3 +73,14 @@ def test_small_selections_shuffle_only_their_reports(no_auto_broadcast):
     assert "Exchange hashpartitioning(report_id" in grouped
     following = re.search(r"BroadcastHashJoin|Exchange", below)
     assert following.group() == "BroadcastHashJoin" and "LeftSemi" in below
+
+
+def test_tasks_follow_the_size_of_the_feed(no_auto_broadcast, monkeypatch):
+    """A task sorts about as many rows of a large feed as of a small one."""
+    spark, folder = no_auto_broadcast, data_dir("sf0.001")
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    tasks = math.ceil(table(spark, folder, "weekly_sellout").count() / 50)
+    for jobs in (seasonality.refined_series, feed.sellout_quality_report):
+        plan = _plan(jobs(spark, folder))
+        by_key = re.findall(r"Exchange hashpartitioning\((?:report_id|regionid)#\d+L?, .*?(\d+)\), REPARTITION_BY_NUM", plan)
+        assert by_key and set(by_key) == {str(tasks)}, plan
