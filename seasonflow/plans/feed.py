@@ -289,16 +289,18 @@ def validate_feed(feed: DataFrame) -> DataFrame:
 
 def ingest_sellout(spark: SparkSession, source: str, target: str) -> dict:
     """Load a raw feed with its declared schema, validate every row, and write
-    ``target/status=clean`` and ``target/status=quarantine`` in one pass.
+    ``target/status=clean`` and ``target/status=quarantine``.
 
-    Returns the input, clean and quarantined row counts, also logged and written as
-    a one-row table beside the target (``<target>_counts``).
+    Each part is written by itself, straight from the scan: writing both at once would
+    sort the rows of every task by status.  Returns the input, clean and quarantined row
+    counts, also logged and written as a one-row table beside the target (``<target>_counts``).
     """
-    feed = spark.read.schema(SCHEMAS["weekly_sellout"]).parquet(source)
-    tagged = validate_feed(feed).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    tagged.write.mode("overwrite").partitionBy("status").parquet(target)
+    tagged = validate_feed(spark.read.schema(SCHEMAS["weekly_sellout"]).parquet(source))
+    for status, rows in (("clean", F.col("reason").isNull()), ("quarantine", F.col("reason").isNotNull())):
+        tagged.filter(rows).write.mode("overwrite").parquet(os.path.join(target, f"status={status}"))
+    tagged = tagged.withColumn("status", F.lit(""))
+    # adds no rows: marks the whole table as complete
+    tagged.limit(0).write.mode("append").partitionBy("status").parquet(target)
     written = spark.read.schema(tagged.schema).parquet(target)
     counts = {r["status"]: r["n"] for r in written.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     clean, bad = counts.get("clean", 0), counts.get("quarantine", 0)

@@ -5,7 +5,9 @@ netting shuffles each side once, and the seasonality profile needs three shuffle
 from __future__ import annotations
 
 import math
+import os
 import re
+import uuid
 
 import pytest
 
@@ -84,3 +86,13 @@ def test_tasks_follow_the_size_of_the_feed(no_auto_broadcast, monkeypatch):
         plan = _plan(jobs(spark, folder))
         by_key = re.findall(r"Exchange hashpartitioning\((?:report_id|regionid)#\d+L?, .*?(\d+)\), REPARTITION_BY_NUM", plan)
         assert by_key and set(by_key) == {str(tasks)}, plan
+
+
+def test_ingest_sorts_no_rows(spark, scratch):
+    store = spark._jsparkSession.sharedState().statusStore()
+    before = store.executionsList().size()
+    feed.ingest_sellout(spark, f"{data_dir('sf0.001')}/weekly_sellout.parquet", os.path.join(scratch, f"ingest-{uuid.uuid4().hex}"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = store.executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(before, runs.size())]
+    assert any("status=clean" in p for p in plans) and not any(re.search(r"\bSort \(", p) for p in plans)
