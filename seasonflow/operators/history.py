@@ -19,12 +19,13 @@ SPAN_COLUMNS = ("version", "valid_from", "valid_to")
 def report_versions(loads: DataFrame, key: str = "report_id", order: str = "loaded_at") -> DataFrame:
     """``loads`` with ``version`` (1, 2, ... per report), ``valid_from`` and ``valid_to`` instead of the load time.
 
-    Copies of a version are dropped within each map task before any row moves.  ``valid_to`` is null for the latest version.
+    Copies of a version are found by the same sort that gives the spans.  ``valid_to`` is null for the latest version.
     """
     by_load = Window.partitionBy(key).orderBy(order)
-    return loads.dropDuplicates([key, order]).withColumns({
-        "version": F.row_number().over(by_load), "valid_from": F.col(order), "valid_to": F.lead(order).over(by_load),
-    }).drop(order)
+    following = loads.withColumns({"version": F.dense_rank().over(by_load), "_next": F.lead(F.struct(order)).over(by_load)})
+    last_copy = F.col("_next").isNull() | ~F.col("_next")[order].eqNullSafe(F.col(order))
+    return following.filter(last_copy).withColumns(
+        {"valid_from": F.col(order), "valid_to": F.col("_next")[order]}).drop(order, "_next")
 
 
 def merge_history(spark: SparkSession, target: str, batch: DataFrame, key: str = "report_id",

@@ -12,7 +12,7 @@ import uuid
 import pytest
 
 from seasonflow.operators import joins, netting
-from seasonflow.plans import extracts, feed, seasonality, weekly
+from seasonflow.plans import extracts, feed, outlook, seasonality, weekly
 from seasonflow.plans.common import table
 from tests.conftest import data_dir
 
@@ -96,3 +96,14 @@ def test_ingest_sorts_no_rows(spark, scratch):
     runs = store.executionsList()
     plans = [runs.apply(i).physicalPlanDescription() for i in range(before, runs.size())]
     assert any("status=clean" in p for p in plans) and not any(re.search(r"\bSort \(", p) for p in plans)
+
+
+def test_backtest_copies_rows_per_planning_week_after_the_last_shuffle(spark, scratch):
+    store = spark._jsparkSession.sharedState().statusStore()
+    before = store.executionsList().size()
+    outlook.archive_forecasts(table(spark, data_dir("sf0.001"), "weekly_sellout"), ["201840", "201901"],
+                              os.path.join(scratch, f"archive-{uuid.uuid4().hex}"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = store.executionsList()
+    plans = " ".join(runs.apply(i).physicalPlanDescription() for i in range(before, runs.size()))
+    assert "hashpartitioning(report_id" in plans and "hashpartitioning(planweek" not in plans
