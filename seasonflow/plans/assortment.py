@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seasonflow.functions.weeks import is_existing_week, monday_of
 from seasonflow.operators.chains import chain_ends
 from seasonflow.operators.joins import with_master
+from seasonflow.operators.likeness import shares_in_similar_regions
 from seasonflow.plans.common import net_volumes, table, with_net
 from seasonflow.plans.prices import with_prices
 from seasonflow.session import stage
@@ -15,6 +16,7 @@ from seasonflow.session import stage
 YEAR_WEEKS = 52
 HANDOVER_WEEKS = 8
 MAX_VOLUME = 700_000.0
+FIRST_PRODUCTS = 256
 
 ABC_XYZ_SQL = """
 WITH weeks AS (
@@ -146,38 +148,59 @@ FROM gaps WHERE expected > 0 QUALIFY rank <= 5
 """)
 
 
-def missing_products(sold: DataFrame, k: int) -> DataFrame:
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` products of each region with the greatest ``expected``, ranked; equal to 12 decimals, the smaller number wins."""
+    best = Window.partitionBy("regionid").orderBy(F.round("expected", 12).desc(), "number")
+    return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+
+
+def _expected(parts: DataFrame, regions: DataFrame) -> DataFrame:
+    """(regionid, number, expected) from the sums over blocks of regions and the ``weight`` of each region."""
+    return parts.select("regionid", F.explode(F.arrays_zip("products", "sums")).alias("part")).groupBy(
+        "regionid", F.col("part.products").alias("number")).agg(F.sum("part.sums").alias("sum")).join(
+        regions, "regionid").select("regionid", "number", (F.col("sum") / F.col("weight")).alias("expected"))
+
+
+def missing_products(sold: DataFrame, k: int, first: int = FIRST_PRODUCTS) -> DataFrame:
     """The ``k`` products that each region lacks and that regions like it sell best.
 
     ``sold`` has one row per region and product it sells (regionid, product, volume).  Two regions are alike by the part of their
     products that they share.  ``expected`` is a product's mean share of sales in the other regions, weighted by their likeness;
-    values equal to 12 decimals are ties, which the smaller code wins.  Regions meet through the products they share, and
-    sums are taken before each shuffle, so what moves is at most one row per pair of regions, and per region and product.
+    values equal to 12 decimals are ties, which the smaller code wins.
+
+    The ``first`` products with the greatest shares in all regions together are looked at for every region.  A product's
+    weighted sum is at most its total share times the region's greatest likeness to another, so of all other products
+    only those are summed whose total can still bring them among a region's ``k`` best; for most regions, none.
     """
-    totals = sold.groupBy("regionid").agg(F.sum("volume").alias("total"), F.count(F.lit(1)).alias("products"))
-    shares = stage(sold.join(totals, "regionid").select(
-        "regionid", "product", "products", (F.col("volume") / F.col("total")).alias("share")), "shares")
-    others = shares.select(F.col("regionid").alias("other"), "product", F.col("products").alias("other_products"), "share")
-    both = F.count(F.lit(1))
-    alike = stage(
-        shares.drop("share").join(others.drop("share"), "product").filter("regionid <> other")
-        .groupBy("regionid", "other", "products", "other_products").agg(both.alias("both"))
-        .select("regionid", "other", (F.col("both") / (F.col("products") + F.col("other_products") - F.col("both"))).alias("likeness")),
-        "alike",
-    )
-    weights = alike.groupBy("regionid").agg(F.sum("likeness").alias("weight"))
-    expected = (
-        alike.join(others.select("other", "product", "share"), "other")
-        .groupBy("regionid", "product").agg(F.sum(F.col("likeness") * F.col("share")).alias("expected"))
-        .join(shares, ["regionid", "product"], "left_anti").join(weights, "regionid")
-        .select("regionid", "product", (F.col("expected") / F.col("weight")).alias("expected"))
-    )
-    best = Window.partitionBy("regionid").orderBy(F.round("expected", 12).desc(), "product")
-    sellers = shares.groupBy("product").agg(F.count(F.lit(1)).alias("sellers"))
-    return (
-        expected.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-        .join(sellers, "product").select("regionid", "rank", "product", "expected", "sellers")
-    )
+    volumes = sold.groupBy("regionid").agg(F.sum("volume").alias("sum"))
+    shares = stage(sold.join(volumes, "regionid").select(
+        "regionid", "product", (F.col("volume") / F.col("sum")).alias("share")), "shares")
+    products = stage(  # numbered in the order of their codes
+        shares.groupBy("product").agg(F.sum("share").alias("total"), F.count(F.lit(1)).alias("sellers"))
+        .orderBy("product").withColumn("number", F.monotonically_increasing_id()), "products")
+    regions = stage(
+        shares.join(products, "product").groupBy("regionid").agg(F.collect_list(F.struct("number", "share", "total")).alias("sold"))
+        .select("regionid", F.col("sold.number").alias("products"), F.col("sold.share").alias("shares"),
+                F.col("sold.total").alias("totals")),
+        "regions")
+
+    following = products.orderBy(F.col("total").desc()).offset(first).select("total").first()
+    bound = following.total if following else 0.0
+    parts = stage(shares_in_similar_regions(
+        regions.withColumns({"above": F.lit(bound), "up_to": F.lit(float("inf"))}), regions, first), "sums")
+    weights = parts.groupBy("regionid").agg(F.sum("weight").alias("weight"), F.max("peak").alias("peak")).filter("peak > 0")
+    best = _best(_expected(parts, weights), k)
+    if following:
+        best = stage(best, "best")
+        last = best.filter(F.col("rank") == k).select("regionid", "expected")
+        # a little less than the last one's value: sums are rounded, and ties go by code
+        reach = F.coalesce(F.col("expected"), F.lit(0.0)) * (1 - 1e-9) - 2e-12
+        unsettled = stage(weights.join(last, "regionid", "left").select(
+            "regionid", "weight", (reach * F.col("weight") / F.col("peak")).alias("above")).filter(F.col("above") < bound), "unsettled")
+        more = shares_in_similar_regions(
+            regions.join(unsettled, "regionid").withColumn("up_to", F.lit(bound)), regions, products.count())
+        best = _best(best.drop("rank").unionByName(_expected(more, unsettled)), k)
+    return best.join(products, "number").select("regionid", "rank", "product", "expected", "sellers")
 
 
 def assortment_gaps(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

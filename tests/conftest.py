@@ -41,6 +41,7 @@ def spark(scratch):
         .appName("seasonflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.ui.retainedExecutions", "10000")  # tests read the plans of what they ran
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()

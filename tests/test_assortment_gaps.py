@@ -6,7 +6,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from seasonflow.operators import likeness
 from seasonflow.plans import assortment
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -46,6 +48,36 @@ def test_missing_products_of_random_regions(spark):
     assert assortment.missing_products(table.limit(0), 4).collect() == []
 
 
+@pytest.mark.parametrize("first", [0, 3, 10])
+def test_missing_products_beyond_the_first_ones(spark, monkeypatch, first):
+    """Regions in several blocks, and products outside the first ones, give the same result as all at once."""
+    rng = random.Random(5)
+    sold = [(f"r{r}", f"p{p:02}", float(rng.randrange(1, 99))) for r in range(20) for p in range(40) if rng.random() < 3 / (p + 3)]
+    # made-up edge cases: one region sells everything, two sell the same, one shares nothing
+    sold += [("all", f"p{p:02}", 1.0) for p in range(40)] + [(r, p, 2.0) for r in ("s", "t") for p in ("p01", "p39")] + [("u", "own", 1.0)]
+    table = spark.createDataFrame(sold, "regionid string, product string, volume double")
+
+    def rows(first):
+        found = assortment.missing_products(table, 4, first).collect()
+        return {(r.regionid, r["rank"], r["product"], round(r.expected, 9), r.sellers) for r in found}
+
+    want = rows(1000)
+    monkeypatch.setattr(likeness, "REGIONS_AT_ONCE", 7)
+    monkeypatch.setattr(likeness, "PRODUCTS_AT_ONCE", 90)
+    assert rows(first) == want
+
+
+def test_region_pairs_and_rare_products_are_not_rows(spark):
+    """What leaves the comparison of regions is one row per region, with the asked products only."""
+    regions = spark.range(300).select(
+        F.concat(F.lit("r"), "id").alias("regionid"), F.array(F.lit(0), F.col("id") + 1).alias("products"),
+        F.array(F.lit(0.5), F.lit(0.5)).alias("shares"), F.array(F.lit(150.0), F.lit(0.5)).alias("totals"))
+    asked = regions.withColumns({"above": F.lit(1.0), "up_to": F.lit(float("inf"))})
+    found = likeness.shares_in_similar_regions(asked, regions, 1).collect()
+    assert len(found) == 300
+    assert all(r.products == [] and r.weight == pytest.approx(299 / 3) and r.peak == pytest.approx(1 / 3) for r in found)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_assortment_gaps_match_sql(spark, duck_sf001, duck_odd, folder):
     duck = duck_sf001 if folder == "sf0.01" else duck_odd
