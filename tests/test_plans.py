@@ -107,3 +107,20 @@ def test_backtest_copies_rows_per_planning_week_after_the_last_shuffle(spark, sc
     runs = store.executionsList()
     plans = " ".join(runs.apply(i).physicalPlanDescription() for i in range(before, runs.size()))
     assert "hashpartitioning(report_id" in plans and "hashpartitioning(planweek" not in plans
+
+
+def test_backtest_moves_only_values_it_uses(no_auto_broadcast, scratch):
+    spark = no_auto_broadcast
+    store = spark._jsparkSession.sharedState().statusStore()
+    before = store.executionsList().size()
+    scores = _plan(outlook.forecast_backtest(spark, data_dir("sf0.001"), ["201840", "201901"],
+                                             os.path.join(scratch, f"archive-{uuid.uuid4().hex}")))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = store.executionsList()
+    archiving = " ".join(runs.apply(i).physicalPlanDescription() for i in range(before, runs.size()))
+    # loads since the last planning week stay out; versions reach their series without their time span
+    assert "LessThan(loaded_at,2018-12-31" in archiving
+    by_series = re.findall(r"Exchange\nInput \[\d+\]: \[([^]]*)\]\nArguments: hashpartitioning\(regionid", archiving)
+    assert by_series and not any("valid_" in columns for columns in by_series), archiving
+    # final volumes outside the forecast weeks stay behind before the first shuffle
+    assert re.search(r"Exchange hashpartitioning\(report_id.*\n.*Project .*CASE WHEN .*yearweek#\d+ >= 201840.* THEN qty", scores), scores

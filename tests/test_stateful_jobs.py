@@ -93,8 +93,8 @@ def test_selected_netting_equals_filter_after_netting(spark, feed_df, condition)
     rows = feed_df.unionByName(spark.createDataFrame(MOVING, SCHEMAS["weekly_sellout"]))
     condition = F.expr(condition)
     expected = net_weekly(rows).filter(condition).toPandas()
-    actual = net_weekly(rows, where=condition).toPandas()
-    assert_same_rows(actual, expected)
+    for many in (False, True):
+        assert_same_rows(net_weekly(rows, where=condition, many=many).toPandas(), expected)
 
 
 def test_selected_netting_with_a_semi_join(spark, feed_df):
