@@ -37,9 +37,8 @@ def level_shifts(spark: SparkSession, data_dir: str, min_weeks: int = MIN_SEGMEN
         return series.map(lambda values: cheapest_cuts(values, min_weeks, segment_cost))
 
     cuts = F.pandas_udf(cut, "array<int>").asNondeterministic()  # else the planner runs it once per mention
-    # a fixed number of partitions: by size alone, the few bytes of each series would end up in one task
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    series = usable_weeks(net_volumes(spark, data_dir)).repartition(tasks, *SERIES_KEYS).groupBy(*SERIES_KEYS).agg(
+    # tasks by the number of reports: by size alone, the few bytes of each series would end up in one task
+    series = usable_weeks(net_volumes(spark, data_dir, whole_series=True)).groupBy(*SERIES_KEYS).agg(
         F.array_sort(F.collect_list(F.struct("yearweek", "volume"))).alias("rows")
     ).withColumn("ends", cuts(F.transform("rows", lambda r: F.ln(r["volume"]))))
     starts = F.slice(F.concat(F.array(F.lit(0)), "ends"), 1, F.size("ends"))

@@ -10,7 +10,9 @@ from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from seasonflow.operators import joins
 from seasonflow.operators.segments import cheapest_cuts, median_costs
 from seasonflow.plans import levels, outlook
 from seasonflow.plans.common import net_volumes, table
@@ -25,6 +27,16 @@ def plain_series(spark, folder, before="999999"):
     return {key: list(zip(own.yearweek, own.volume)) for key, own in rows.groupby(["regionid", "product"])}
 
 
+@pytest.mark.parametrize("rows_per_task", [50, 250_000])
+def test_whole_series_are_in_one_task(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", rows_per_task)
+    for folder in ("sf0.001", "odd"):
+        rows = net_volumes(spark, data_dir(folder), whole_series=True)
+        tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("regionid", "product").agg(F.countDistinct("task").alias("n"))
+        assert {r.n for r in tasks.collect()} == {1}
+        assert_same_rows(rows.toPandas(), net_volumes(spark, data_dir(folder)).toPandas())
+
+
 def test_costs_and_cuts_equal_a_plain_search():
     rng = np.random.default_rng(4)
     for case in range(60):

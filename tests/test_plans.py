@@ -12,7 +12,7 @@ import uuid
 import pytest
 
 from seasonflow.operators import joins, netting
-from seasonflow.plans import extracts, feed, outlook, seasonality, weekly
+from seasonflow.plans import extracts, feed, levels, outlook, seasonality, weekly
 from seasonflow.plans.common import table
 from tests.conftest import data_dir
 
@@ -124,3 +124,13 @@ def test_backtest_moves_only_values_it_uses(no_auto_broadcast, scratch):
     assert by_series and not any("valid_" in columns for columns in by_series), archiving
     # final volumes outside the forecast weeks stay behind before the first shuffle
     assert re.search(r"Exchange hashpartitioning\(report_id.*\n.*Project .*CASE WHEN .*yearweek#\d+ >= 201840.* THEN qty", scores), scores
+
+
+def test_level_shifts_shuffle_by_report_and_series_only(no_auto_broadcast, monkeypatch):
+    def keys() -> list[str]:
+        return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", _plan(levels.level_shifts(no_auto_broadcast, data_dir("sf0.001")))))
+
+    assert keys() == ["regionid, product", "report_id"]
+    # a series with more reports than a task should hold is summed by week first
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    assert keys() == ["regionid, product", "regionid, product, yearweek", "report_id"]
