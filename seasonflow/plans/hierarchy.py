reconciled_forecast: keep only the weeks of series that have a forecast

Symptom: reconciling forecasts wrote and read 491 MB of shuffle data for a feed of 0.07 GB.
Evidence: after netting, the weekly rows of all series were shuffled by series twice (107 MB each), once to forecast them and once to find those with a forecast.
Fix: reports are dealt by series before they are summed, so a series without a forecast is known and dropped there; the weeks that are left get their product group from the catalog instead of a join with the forecasts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1181 -> 776 s, shuffle 5.17 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.83 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 4875 -> 3266 s, shuffle 32.78 -> 19.36 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 5.00 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 993 -> 800 s, shuffle 4.78 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.83 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -16,7 +16,7 @@ from seasonflow.operators.netting import SERIES_KEYS
 from seasonflow.plans.common import net_volumes, table
 from seasonflow.plans.feed import plan_week
 from seasonflow.plans.levels import usable_weeks
-from seasonflow.plans.outlook import forecast_from
+from seasonflow.plans.outlook import forecast_from, with_forecast
 from seasonflow.session import new_publication, stage
 from seasonflow.sources.sinks import publish_and_read
 
@@ -55,19 +55,17 @@ def reconciled_forecast(spark: SparkSession, data_dir: str, planweek: str | None
     Products without a catalog entry form one group without a name per region.
     """
     planweek = planweek or plan_week(spark, data_dir).first().plan_week
-    weekly = stage(usable_weeks(net_volumes(spark, data_dir)).filter(F.col("yearweek") < planweek).withColumn(
-        "planweek", F.lit(planweek).cast("string")), "weekly")
-    products = stage(with_master(
-        forecast_from(weekly, ready=True), table(spark, data_dir, "product_master").select("product_id", "productgroup"),
-        [("product", "product_id")],
-    ).drop("product_id"), "products")
-    members = products.filter("horizon = 1").select(*SERIES_KEYS, "productgroup")
+    known = usable_weeks(net_volumes(spark, data_dir, whole_series=True)).filter(F.col("yearweek") < planweek)
+    weekly = stage(with_forecast(known.withColumn("planweek", F.lit(planweek).cast("string"))), "weekly")
+    master = table(spark, data_dir, "product_master").select("product_id", "productgroup")
+    products = stage(with_master(forecast_from(weekly, ready=True), master, [("product", "product_id")]).drop("product_id"), "products")
     none = F.lit(None).cast("string")
     totals = F.array(
         F.struct(F.lit("group").alias("level"), F.col("productgroup").alias("productgroup")),
         F.struct(F.lit("region").alias("level"), none.alias("productgroup")),
     )
-    sums = weekly.join(members, [*SERIES_KEYS]).select("planweek", "regionid", "yearweek", "volume", F.inline(totals)).groupBy(
+    members = with_master(weekly.dropna(subset=SERIES_KEYS), master, [("product", "product_id")])
+    sums = members.select("planweek", "regionid", "yearweek", "volume", F.inline(totals)).groupBy(
         "planweek", "level", "regionid", "productgroup", "yearweek").agg(F.sum("volume").alias("volume"))
     upper = forecast_from(sums, ["level", "regionid", "productgroup"], ready=True).withColumn("product", none)
     base = upper.unionByName(products.withColumn("level", F.lit("product"))).withColumnRenamed("forecast", "base")

@@ -5,8 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from seasonflow.plans import hierarchy, outlook
+from seasonflow.plans.common import net_volumes
+from seasonflow.plans.levels import usable_weeks
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -36,6 +39,29 @@ def test_forecasts_add_up_and_lie_nearest(spark, folder):
     assert checked >= 13
 
 
+@pytest.mark.parametrize("planweek", ["201430", "201901", "202003"])
+def test_only_series_with_a_forecast_are_kept(spark, planweek):
+    for folder in ("sf0.001", "odd"):
+        weekly = usable_weeks(net_volumes(spark, data_dir(folder))).filter(F.col("yearweek") < planweek).withColumn("planweek", F.lit(planweek))
+        kept = outlook.with_forecast(weekly)
+        series = outlook.forecast_from(weekly, ready=True).select("regionid", "product").distinct()
+        assert_same_rows(kept.toPandas(), weekly.join(series, ["regionid", "product"]).select(*kept.columns).toPandas())
+
+
+def test_weeks_meet_forecasts_without_a_join_of_series(spark):
+    store = spark._jsparkSession.sharedState().statusStore()
+    before = store.executionsList().size()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plan as for large inputs
+    try:
+        hierarchy.reconciled_forecast(spark, data_dir("sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = store.executionsList()
+    plans = " ".join(runs.apply(i).physicalPlanDescription() for i in range(before, runs.size()))
+    assert "BroadcastHashJoin" in plans and "SortMergeJoin" not in plans
+
+
 def test_forecasts_that_add_up_stay(spark):
     rows = [("region", None, None, 9.0), ("group", "G", None, 5.0), ("group", None, None, 4.0), ("product", "G", "A", 2.0),
             ("product", "G", "B", 3.0), ("product", None, "C", 4.0)]
